@@ -9,7 +9,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkit.functions.text import null_tokens, trimmed
@@ -40,8 +40,15 @@ EXPIRY_PATTERN = r"^(\d{1,2})/(\d{2}|\d{4})$"
 TWO_DIGIT_YEAR_PIVOT = 69
 
 
-def _field(tokens: Column, position: int) -> Column:
-    return F.get(tokens, position).try_cast("int")
+KIND_DASH, KIND_SLASH, KIND_MONTH_NAME, KIND_ISO, KIND_EXPIRY = 1, 2, 3, 4, 5
+
+
+def _kind(text: Column, expiry: bool) -> Column:
+    kind = F.when(text.rlike(EXPIRY_PATTERN), F.lit(KIND_EXPIRY)) if expiry else None
+    for pattern, code in ((DASH_PATTERN, KIND_DASH), (SLASH_PATTERN, KIND_SLASH),
+                          (MONTH_NAME_PATTERN, KIND_MONTH_NAME), (ISO_PATTERN, KIND_ISO)):
+        kind = F.when(text.rlike(pattern), F.lit(code)) if kind is None else kind.when(text.rlike(pattern), F.lit(code))
+    return kind
 
 
 def _month_number(name: Column) -> Column:
@@ -53,41 +60,84 @@ def _month_number(name: Column) -> Column:
     return expr
 
 
-def _build(year: Column, month: Column, day: Column, hour: Column, minute: Column,
-           second: Column, fraction: Column) -> Column:
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    seconds = F.concat_ws(".", second.cast("string"), micros).try_cast("decimal(8,6)")
+def _fields(kind: Column, tokens: Column) -> dict[str, Column]:
+    """Date and time fields by shape; absent time fields are NULL."""
+    def tok(i):
+        return F.get(tokens, i)
+
+    def num(i):
+        return tok(i).try_cast("int")
+
+    year_first = kind.isin(KIND_DASH, KIND_ISO)
+    short_year = num(1)
+    expiry_year = (F.when(F.length(tok(1)) == 4, short_year)
+                   .when(short_year >= TWO_DIGIT_YEAR_PIVOT, short_year + 1900)
+                   .otherwise(short_year + 2000))
+    return {
+        "y": (F.when(year_first, num(0)).when(kind.isin(KIND_SLASH, KIND_MONTH_NAME), num(2))
+              .when(kind == KIND_EXPIRY, expiry_year)),
+        "mo": (F.when(year_first, num(1)).when(kind.isin(KIND_SLASH, KIND_EXPIRY), num(0))
+               .when(kind == KIND_MONTH_NAME, _month_number(tok(1)))),
+        "d": (F.when(year_first, num(2)).when(kind == KIND_SLASH, num(1))
+              .when(kind == KIND_MONTH_NAME, num(0)).when(kind == KIND_EXPIRY, F.lit(1))),
+        "h": F.when(year_first | (kind == KIND_SLASH), num(3)),
+        "mi": F.when(year_first | (kind == KIND_SLASH), num(4)),
+        "s": F.when(year_first, num(5)),
+        "f": F.when(year_first, tok(6)),
+    }
+
+
+def _build(f: dict[str, Column]) -> Column:
+    micros = F.rpad(F.substring(f["f"], 1, 6), 6, "0")
+    seconds = F.concat_ws(".", f["s"].cast("string"), micros).try_cast("decimal(8,6)")
     stamp = F.try_make_timestamp_ntz(
-        year, month, day, F.coalesce(hour, F.lit(0)), F.coalesce(minute, F.lit(0)),
-        F.coalesce(seconds, F.lit(0).cast("decimal(8,6)")),
-    )
+        f["y"], f["mo"], f["d"], F.coalesce(f["h"], F.lit(0)), F.coalesce(f["mi"], F.lit(0)),
+        F.coalesce(seconds, F.lit(0).cast("decimal(8,6)")))
     # make_timestamp rolls second 60 into the next minute; the extract rule rejects it.
-    valid = F.coalesce(second, F.lit(0)) < 60
-    return F.when(valid & year.between(MIN_YEAR, MAX_YEAR), stamp)
+    valid = (F.coalesce(f["s"], F.lit(0)) < 60) & f["y"].between(MIN_YEAR, MAX_YEAR)
+    return F.when(valid, stamp)
+
+
+def with_timestamps(df: DataFrame, columns: dict[str, Column], expiry: frozenset = frozenset()) -> DataFrame:
+    """Add one ``timestamp_ntz`` column per entry of ``columns`` (output name -> text).
+
+    The parse runs as a few stacked projections (clean the text, classify its
+    shape and split it, pull out the fields, build the timestamp) so that each
+    regular expression and split is evaluated once per value; a single nested
+    expression would repeat them and outgrow whole-stage code generation.
+    Output names listed in ``expiry`` use the month/year expiry rule first.
+    """
+    if not columns:
+        return df
+    keep = [c for c in df.columns if c not in columns]
+    names = list(columns)
+    tag = {n: f"__ts{i}" for i, n in enumerate(names)}
+    step = df.select(*[F.col(f"`{c}`") for c in keep],
+                     *[trimmed(null_tokens(columns[n])).alias(f"{tag[n]}_t") for n in names])
+    step = step.select("*", *[c for n in names for c in (
+        _kind(F.col(f"{tag[n]}_t"), n in expiry).alias(f"{tag[n]}_k"),
+        F.split(F.when(F.col(f"{tag[n]}_t").rlike(ISO_PATTERN),
+                       F.regexp_replace(F.col(f"{tag[n]}_t"), ISO_OFFSET, ""))
+                .otherwise(F.col(f"{tag[n]}_t")), FIELD_SEPARATORS).alias(f"{tag[n]}_p"))])
+    step = step.select("*", *[v.alias(f"{tag[n]}_{k}") for n in names
+                              for k, v in _fields(F.col(f"{tag[n]}_k"), F.col(f"{tag[n]}_p")).items()])
+    step = step.select("*", *[_build({k: F.col(f"{tag[n]}_{k}") for k in ("y", "mo", "d", "h", "mi", "s", "f")})
+                              .alias(n) for n in names])
+    return step.select(*[F.col(f"`{c}`") for c in df.columns if c in keep or c in columns],
+                       *[F.col(f"`{n}`") for n in names if n not in df.columns])
 
 
 def parse_timestamp(col: Column) -> Column:
-    """Type date/time text as ``timestamp_ntz`` (microseconds); NULL when no shape fits."""
+    """Type date/time text as ``timestamp_ntz`` (microseconds); NULL when no shape fits.
+
+    A single-expression form for small inputs and tests; jobs over large tables
+    use ``with_timestamps``, which evaluates each regular expression once.
+    """
     text = trimmed(null_tokens(col))
-    is_dash = text.rlike(DASH_PATTERN)
-    is_slash = text.rlike(SLASH_PATTERN)
-    is_month_name = text.rlike(MONTH_NAME_PATTERN)
-    is_iso = text.rlike(ISO_PATTERN)
-    body = F.when(is_iso, F.regexp_replace(text, ISO_OFFSET, "")).otherwise(text)
-    tokens = F.split(body, FIELD_SEPARATORS)
-    year_first = _build(_field(tokens, 0), _field(tokens, 1), _field(tokens, 2),
-                        _field(tokens, 3), _field(tokens, 4), _field(tokens, 5),
-                        F.get(tokens, 6))
-    month_first = _build(_field(tokens, 2), _field(tokens, 0), _field(tokens, 1),
-                         _field(tokens, 3), _field(tokens, 4), F.lit(None).cast("int"),
-                         F.lit(None).cast("string"))
-    named_month = _build(_field(tokens, 2), _month_number(F.get(tokens, 1)),
-                         _field(tokens, 0), F.lit(None).cast("int"), F.lit(None).cast("int"),
-                         F.lit(None).cast("int"), F.lit(None).cast("string"))
-    return (F.when(is_dash, year_first)
-            .when(is_slash, month_first)
-            .when(is_month_name, named_month)
-            .when(is_iso, year_first))
+    kind = _kind(text, expiry=False)
+    tokens = F.split(F.when(kind == KIND_ISO, F.regexp_replace(text, ISO_OFFSET, "")).otherwise(text),
+                     FIELD_SEPARATORS)
+    return _build(_fields(kind, tokens))
 
 
 def parse_expiry(col: Column) -> Column:
@@ -98,16 +148,10 @@ def parse_expiry(col: Column) -> Column:
     gives NULL.  Any other text follows ``parse_timestamp``.
     """
     text = trimmed(null_tokens(col))
-    month = F.regexp_extract(text, EXPIRY_PATTERN, 1).try_cast("int")
-    year_text = F.regexp_extract(text, EXPIRY_PATTERN, 2)
-    short_year = year_text.try_cast("int")
-    year = (F.when(F.length(year_text) == 4, short_year)
-            .when(short_year >= TWO_DIGIT_YEAR_PIVOT, short_year + 1900)
-            .otherwise(short_year + 2000))
-    first_of_month = _build(year, month, F.lit(1), F.lit(None).cast("int"),
-                            F.lit(None).cast("int"), F.lit(None).cast("int"),
-                            F.lit(None).cast("string"))
-    return F.when(text.rlike(EXPIRY_PATTERN), first_of_month).otherwise(parse_timestamp(col))
+    kind = _kind(text, expiry=True)
+    tokens = F.split(F.when(kind == KIND_ISO, F.regexp_replace(text, ISO_OFFSET, "")).otherwise(text),
+                     FIELD_SEPARATORS)
+    return _build(_fields(kind, tokens))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -16,6 +16,7 @@ from starkit.operators.versions import latest_versions
 from starkit.plans.insights import with_channel_group
 from starkit.plans.model import session_fact_columns
 from starkit.sources.specs import SOURCE_SPECS
+from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import load_raw, load_typed
 from starkit.sources.typing import type_source
 
@@ -188,3 +189,88 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     return joined.groupBy("payment_method_code").agg(
         F.count(F.lit(1)).alias("period_rows"),
         F.count_distinct("user_registration_id").alias("registrations"))
+
+
+# Reference SQL (DuckDB over the raw tables) for the jobs above.
+SESSION_LATEST_VERSIONS_SQL = with_typed("SELECT * FROM latest_session_t")
+
+PLAYER_SESSION_SUMMARY_SQL = with_typed("""
+SELECT user_id, count(*) AS sessions, count(*) FILTER (WHERE status_code = 'FINISHED') AS finished_sessions,
+    sum(total_score) AS total_score,
+    coalesce(sum(duration_seconds) FILTER (WHERE duration_seconds >= 0), 0.0) AS seconds_played,
+    min(start_datetime) AS first_start, max(start_datetime) AS last_start
+FROM latest_session_t WHERE user_id IS NOT NULL GROUP BY user_id""")
+
+TOP_PLAYERS_BY_SCORE_SQL = with_typed(f"""
+SELECT CAST(row_number() OVER (ORDER BY total_score DESC, user_id) AS INTEGER) AS rank, user_id, total_score, sessions
+FROM (SELECT user_id, sum(total_score) AS total_score, count(*) AS sessions FROM latest_session_t
+      WHERE user_id IS NOT NULL GROUP BY user_id HAVING sum(total_score) IS NOT NULL)
+ORDER BY rank LIMIT {TOP_PLAYERS}""")
+
+PLAYER_ACTIVITY_CONCENTRATION_SQL = with_typed("""
+WITH per AS (SELECT user_id, count(*) AS n FROM latest_session_t WHERE user_id IS NOT NULL GROUP BY user_id),
+ranked AS (SELECT n, row_number() OVER (ORDER BY n DESC, user_id) AS pos FROM per),
+tiers AS (SELECT unnest([1, 10, 100, 1000]) AS tier)
+SELECT CAST(tier AS INTEGER) AS tier, least(tier, (SELECT count(*) FROM per)) AS players,
+    coalesce((SELECT sum(n) FROM ranked WHERE pos <= tier), 0) AS sessions,
+    coalesce((SELECT sum(n) FROM ranked WHERE pos <= tier), 0) / (SELECT sum(n) FROM per) AS share
+FROM tiers""")
+
+_LATEST_GROUPED = """(SELECT s.*, coalesce(l.channel_group, 'Unknown') AS channel_group
+    FROM latest_session_t s LEFT JOIN channel_lookup_t l ON s.channel_code = l.channel_code)"""
+
+SESSION_DURATION_BY_CHANNEL_SQL = with_typed(f"""
+SELECT channel_group, count(*) AS sessions, count(*) FILTER (WHERE duration_seconds >= 0) AS timed_sessions,
+    count(*) FILTER (WHERE duration_seconds < 0) AS negative_durations,
+    avg(duration_seconds) FILTER (WHERE duration_seconds >= 0) AS avg_seconds,
+    min(duration_seconds) FILTER (WHERE duration_seconds >= 0) AS min_seconds,
+    max(duration_seconds) FILTER (WHERE duration_seconds >= 0) AS max_seconds
+FROM {_LATEST_GROUPED} GROUP BY channel_group""")
+
+CHANNEL_STATUS_MATRIX_SQL = with_typed(f"""
+SELECT channel_group, status_code, count(*) AS sessions,
+    count(*) / sum(count(*)) OVER (PARTITION BY channel_group) AS share_of_channel
+FROM {_LATEST_GROUPED} GROUP BY channel_group, status_code""")
+
+DAILY_SESSIONS_BY_CHANNEL_SQL = with_typed(f"""
+SELECT CAST(start_datetime AS DATE) AS session_date, channel_group, count(*) AS sessions,
+    count(DISTINCT user_id) AS players, sum(total_score) AS total_score,
+    count(*) FILTER (WHERE status_code = 'FINISHED') AS finished
+FROM {_LATEST_GROUPED} GROUP BY 1, 2""")
+
+MONTHLY_PLAYER_COHORTS_SQL = with_typed("""
+WITH months AS (SELECT DISTINCT user_id, date_trunc('month', start_datetime)::DATE AS m FROM latest_session_t
+                WHERE user_id IS NOT NULL AND start_datetime IS NOT NULL),
+firsts AS (SELECT user_id, min(m) AS cohort FROM months GROUP BY user_id)
+SELECT f.cohort AS cohort_month,
+    CAST((year(m.m) - year(f.cohort)) * 12 + month(m.m) - month(f.cohort) AS INTEGER) AS months_since,
+    count(*) AS players
+FROM months m JOIN firsts f USING (user_id) GROUP BY 1, 2""")
+
+PLAYERS_WITHOUT_REGISTRATION_SQL = with_typed("""
+SELECT user_id, count(*) AS session_rows, max(extracted_at) AS last_extracted_at FROM user_play_session_t
+WHERE user_id IS NOT NULL
+  AND user_id NOT IN (SELECT user_id FROM user_registration_t WHERE user_id IS NOT NULL)
+GROUP BY user_id""")
+
+PLAN_SWITCHES_SQL = with_typed("""
+WITH p AS (SELECT DISTINCT * FROM user_plan_t
+           WHERE user_registration_id IS NOT NULL AND start_date IS NOT NULL AND plan_id IS NOT NULL),
+s AS (SELECT user_registration_id,
+             lag(plan_id) OVER (PARTITION BY user_registration_id ORDER BY start_date, plan_id) AS from_plan_id,
+             plan_id AS to_plan_id FROM p)
+SELECT from_plan_id, to_plan_id, count(*) AS switches, count(DISTINCT user_registration_id) AS registrations
+FROM s WHERE from_plan_id IS NOT NULL AND from_plan_id <> to_plan_id GROUP BY 1, 2""")
+
+REGISTRATIONS_WITHOUT_PLAN_SQL = with_typed("""
+SELECT user_registration_id, max(user_id) AS user_id, count(*) AS records FROM user_registration_t
+WHERE user_registration_id IS NOT NULL AND user_registration_id NOT IN
+      (SELECT user_registration_id FROM user_plan_t WHERE user_registration_id IS NOT NULL)
+GROUP BY user_registration_id""")
+
+PAYMENT_METHOD_MIX_SQL = with_typed("""
+SELECT m.payment_method_code, count(*) AS period_rows, count(DISTINCT u.user_registration_id) AS registrations
+FROM user_plan_t u LEFT JOIN (SELECT DISTINCT payment_detail_id, payment_method_code
+    FROM (SELECT DISTINCT * FROM user_payment_detail_t) WHERE payment_detail_id IS NOT NULL) m
+  ON u.payment_detail_id = m.payment_detail_id
+GROUP BY 1""")

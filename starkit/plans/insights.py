@@ -14,6 +14,8 @@ from starkit.operators.lookup import bounded_broadcast
 from starkit.plans.lookups import channel_group_lookup, frequency_lookup, plan_lookup
 from starkit.plans.model import build_dim_status
 from starkit.plans.publishing import publish_table
+from starkit.sources import reference_sql as sql
+from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import load_typed
 
 
@@ -94,3 +96,31 @@ def sessions_by_status(spark: SparkSession, root: str) -> DataFrame:
                                  .select(F.col("status_code").alias("__code"), "english_description"))
     joined = per_code.join(statuses, per_code["status_code"] == statuses["__code"], "left")
     return joined.select("status_code", "english_description", "session_count")
+
+
+# Reference SQL (DuckDB over the raw tables) for the jobs above.
+SESSIONS_BY_CHANNEL_SQL = with_typed("""
+SELECT coalesce(l.channel_group, 'Unknown') AS channel_group, count(s.play_session_id) AS session_count
+FROM user_play_session_t s LEFT JOIN channel_lookup_t l ON s.channel_code = l.channel_code
+GROUP BY 1 ORDER BY session_count DESC, channel_group""")
+
+PLAN_ADOPTION_SQL = with_typed("""
+SELECT p.billing_type, count(DISTINCT u.user_registration_id) AS unique_users
+FROM user_plan_t u JOIN plan_lookup_t p ON u.plan_id = p.plan_id
+GROUP BY 1 ORDER BY unique_users DESC, billing_type""")
+
+CHANNEL_GROUPS_SQL = with_typed("SELECT * FROM channel_lookup_t")
+
+BILLING_TYPES_SQL = with_typed(
+    "SELECT plan_id, payment_frequency_code, english_description, billing_type FROM plan_lookup_t")
+
+FREQUENCY_PERIODS_SQL = with_typed(f"""
+SELECT DISTINCT payment_frequency_code, english_description, {sql.periods('english_description')} AS periods_per_year
+FROM (SELECT DISTINCT * FROM plan_payment_frequency_t)""")
+
+ONE_TIME_FLAGS_SQL = with_typed("SELECT plan_id, is_one_time FROM plan_lookup_t")
+
+SESSIONS_BY_STATUS_SQL = with_typed("""
+SELECT s.status_code, d.english_description, s.session_count
+FROM (SELECT status_code, count(*) AS session_count FROM user_play_session_t GROUP BY 1) s
+LEFT JOIN (SELECT DISTINCT * FROM status_code_t) d ON s.status_code = d.status_code""")

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from starkit.functions.temporal import whole_days_between
 from starkit.operators.lookup import bounded_broadcast
 from starkit.plans.lookups import plan_lookup
+from starkit.sources import reference_sql as sql
+from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import load_typed
 
 DEFAULT_YEAR = 2024
@@ -185,3 +187,71 @@ def active_plans_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YE
                     F.coalesce(F.col("active_periods"), F.lit(0)).cast("bigint").alias("active_periods"),
                     F.coalesce(F.col("active_registrations"), F.lit(0)).cast("bigint")
                     .alias("active_registrations")))
+
+
+def _days_in_year(year: int) -> int:
+    return 366 if calendar.isleap(year) else 365
+
+
+def _overlap_sql(year: int) -> tuple[str, str, str, int]:
+    lo = f"TIMESTAMP '{year}-01-01 00:00:00'"
+    hi = f"TIMESTAMP '{year}-12-31 23:59:59'"
+    days = f"greatest(0, {sql.whole_days(f'greatest(start_date, {lo})', f'least(end_date, {hi})')})"
+    return lo, hi, days, _days_in_year(year)
+
+
+def _priced_sql(year: int) -> str:
+    lo, hi, days, n = _overlap_sql(year)
+    return f"""SELECT u.user_registration_id, u.plan_id, p.cost_amount, p.periods_per_year,
+        coalesce(p.is_one_time, false) AS is_one_time, {days} AS overlap_days,
+        CASE WHEN coalesce(p.is_one_time, false) THEN 0.0
+             ELSE CAST(p.cost_amount AS DOUBLE) * {days} / {n} * coalesce(p.periods_per_year, 12.0) END
+            AS recurring_revenue,
+        CASE WHEN coalesce(p.is_one_time, false) AND u.start_date BETWEEN {lo} AND {hi}
+             THEN CAST(p.cost_amount AS DOUBLE) ELSE 0.0 END AS one_time_revenue,
+        p.billing_type
+        FROM user_plan_t u LEFT JOIN plan_lookup_t p ON u.plan_id = p.plan_id"""
+
+
+_ROW = "coalesce(recurring_revenue, 0) + coalesce(one_time_revenue, 0)"
+
+# Reference SQL (DuckDB over the raw tables) for the jobs above, default year.
+PLAN_ROW_REVENUE_SQL = with_typed(f"""
+SELECT * EXCLUDE (billing_type), {_ROW} AS row_revenue FROM ({_priced_sql(DEFAULT_YEAR)})""")
+
+GROSS_REVENUE_SQL = with_typed(f"""
+SELECT {DEFAULT_YEAR} AS year, coalesce(sum({_ROW}), 0) AS gross_revenue FROM ({_priced_sql(DEFAULT_YEAR)})""")
+
+REVENUE_BY_PLAN_SQL = with_typed(f"""
+SELECT plan_id, count(*) AS period_rows, sum({_ROW}) AS revenue
+FROM ({_priced_sql(DEFAULT_YEAR)}) GROUP BY plan_id""")
+
+REVENUE_BY_BILLING_TYPE_SQL = with_typed(f"""
+SELECT billing_type, count(*) AS period_rows, count(DISTINCT user_registration_id) AS registrations,
+    sum({_ROW}) AS revenue
+FROM ({_priced_sql(DEFAULT_YEAR)}) GROUP BY billing_type""")
+
+REVENUE_BY_YEAR_SQL = with_typed(" UNION ALL ".join(f"""
+SELECT {y} AS year, coalesce(sum(coalesce(recurring_revenue, 0)), 0) AS recurring_revenue,
+    coalesce(sum(one_time_revenue), 0) AS one_time_revenue, coalesce(sum({_ROW}), 0) AS gross_revenue
+FROM ({_priced_sql(y)})""" for y in REVENUE_YEARS))
+
+PLAN_YEAR_OVERLAP_SQL = with_typed(f"""
+SELECT user_registration_id, plan_id, start_date, end_date,
+    greatest(start_date, TIMESTAMP '{DEFAULT_YEAR}-01-01 00:00:00') AS overlap_start,
+    least(end_date, TIMESTAMP '{DEFAULT_YEAR}-12-31 23:59:59') AS overlap_end,
+    {_overlap_sql(DEFAULT_YEAR)[2]} AS overlap_days
+FROM user_plan_t""")
+
+ACTIVE_PLANS_BY_MONTH_SQL = with_typed(f"""
+SELECT m.month_start,
+    count(u.month_start) AS active_periods, count(DISTINCT u.user_registration_id) AS active_registrations
+FROM (SELECT make_timestamp({DEFAULT_YEAR}, i, 1, 0, 0, 0) AS month_start FROM range(1, 13) r(i)) m
+LEFT JOIN (SELECT user_registration_id, month_start
+           FROM (SELECT user_registration_id, start_date, end_date,
+                        unnest([make_timestamp({DEFAULT_YEAR}, i, 1, 0, 0, 0) for i in range(1, 13)]) AS month_start
+                 FROM user_plan_t)
+           WHERE (start_date IS NULL OR start_date <= month_start)
+             AND (end_date IS NULL OR end_date > month_start)) u
+  ON u.month_start = m.month_start
+GROUP BY m.month_start""")

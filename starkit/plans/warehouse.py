@@ -24,6 +24,7 @@ from starkit.plans.model import MODEL_TABLES, build_model, model_table
 from starkit.plans.publishing import output_folder, publish_table
 from starkit.plans.revenue import DEFAULT_YEAR, priced_periods, revenue_sum
 from starkit.sources.files import publish, read_csv, read_published, table_location, write_csv, write_parquet
+from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import typed_sources
 
 # The warehouse's 23 quality checks, in report order.
@@ -294,3 +295,54 @@ def publish_roundtrip(spark: SparkSession, root: str, output_root: str | None =
             rows.append((name, fmt, written, read, same))
     return spark.createDataFrame(
         rows, "table_name string, format string, rows_written bigint, rows_read bigint, same_rows boolean")
+
+
+def _model_sql() -> dict[str, str]:
+    return {
+        "dim_user": """SELECT i.user_id, g.ip_address, g.social_media_handle, g.email
+            FROM (SELECT user_id FROM game_user_t UNION SELECT user_id FROM user_registration_t
+                  UNION SELECT user_id FROM user_play_session_t) i
+            LEFT JOIN (SELECT * FROM game_user_t WHERE user_id IS NOT NULL) g ON g.user_id = i.user_id
+            WHERE i.user_id IS NOT NULL""",
+        "dim_user_registration": "SELECT DISTINCT * FROM user_registration_t",
+        "dim_payment_frequency": "SELECT DISTINCT * FROM plan_payment_frequency_t",
+        "dim_plan": """SELECT plan_id, payment_frequency_code, cost_amount, english_description, french_description
+            FROM plan_lookup_t""",
+        "dim_channel": "SELECT DISTINCT * FROM channel_code_t",
+        "dim_status": "SELECT DISTINCT * FROM status_code_t",
+        "fact_play_session": "SELECT * EXCLUDE (extracted_at) FROM fact_play_session_t",
+        "fact_user_plan": "SELECT * FROM user_plan_t",
+        "fact_payment_detail": "SELECT * FROM user_payment_detail_t",
+    }
+
+
+def _dq_sql() -> str:
+    model = _model_sql()
+    selects = []
+    for i, check in enumerate(DQ_CHECKS):
+        if isinstance(check, NotNull):
+            n = f"(SELECT count(*) FROM {check.table} WHERE {check.column} IS NULL)"
+            label, text = "null_count", f"{check.table}: {check.column} not null"
+        elif isinstance(check, ForeignKey):
+            n = (f"(SELECT count(DISTINCT {check.child_column}) FROM {check.child} c WHERE {check.child_column} "
+                 f"IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {check.parent} p "
+                 f"WHERE p.{check.parent_column} = c.{check.child_column}))")
+            label = "missing_keys_count"
+            text = (f"FK {check.child} -> {check.parent}: {check.child_column} in child exists "
+                    f"in parent {check.parent_column}")
+        else:
+            n = (f"(SELECT count(*) FROM {check.table} WHERE {check.start} IS NOT NULL AND {check.end} "
+                 f"IS NOT NULL AND {check.start} > {check.end})")
+            label, text = "violations", f"{check.table}: {check.start} <= {check.end}"
+        selects.append(f"SELECT {i} AS ordinal, '{text}' AS \"check\", CASE WHEN {n} = 0 THEN 'PASS' "
+                       f"ELSE 'FAIL' END AS status, '{label}=' || {n} AS detail")
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in model.items())
+    return f"{ctes}, report AS ({' UNION ALL '.join(selects)})"
+
+
+# Reference SQL (DuckDB over the raw tables) for the model tables and quality jobs.
+MODEL_TABLE_SQL = {name: with_typed(body) for name, body in _model_sql().items()}
+DQ_REPORT_SQL = with_typed(", " + _dq_sql() + ' SELECT "check", status, detail FROM report ORDER BY ordinal'
+                           ).replace("WITH , ", "WITH ", 1)
+DQ_GATE_SQL = with_typed(", " + _dq_sql() + ' SELECT "check", status, detail FROM report '
+                         "WHERE status IS DISTINCT FROM 'PASS' ORDER BY ordinal").replace("WITH , ", "WITH ", 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkit.functions.numeric import parse_money, parse_whole_number
-from starkit.functions.temporal import parse_expiry, parse_timestamp
+from starkit.functions.temporal import with_timestamps
 from starkit.functions.text import null_tokens, snake_case
 from starkit.sources.specs import DATE_NAME_KEYWORDS, SourceSpec
 
@@ -63,6 +63,12 @@ def _is_text(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.StringType)
 
 
+def _is_timestamp_text(name: str, dtype: T.DataType, spec: SourceSpec) -> bool:
+    if not _is_text(dtype) or name in spec.integers or name in spec.money:
+        return False
+    return name in spec.timestamps or any(k in name for k in DATE_NAME_KEYWORDS)
+
+
 def _typed_column(name: str, dtype: T.DataType, spec: SourceSpec):
     col = F.col(f"`{name}`")
     if name in spec.integers:
@@ -70,11 +76,7 @@ def _typed_column(name: str, dtype: T.DataType, spec: SourceSpec):
     elif name in spec.money:
         out = parse_money(null_tokens(col) if _is_text(dtype) else col)
     elif name in spec.timestamps:
-        out = parse_timestamp(col) if _is_text(dtype) else col.cast("timestamp_ntz")
-    elif _is_text(dtype) and "expiry" in name:
-        out = parse_expiry(col)
-    elif _is_text(dtype) and any(k in name for k in DATE_NAME_KEYWORDS):
-        out = parse_timestamp(col)
+        out = col.cast("timestamp_ntz")
     elif _is_text(dtype):
         out = null_tokens(col)
     else:
@@ -83,7 +85,17 @@ def _typed_column(name: str, dtype: T.DataType, spec: SourceSpec):
 
 
 def type_source(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Normalise headers, resolve aliases, check required columns, then type every column."""
+    """Normalise headers, resolve aliases, check required columns, then type every column.
+
+    Date text (columns named like dates, or declared timestamps stored as text)
+    is parsed by ``with_timestamps``; names containing 'expiry' use the
+    month/year expiry rule.
+    """
     df = resolve_aliases(normalize_columns(df), spec)
     check_required(df, spec)
-    return df.select(*[_typed_column(f.name, f.dataType, spec) for f in df.schema.fields])
+    fields = df.schema.fields
+    stamps = [f.name for f in fields if _is_timestamp_text(f.name, f.dataType, spec)]
+    plain = df.select(*[F.col(f"`{f.name}`") if f.name in stamps else _typed_column(f.name, f.dataType, spec)
+                        for f in fields])
+    return with_timestamps(plain, {n: F.col(f"`{n}`") for n in stamps},
+                           frozenset(n for n in stamps if "expiry" in n))
