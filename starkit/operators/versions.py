@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per non-NULL ``key``: the row with the greatest ``order_col``.
+def latest_versions(df: DataFrame, key, order_col: str) -> DataFrame:
+    """One row per non-NULL ``key`` (a column or list of columns): the row with the
+    greatest ``order_col``.
 
     Rows equal in ``key`` and ``order_col`` must be identical for the choice to be
     unique; remaining ties are broken by the other columns.
     """
-    others = [c for c in df.columns if c not in (key, order_col)]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in (*keys, order_col)]
     latest = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("__latest")
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(latest)
-            .select(key, *[F.col(f"__latest.{c}").alias(c) for c in [order_col, *others]])
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (df.where(present)
+            .groupBy(*keys).agg(latest)
+            .select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in [order_col, *others]])
             .select(*df.columns))
 
 
