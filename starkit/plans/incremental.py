@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkit.operators.lookup import bounded_broadcast
 from starkit.operators.keyed_table import read_current, write_delta, write_deltas
 from starkit.plans.model import session_fact_columns
 from starkit.session import run_folder
 from starkit.sources.specs import SOURCE_SPECS
-from starkit.sources.tables import load_raw
+from starkit.plans.warehouse import publish_warehouse
+from starkit.sources.tables import load_raw, typed_sources
 from starkit.sources.typing import type_source
 
 SESSION_KEY = "play_session_id"
@@ -27,6 +29,7 @@ EXPORT_DAY = "export_day"
 
 
 def typed_session_rows(raw: DataFrame) -> DataFrame:
+    """Raw session exports typed: the session fact columns plus extracted_at."""
     typed = type_source(raw, SOURCE_SPECS["user_play_session"])
     return typed.select(*session_fact_columns(typed, keep_extracted_at=True))
 
@@ -57,3 +60,60 @@ def session_upsert_merge(spark: SparkSession, root: str, table_path: str | None
     path = table_path or run_folder(spark, "sessions-keyed")
     merge_daily_batches(load_raw(spark, root, "user_play_session"), path)
     return current_sessions(spark, path)
+
+
+# --- Incremental warehouse refresh -------------------------------------------------
+
+
+def _staging(state_root: str) -> str:
+    return f"{state_root}/staged_sessions"
+
+
+def _applied_log(state_root: str) -> str:
+    return f"{state_root}/applied_days"
+
+
+def stage_new_session_days(spark: SparkSession, raw_sessions: DataFrame, state_root: str) -> None:
+    """Type the session exports of days not applied yet and stage them by export day.
+
+    Staging overwrites each staged day whole (dynamic partition overwrite), and a
+    day is logged as applied only after it is staged, so a rerun after a stop,
+    or of a day already applied, leaves the staged rows unchanged.
+    """
+    days = raw_sessions.select(F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd").alias(EXPORT_DAY))
+    try:
+        applied = spark.read.parquet(_applied_log(state_root))
+        pending = days.distinct().join(applied, EXPORT_DAY, "left_anti")
+    except Exception as err:  # the first refresh has no log yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        pending = days.distinct()
+    pending = pending.persist()
+    rows = (typed_session_rows(raw_sessions)
+            .withColumn(EXPORT_DAY, F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd")))
+    # Pending days are calendar days: a small set, broadcast behind a size check.
+    new_rows = rows.join(bounded_broadcast(pending), EXPORT_DAY, "left_semi")
+    (new_rows.hint("rebalance", EXPORT_DAY).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_DAY).parquet(_staging(state_root)))
+    pending.write.mode("append").parquet(_applied_log(state_root))
+    pending.unpersist()
+
+
+def staged_sessions(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every staged session row, typed (the export day is dropped)."""
+    return spark.read.parquet(_staging(state_root)).drop(EXPORT_DAY)
+
+
+def refresh_warehouse(spark: SparkSession, root: str, raw_sessions: DataFrame, output_root: str,
+                      state_root: str, year: int = 2024) -> DataFrame:
+    """Apply newly arrived session days, then republish the warehouse.
+
+    Session rows are typed once, when their day is staged; each refresh rebuilds
+    the published tables from the staged rows and the current small extracts,
+    so the outputs equal a full rebuild over all input.  Returns the manifest.
+    """
+    stage_new_session_days(spark, raw_sessions, state_root)
+    names = [n for n in SOURCE_SPECS if n != "user_play_session"]
+    sources = typed_sources(spark, root, names)
+    sources["user_play_session"] = staged_sessions(spark, state_root)
+    return publish_warehouse(spark, sources, output_root, year).manifest

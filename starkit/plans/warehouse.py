@@ -105,7 +105,14 @@ def _sorted_for_publishing(name: str, df: DataFrame) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str, output_root: str, year: int = DEFAULT_YEAR) -> WarehouseRun:
-    sources = typed_sources(spark, root)
+    """Type the extracts under ``root`` and publish the whole warehouse under ``output_root``."""
+    return publish_warehouse(spark, typed_sources(spark, root), output_root, year)
+
+
+def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output_root: str,
+                      year: int = DEFAULT_YEAR) -> WarehouseRun:
+    """Publish the warehouse built from typed sources (nine model tables, dq_results,
+    two insights) and return the manifest and the year's revenue."""
     model = build_model(sources)
     published: dict[str, DataFrame] = {}
     for name, df in model.items():
