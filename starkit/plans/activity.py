@@ -142,7 +142,7 @@ def monthly_player_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def players_without_registration(spark: SparkSession, root: str) -> DataFrame:
     """Session players with no registration row, with their raw session volume."""
-    sessions = load_typed(spark, root, "user_play_session")
+    sessions = load_typed(spark, root, "user_play_session", spread_typing=False)
     per_player = (sessions.where(F.col("user_id").isNotNull())
                   .groupBy("user_id")
                   .agg(F.count(F.lit(1)).alias("session_rows"),

@@ -30,7 +30,7 @@ HEAVY_HITTER_SHARE = 0.01
 
 def approx_players_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct players and exact session rows per channel group."""
-    sessions = load_typed(spark, root, "user_play_session")
+    sessions = load_typed(spark, root, "user_play_session", spread_typing=False)
     per_code = sessions.groupBy("channel_code").agg(
         F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"),
         F.count(F.lit(1)).alias("rows"))
@@ -78,7 +78,7 @@ def heavy_hitter_players(spark: SparkSession, root: str, share: float = HEAVY_HI
     with a third of all rows costs one row per partition in the shuffle.  The
     total is one scalar from a column-pruned count.
     """
-    sessions = load_typed(spark, root, "user_play_session").select("user_id")
+    sessions = load_typed(spark, root, "user_play_session", spread_typing=False).select("user_id")
     with_user = sessions.where(F.col("user_id").isNotNull())
     total = with_user.count()
     per_player = with_user.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions_estimate"))

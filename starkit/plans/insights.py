@@ -49,7 +49,7 @@ def count_plan_adoption(user_plan: DataFrame, plans: DataFrame) -> DataFrame:
 
 def sessions_by_channel(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Sessions per channel group, published as the CSV insight."""
-    result = count_sessions_by_channel(load_typed(spark, root, "user_play_session"),
+    result = count_sessions_by_channel(load_typed(spark, root, "user_play_session", spread_typing=False),
                                        load_typed(spark, root, "channel_code"))
     back = publish_table(spark, result, "insight_sessions_by_channel", output_root, formats=("csv",))
     return back.orderBy(F.desc("session_count"), F.asc("channel_group"))
@@ -90,7 +90,7 @@ def one_time_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def sessions_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Raw session rows per exact status code, with the status description."""
-    sessions = load_typed(spark, root, "user_play_session")
+    sessions = load_typed(spark, root, "user_play_session", spread_typing=False)
     per_code = sessions.groupBy("status_code").agg(F.count(F.lit(1)).alias("session_count"))
     statuses = bounded_broadcast(build_dim_status(load_typed(spark, root, "status_code"))
                                  .select(F.col("status_code").alias("__code"), "english_description"))

@@ -81,12 +81,19 @@ def table_location(root: str, fmt: str, name: str) -> str:
 
 
 def publish(df: DataFrame, root: str, name: str, formats=("parquet", "csv")) -> dict[str, str]:
-    """Write ``df`` under ``root`` in each format; returns format -> path."""
+    """Write ``df`` under ``root`` in each format; returns format -> path.
+
+    With Parquet among the formats it is written first and the other formats
+    are written from it, so the plan behind ``df`` runs once.
+    """
     paths = {}
+    source = df
+    if "parquet" in formats:
+        paths["parquet"] = write_parquet(df, table_location(root, "parquet", name))
+        source = df.sparkSession.read.parquet(paths["parquet"])
     for fmt in formats:
-        path = table_location(root, fmt, name)
-        (write_parquet if fmt == "parquet" else write_csv)(df, path)
-        paths[fmt] = path
+        if fmt == "csv":
+            paths[fmt] = write_csv(source, table_location(root, fmt, name))
     return paths
 
 

@@ -19,9 +19,24 @@ def load_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def load_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The extract ``name`` typed by its source spec."""
-    return type_source(load_raw(spark, root, name), SOURCE_SPECS[name])
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for expensive per-row typing when the input has fewer splits
+    than the cluster has task slots (a few large files); on inputs with many
+    splits this adds nothing."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def load_typed(spark: SparkSession, root: str, name: str, spread_typing: bool | None = None) -> DataFrame:
+    """The extract ``name`` typed by its source spec.
+
+    ``spread_typing=False`` suits jobs that use no date column of a large
+    source: they skip the date parsing (column pruning) and need no spreading.
+    """
+    spec = SOURCE_SPECS[name]
+    raw = load_raw(spark, root, name)
+    wanted = spec.spread_typing if spread_typing is None else spread_typing
+    return type_source(spread(raw) if wanted else raw, spec)
 
 
 def typed_sources(spark: SparkSession, root: str, names=SOURCE_NAMES) -> dict[str, DataFrame]:
