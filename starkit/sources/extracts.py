@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starkit.operators.fingerprint import same_rows
 from starkit.plans.model import session_fact_columns
 from starkit.sources.files import header_of, read_csv, text_schema
 from starkit.sources.specs import SOURCE_NAMES, SOURCE_SPECS
@@ -42,10 +42,6 @@ def session_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select(*session_fact_columns(typed, keep_extracted_at=True))
 
 
-def _same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-
-
 def load_csv_sources(spark: SparkSession, csv_root: str, parquet_root: str, names=SOURCE_NAMES) -> DataFrame:
     """Load each ``<csv_root>/<source>`` folder, check it against the spec and against
     the same source typed from Parquet: source, rows_read, columns, missing_required,
@@ -63,10 +59,7 @@ def load_csv_sources(spark: SparkSession, csv_root: str, parquet_root: str, name
             raise SchemaError(f"source {name!r} lacks required columns {missing}")
         typed = type_source(raw, spec)
         reference = load_typed(spark, parquet_root, name).select(*typed.columns)
-        rows.append((name, raw.count(), len(renamed), len(missing), _same_multiset(typed, reference)))
+        rows.append((name, raw.count(), len(renamed), len(missing), same_rows(typed, reference)))
     return spark.createDataFrame(
         rows, "source string, rows_read bigint, columns int, missing_required int, matches_table boolean")
 
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.lit(1)).count()

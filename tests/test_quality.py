@@ -31,3 +31,13 @@ def test_planted_failures_and_gate(spark):
         ("t: k not null", "FAIL", "null_count=1"), ("t: s <= e", "FAIL", "violations=1")]
     with pytest.raises(DataQualityError):
         enforce(report)
+
+
+def test_fingerprint_is_a_multiset_comparison(spark):
+    from starkit.operators.fingerprint import same_rows
+
+    a = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "k long, v string")
+    assert same_rows(a, a.repartition(3).orderBy("v"))
+    assert not same_rows(a, a.distinct())
+    swapped = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, None)], "k long, v string")
+    assert not same_rows(a, swapped)
