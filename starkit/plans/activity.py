@@ -180,7 +180,11 @@ def registrations_without_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Plan periods and registrations per payment method code."""
+    """Plan periods and registrations per payment method code.
+
+    A period joins every distinct payment row with its id, so an id carrying two
+    differing payment rows counts its periods under both.
+    """
     periods = load_typed(spark, root, "user_plan")
     methods = (load_typed(spark, root, "user_payment_detail").distinct()
                .where(F.col("payment_detail_id").isNotNull())
@@ -270,7 +274,7 @@ GROUP BY user_registration_id""")
 
 PAYMENT_METHOD_MIX_SQL = with_typed("""
 SELECT m.payment_method_code, count(*) AS period_rows, count(DISTINCT u.user_registration_id) AS registrations
-FROM user_plan_t u LEFT JOIN (SELECT DISTINCT payment_detail_id, payment_method_code
+FROM user_plan_t u LEFT JOIN (SELECT payment_detail_id, payment_method_code
     FROM (SELECT DISTINCT * FROM user_payment_detail_t) WHERE payment_detail_id IS NOT NULL) m
   ON u.payment_detail_id = m.payment_detail_id
 GROUP BY 1""")

@@ -10,6 +10,7 @@ whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,21 @@ def dq_report_of(tables: dict[str, DataFrame]) -> DataFrame:
     return run_checks(DQ_CHECKS, tables)
 
 
+PUBLISH_THREADS = 4
+
+
+def publish_all(spark: SparkSession, tables: dict[str, DataFrame], output_root: str,
+                formats=("parquet", "csv")) -> None:
+    """Publish independent tables as concurrent Spark jobs.
+
+    Small dimensions need one task each; submitting them side by side keeps the
+    cluster's task slots busy instead of running them one after another.
+    """
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        for future in [pool.submit(publish, df, output_root, name, formats) for name, df in tables.items()]:
+            future.result()
+
+
 def _sorted_for_publishing(name: str, df: DataFrame) -> DataFrame:
     # The user dimension is published in key order (range-partitioned sort).
     return df.orderBy(F.asc_nulls_last("user_id")) if name == "dim_user" else df
@@ -115,10 +131,8 @@ def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output
     """Publish the warehouse built from typed sources (nine model tables, dq_results,
     two insights) and return the manifest and the year's revenue."""
     model = build_model(sources)
-    published: dict[str, DataFrame] = {}
-    for name, df in model.items():
-        publish(_sorted_for_publishing(name, df), output_root, name)
-        published[name] = read_published(spark, output_root, name)
+    publish_all(spark, {n: _sorted_for_publishing(n, df) for n, df in model.items()}, output_root)
+    published: dict[str, DataFrame] = {name: read_published(spark, output_root, name) for name in model}
     publish(dq_report_of(published), output_root, "dq_results")
     published["dq_results"] = read_published(spark, output_root, "dq_results")
 
