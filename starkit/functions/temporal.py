@@ -98,6 +98,27 @@ def _build(f: dict[str, Column]) -> Column:
     return F.when(valid, stamp)
 
 
+def with_column_fallback(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Parse like ``with_timestamps``, except that ISO-8601 text is accepted in a
+    column only when no value of that column matches one of the fixed shapes.
+
+    This reproduces a whole-column fallback: one plain date in a column turns its
+    ISO-offset values to NULL.  The decision is one boolean per column, taken by
+    a single aggregate before the parse.
+    """
+    fixed = "|".join(f"({p})" for p in (DASH_PATTERN, SLASH_PATTERN, MONTH_NAME_PATTERN))
+    texts = {name: trimmed(null_tokens(text)) for name, text in columns.items()}
+    flags = df.agg(*[F.max(F.coalesce(t.rlike(fixed), F.lit(False))).alias(f"c{i}")
+                     for i, t in enumerate(texts.values())]).first()
+    marked = df.withColumns({f"__iso_{i}": t.rlike(ISO_PATTERN) for i, t in enumerate(texts.values())})
+    parsed = with_timestamps(marked, columns)
+    for i, name in enumerate(columns):
+        if flags[f"c{i}"]:
+            parsed = parsed.withColumn(name, F.when(F.coalesce(F.col(f"__iso_{i}"), F.lit(False)), F.lit(None))
+                                       .otherwise(F.col(name)))
+    return parsed.drop(*[f"__iso_{i}" for i in range(len(columns))])
+
+
 def with_timestamps(df: DataFrame, columns: dict[str, Column], expiry: frozenset = frozenset()) -> DataFrame:
     """Add one ``timestamp_ntz`` column per entry of ``columns`` (output name -> text).
 

@@ -30,3 +30,39 @@ def missing_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key
     keys = distinct_keys(child, child_key, "__child_key")
     parent_keys = distinct_keys(parent, parent_key, "__parent_key")
     return keys.join(parent_keys, keys["__child_key"] == parent_keys["__parent_key"], "left_anti")
+
+
+def select_existing(df: DataFrame, columns) -> DataFrame:
+    """Project the requested columns that exist, in the requested order."""
+    return df.select(*[F.col(f"`{c}`") for c in columns if c in df.columns])
+
+
+def pad_missing_columns(df: DataFrame, schema: dict[str, str]) -> DataFrame:
+    """Add each absent column of ``schema`` (name -> type) as a typed NULL."""
+    missing = {name: F.lit(None).cast(dtype) for name, dtype in schema.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def pick_description_column(df: DataFrame, candidates, out: str) -> DataFrame:
+    """Expose the first candidate column that exists (not a per-row coalesce) as ``out``;
+    NULL when none exists."""
+    chosen = next((c for c in candidates if c in df.columns), None)
+    return df.withColumn(out, F.col(f"`{chosen}`") if chosen else F.lit(None).cast("string"))
+
+
+def left_enrich(left: DataFrame, right: DataFrame, key: str, suffixes=("", "_right")) -> DataFrame:
+    """Left join on ``key`` where NULL matches NULL; every left row is kept and
+    duplicate right keys fan out.  Colliding right columns get ``suffixes[1]``
+    (left ones ``suffixes[0]``)."""
+    left_suffix, right_suffix = suffixes
+    clashes = [c for c in right.columns if c != key and c in left.columns]
+    lhs = left.withColumnsRenamed({c: c + left_suffix for c in clashes}) if left_suffix else left
+    rhs = right.withColumnsRenamed({**{c: c + right_suffix for c in clashes}, key: "__enrich_key"})
+    joined = lhs.join(rhs, lhs[key].eqNullSafe(rhs["__enrich_key"]), "left")
+    return joined.drop("__enrich_key")
+
+
+def append_inferred_members(dim: DataFrame, fact: DataFrame, key: str) -> DataFrame:
+    """Add a row with NULL attributes for each non-NULL fact key the dimension lacks."""
+    missing = missing_keys(fact, key, dim, key).select(F.col("__child_key").alias(key))
+    return dim.unionByName(missing, allowMissingColumns=True)

@@ -7,7 +7,7 @@ key and a key with many versions cannot overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,14 @@ def latest_versions(df: DataFrame, key, order_col: str) -> DataFrame:
 def copy_groups(df: DataFrame) -> DataFrame:
     """Groups of exactly alike rows (all columns equal, NULLs equal) with their size."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def dedupe_by_key(df: DataFrame, keys, order_by) -> DataFrame:
+    """Keep the first row per key under ``order_by`` (columns or Column expressions).
+
+    A window ranks the rows of each key; use ``latest_versions`` when the choice is
+    "greatest value of one column", which combines map-side instead.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return df.withColumn("__rank", rank).where(F.col("__rank") == 1).drop("__rank")
