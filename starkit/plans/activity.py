@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starkit.operators.sequences import consecutive_pairs
 from starkit.operators.versions import latest_versions
 from starkit.plans.insights import with_channel_group
 from starkit.plans.model import session_fact_columns
@@ -153,14 +154,20 @@ def players_without_registration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_switches(spark: SparkSession, root: str) -> DataFrame:
-    """Consecutive plan periods of a registration on different plans, by plan pair."""
-    periods = (load_typed(spark, root, "user_plan").distinct()
-               .where(F.col("user_registration_id").isNotNull() & F.col("start_date").isNotNull()
-                      & F.col("plan_id").isNotNull()))
-    order = Window.partitionBy("user_registration_id").orderBy("start_date", "plan_id")
-    steps = periods.select("user_registration_id", F.lag("plan_id").over(order).alias("from_plan_id"),
-                           F.col("plan_id").alias("to_plan_id"))
-    switches = steps.where(F.col("from_plan_id").isNotNull() & (F.col("from_plan_id") != F.col("to_plan_id")))
+    """Consecutive plan periods of a registration on different plans, by plan pair.
+
+    Exact repeats count once, and periods with equal start and plan are one step
+    (they cannot form a switch), so each registration is a strict sequence of
+    (start_date, plan_id).  Pairs come from ``consecutive_pairs``, which stays
+    balanced even when one registration holds a large share of all periods.
+    """
+    steps = (load_typed(spark, root, "user_plan")
+             .where(F.col("user_registration_id").isNotNull() & F.col("start_date").isNotNull()
+                    & F.col("plan_id").isNotNull())
+             .select("user_registration_id", "start_date", "plan_id").distinct())
+    pairs = consecutive_pairs(steps, "user_registration_id", ["start_date", "plan_id"], "plan_id")
+    switches = pairs.where(F.col("prev_plan_id") != F.col("plan_id")).select(
+        "user_registration_id", F.col("prev_plan_id").alias("from_plan_id"), F.col("plan_id").alias("to_plan_id"))
     return switches.groupBy("from_plan_id", "to_plan_id").agg(
         F.count(F.lit(1)).alias("switches"),
         F.count_distinct("user_registration_id").alias("registrations"))

@@ -61,3 +61,16 @@ def test_column_fallback_nulls_iso_when_a_plain_date_exists(spark):
     assert per_column == [dt.datetime(2024, 3, 2), None]
     iso_only = spark.createDataFrame([("2024-03-02T00:00:00.000-06:00",)], "v string")
     assert with_column_fallback(iso_only, {"v": F.col("v")}).first()["v"] == dt.datetime(2024, 3, 2)
+
+
+def test_consecutive_pairs_with_a_hot_key(spark):
+    from starkit.operators.sequences import consecutive_pairs
+
+    # One hot key spread over many partitions plus small keys; compare with a plain window.
+    rows = [(1, i, i % 3) for i in range(400)] + [(k, i, (k + i) % 2) for k in range(2, 40) for i in range(3)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = consecutive_pairs(df, "k", ["t"], "v", partitions=7)
+    from pyspark.sql import Window
+    w = Window.partitionBy("k").orderBy("t")
+    want = (df.select("k", F.lag("v").over(w).alias("prev_v"), "v").where(F.col("prev_v").isNotNull()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
