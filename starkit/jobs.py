@@ -46,6 +46,7 @@ JOBS = {
     "revenue_by_billing_type": revenue.revenue_by_billing_type,
     "revenue_by_year": revenue.revenue_by_year,
     "active_plans_by_month": revenue.active_plans_by_month,
+    "plan_churn_by_month": revenue.plan_churn_by_month,
     # Player and session activity
     "session_latest_versions": activity.session_latest_versions,
     "player_session_summary": activity.player_session_summary,
@@ -59,6 +60,7 @@ JOBS = {
     "plan_switches": activity.plan_switches,
     "registrations_without_plan": activity.registrations_without_plan,
     "payment_method_mix": activity.payment_method_mix,
+    "session_gaps": activity.session_gaps,
     "session_upsert_merge": incremental.session_upsert_merge,
     # Approximate answers for very large histories
     "approx_players_by_channel": approximate.approx_players_by_channel,

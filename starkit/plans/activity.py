@@ -202,6 +202,34 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("user_registration_id").alias("registrations"))
 
 
+
+# Buckets of days between consecutive sessions: (label, lower bound in whole days).
+GAP_BUCKETS = (("same day", 0), ("1 day", 1), ("2-6 days", 2), ("7-29 days", 7), ("30+ days", 30))
+
+
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How long players wait between sessions: consecutive final sessions of a player
+    (ordered by start, then session id), bucketed by whole days between their starts.
+
+    Pairs come from ``consecutive_pairs``, which spreads a player with a huge
+    history over many tasks.  Columns: gap_bucket, min_days, pairs, players.
+    """
+    latest = (session_latest_versions(spark, root)
+              .where(F.col("user_id").isNotNull() & F.col("start_datetime").isNotNull())
+              .select("user_id", "start_datetime", "play_session_id"))
+    pairs = consecutive_pairs(latest, "user_id", ["start_datetime", "play_session_id"], "start_datetime")
+    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("prev_start_datetime"), F.col("start_datetime"))
+                   / F.lit(86_400_000_000))
+    bucket = None
+    for label, low in reversed(GAP_BUCKETS):
+        bucket = (F.when(days >= low, F.lit(label)) if bucket is None else bucket.when(days >= low, F.lit(label)))
+    low_of = F.create_map(*[x for label, low in GAP_BUCKETS for x in (F.lit(label), F.lit(low))])
+    return (pairs.select("user_id", bucket.alias("gap_bucket"))
+            .groupBy("gap_bucket")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("user_id").alias("players"))
+            .select("gap_bucket", low_of[F.col("gap_bucket")].cast("int").alias("min_days"), "pairs", "players"))
+
+
 # Reference SQL (DuckDB over the raw tables) for the jobs above.
 SESSION_LATEST_VERSIONS_SQL = with_typed("SELECT * FROM latest_session_t")
 
@@ -285,3 +313,17 @@ FROM user_plan_t u LEFT JOIN (SELECT payment_detail_id, payment_method_code
     FROM (SELECT DISTINCT * FROM user_payment_detail_t) WHERE payment_detail_id IS NOT NULL) m
   ON u.payment_detail_id = m.payment_detail_id
 GROUP BY 1""")
+
+SESSION_GAPS_SQL = with_typed("""
+WITH s AS (SELECT user_id, start_datetime, play_session_id FROM latest_session_t
+           WHERE user_id IS NOT NULL AND start_datetime IS NOT NULL),
+p AS (SELECT user_id, lag(start_datetime) OVER (PARTITION BY user_id ORDER BY start_datetime, play_session_id) AS prev,
+             start_datetime FROM s),
+d AS (SELECT user_id, CAST(floor((epoch_us(start_datetime) - epoch_us(prev)) / 86400000000.0) AS BIGINT) AS days
+      FROM p WHERE prev IS NOT NULL)
+SELECT CASE WHEN days >= 30 THEN '30+ days' WHEN days >= 7 THEN '7-29 days' WHEN days >= 2 THEN '2-6 days'
+            WHEN days >= 1 THEN '1 day' ELSE 'same day' END AS gap_bucket,
+       CAST(CASE WHEN days >= 30 THEN 30 WHEN days >= 7 THEN 7 WHEN days >= 2 THEN 2 WHEN days >= 1 THEN 1
+                 ELSE 0 END AS INTEGER) AS min_days,
+       count(*) AS pairs, count(DISTINCT user_id) AS players
+FROM d GROUP BY 1, 2""")

@@ -189,6 +189,29 @@ def active_plans_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YE
                     .alias("active_registrations")))
 
 
+def plan_churn_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Registrations whose plan history ends in each month of the year, by billing type.
+
+    A registration has churned when every one of its periods has a start and an
+    end (none is open-ended); it churns in the month of its latest end, under the
+    billing type of the period ending last (ties broken by plan id).  Periods
+    with a NULL registration are ignored.  Columns: month_start, billing_type,
+    registrations.
+    """
+    plans = plan_lookup(load_typed(spark, root, "plan_catalog"),
+                        load_typed(spark, root, "plan_payment_frequency"))
+    periods = priced_periods(load_typed(spark, root, "user_plan"), plans).where(
+        F.col("user_registration_id").isNotNull())
+    last = F.max(F.struct(F.col("end_date"), F.col("plan_id"), F.col("billing_type")))
+    per_registration = periods.groupBy("user_registration_id").agg(
+        F.count_if(F.col("end_date").isNull() | F.col("start_date").isNull()).alias("open_periods"),
+        last.alias("__last"))
+    churned = per_registration.where((F.col("open_periods") == 0) & (F.year("__last.end_date") == year))
+    return (churned.select(F.to_timestamp_ntz(F.trunc(F.to_date("__last.end_date"), "month")).alias("month_start"),
+                           F.col("__last.billing_type").alias("billing_type"))
+            .groupBy("month_start", "billing_type").agg(F.count(F.lit(1)).alias("registrations")))
+
+
 def _days_in_year(year: int) -> int:
     return 366 if calendar.isleap(year) else 365
 
@@ -255,3 +278,13 @@ LEFT JOIN (SELECT user_registration_id, month_start
              AND (end_date IS NULL OR end_date > month_start)) u
   ON u.month_start = m.month_start
 GROUP BY m.month_start""")
+
+PLAN_CHURN_BY_MONTH_SQL = with_typed(f"""
+WITH p AS (SELECT u.user_registration_id, u.start_date, u.end_date, u.plan_id, l.billing_type
+           FROM user_plan_t u LEFT JOIN plan_lookup_t l ON u.plan_id = l.plan_id
+           WHERE u.user_registration_id IS NOT NULL),
+r AS (SELECT user_registration_id, count(*) FILTER (WHERE end_date IS NULL OR start_date IS NULL) AS open_periods,
+             max(end_date) AS last_end,
+             arg_max(billing_type, (end_date, plan_id)) AS billing_type FROM p GROUP BY 1)
+SELECT CAST(date_trunc('month', last_end) AS TIMESTAMP) AS month_start, billing_type, count(*) AS registrations
+FROM r WHERE open_periods = 0 AND year(last_end) = {DEFAULT_YEAR} GROUP BY 1, 2""")
