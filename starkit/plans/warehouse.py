@@ -10,6 +10,7 @@ whole.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,13 +23,15 @@ from starkit.operators.fingerprint import same_rows
 from starkit.operators.relational import orphan_rows
 from starkit.plans.insights import count_plan_adoption, count_sessions_by_channel
 from starkit.plans.lookups import plan_lookup
-from starkit.plans.model import MODEL_TABLES, build_model, model_table
+from starkit.plans.model import MODEL_TABLES, build_dim_user, build_model, model_table
 from starkit.plans.publishing import output_folder, publish_table
 from starkit.plans.revenue import DEFAULT_YEAR, priced_periods, revenue_sum
 from starkit.sources.files import publish, read_csv, read_published, table_location, write_csv, write_parquet
 from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import typed_sources
 
+LOG = logging.getLogger(__name__)
+
 # The warehouse's 23 quality checks, in report order.
 DQ_CHECKS = [
     NotNull("dim_user", "user_id"),
@@ -131,7 +134,14 @@ def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output
     """Publish the warehouse built from typed sources (nine model tables, dq_results,
     two insights) and return the manifest and the year's revenue."""
     model = build_model(sources)
-    publish_all(spark, {n: _sorted_for_publishing(n, df) for n, df in model.items()}, output_root)
+    # The session fact is by far the largest table: publish it first with every
+    # task slot, then build the user dimension's session ids from its Parquet copy
+    # instead of parsing the raw extract again.
+    publish(model["fact_play_session"], output_root, "fact_play_session")
+    fact = read_published(spark, output_root, "fact_play_session")
+    model["dim_user"] = build_dim_user(sources["game_user"], sources["user_registration"], fact)
+    rest = {n: _sorted_for_publishing(n, df) for n, df in model.items() if n != "fact_play_session"}
+    publish_all(spark, rest, output_root)
     published: dict[str, DataFrame] = {name: read_published(spark, output_root, name) for name in model}
     publish(dq_report_of(published), output_root, "dq_results")
     published["dq_results"] = read_published(spark, output_root, "dq_results")
@@ -154,6 +164,7 @@ def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output
         counts.append((name, "csv", read_csv(spark, table_location(output_root, "csv", name),
                                              INSIGHT_SCHEMAS[name]).count()))
     manifest = spark.createDataFrame(counts, "table_name string, format string, row_count bigint")
+    LOG.info("gross revenue for %s: %.2f", year, float(revenue))
     return WarehouseRun(output_root, published, manifest, float(revenue), year)
 
 
@@ -206,9 +217,21 @@ def fact_payment_detail(spark, root, output_root=None):
 
 
 def dq_report(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """The 23 quality checks over the model built from the extracts, published as dq_results."""
-    report = dq_report_of(build_model(typed_sources(spark, root)))
-    return publish_table(spark, report, "dq_results", output_root)
+    """The 23 quality checks over the model built from the extracts, published as dq_results.
+
+    Four checks read the session fact; it is typed once and kept as Parquet in
+    the run folder, so the checks scan compact typed columns instead of parsing
+    the raw extract four times.
+    """
+    folder = output_folder(spark, output_root)
+    sources = typed_sources(spark, root)
+    model = build_model(sources)
+    fact_path = table_location(folder, "staged", "fact_play_session")
+    write_parquet(model["fact_play_session"], fact_path)
+    model["fact_play_session"] = spark.read.parquet(fact_path)
+    model["dim_user"] = build_dim_user(sources["game_user"], sources["user_registration"],
+                                       model["fact_play_session"])
+    return publish_table(spark, dq_report_of(model), "dq_results", folder)
 
 
 def dq_gate(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ SOURCE_SPECS: dict[str, SourceSpec] = {
             name="user_payment_detail",
             columns=("payment_detail_id", "payment_method_code", "payment_method_value", "payment_method_expiry"),
             integers=("payment_detail_id",),
-            required=("payment_detail_id",),
+            required=("payment_detail_id", "payment_method_expiry"),
         ),
         SourceSpec(
             name="user_play_session",
