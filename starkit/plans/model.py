@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starkit.functions.temporal import seconds_between
 from starkit.operators.lookup import bounded_broadcast
-from starkit.operators.relational import union_keys
+from starkit.operators.relational import pad_missing_columns, union_keys
 from starkit.sources.tables import load_typed
 
 PROFILE_COLUMNS = ("user_id", "ip_address", "social_media_handle", "email")
@@ -23,6 +23,24 @@ PLAN_FACT_COLUMNS = ("user_registration_id", "payment_detail_id", "plan_id", "st
 PAYMENT_FACT_COLUMNS = ("payment_detail_id", "payment_method_code", "payment_method_value",
                         "payment_method_expiry")
 
+# Types of the model columns, used to pad a column that an extract does not carry.
+COLUMN_TYPES = {
+    "user_id": "bigint", "ip_address": "string", "social_media_handle": "string", "email": "string",
+    "user_registration_id": "bigint", "username": "string", "first_name": "string", "last_name": "string",
+    "payment_frequency_code": "string", "english_description": "string", "french_description": "string",
+    "plan_id": "bigint", "cost_amount": "decimal(18,4)", "channel_code": "string", "status_code": "string",
+    "play_session_id": "bigint", "start_datetime": "timestamp_ntz", "end_datetime": "timestamp_ntz",
+    "total_score": "bigint", "payment_detail_id": "bigint", "start_date": "timestamp_ntz",
+    "end_date": "timestamp_ntz", "payment_method_code": "string", "payment_method_value": "string",
+    "payment_method_expiry": "timestamp_ntz",
+}
+
+
+def conform(df: DataFrame, columns) -> DataFrame:
+    """``columns`` in order: existing ones as they are, absent ones as typed NULLs."""
+    return pad_missing_columns(df, {c: COLUMN_TYPES[c] for c in columns}).select(*columns)
+
+
 MODEL_TABLES = ("dim_user", "dim_user_registration", "dim_payment_frequency", "dim_plan",
                 "dim_channel", "dim_status", "fact_play_session", "fact_user_plan",
                 "fact_payment_detail")
@@ -33,16 +51,16 @@ def build_dim_user(game_user: DataFrame, user_registration: DataFrame,
     """Every user id seen in profiles, registrations or sessions, with its profile
     rows where they exist (a repeated or conflicting profile keeps all its rows)."""
     ids = union_keys([game_user, user_registration, user_play_session], "user_id")
-    profiles = game_user.select(*PROFILE_COLUMNS).where(F.col("user_id").isNotNull())
+    profiles = conform(game_user, PROFILE_COLUMNS).where(F.col("user_id").isNotNull())
     return ids.join(profiles, "user_id", "left").select(*PROFILE_COLUMNS)
 
 
 def build_dim_user_registration(user_registration: DataFrame) -> DataFrame:
-    return user_registration.select(*REGISTRATION_COLUMNS).distinct()
+    return conform(user_registration, REGISTRATION_COLUMNS).distinct()
 
 
 def build_dim_payment_frequency(plan_payment_frequency: DataFrame) -> DataFrame:
-    return plan_payment_frequency.select("payment_frequency_code", *CODE_COLUMNS).distinct()
+    return conform(plan_payment_frequency, ("payment_frequency_code", *CODE_COLUMNS)).distinct()
 
 
 def build_dim_plan(plan_catalog: DataFrame, dim_payment_frequency: DataFrame) -> DataFrame:
@@ -55,15 +73,16 @@ def build_dim_plan(plan_catalog: DataFrame, dim_payment_frequency: DataFrame) ->
 
 
 def build_dim_channel(channel_code: DataFrame) -> DataFrame:
-    return channel_code.select("channel_code", *CODE_COLUMNS).distinct()
+    return conform(channel_code, ("channel_code", *CODE_COLUMNS)).distinct()
 
 
 def build_dim_status(status_code: DataFrame) -> DataFrame:
-    return status_code.select("status_code", *CODE_COLUMNS).distinct()
+    return conform(status_code, ("status_code", *CODE_COLUMNS)).distinct()
 
 
 def session_fact_columns(sessions: DataFrame, keep_extracted_at: bool = False):
-    cols = [F.col(c) for c in SESSION_FACT_COLUMNS]
+    cols = [F.col(c) if c in sessions.columns else F.lit(None).cast(COLUMN_TYPES[c]).alias(c)
+            for c in SESSION_FACT_COLUMNS]
     cols.append(seconds_between(F.col("start_datetime"), F.col("end_datetime")).alias("duration_seconds"))
     if keep_extracted_at:
         cols.append(F.col("extracted_at"))
@@ -76,11 +95,11 @@ def build_fact_play_session(user_play_session: DataFrame) -> DataFrame:
 
 
 def build_fact_user_plan(user_plan: DataFrame) -> DataFrame:
-    return user_plan.select(*PLAN_FACT_COLUMNS)
+    return conform(user_plan, PLAN_FACT_COLUMNS)
 
 
 def build_fact_payment_detail(user_payment_detail: DataFrame) -> DataFrame:
-    return user_payment_detail.select(*PAYMENT_FACT_COLUMNS)
+    return conform(user_payment_detail, PAYMENT_FACT_COLUMNS)
 
 
 def build_model(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:

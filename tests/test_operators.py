@@ -74,3 +74,26 @@ def test_consecutive_pairs_with_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("t")
     want = (df.select("k", F.lag("v").over(w).alias("prev_v"), "v").where(F.col("prev_v").isNotNull()))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_model_keeps_existing_profile_columns(spark):
+    from starkit.plans.model import build_dim_channel, build_dim_user
+
+    # A profile extract without e-mail: the other attributes are kept, e-mail is NULL.
+    users = spark.createDataFrame([(1, "10.0.0.1", "@a")], "user_id long, ip_address string, social_media_handle string")
+    empty = spark.createDataFrame([], "user_id long")
+    sessions = spark.createDataFrame([(2,)], "user_id long")
+    rows = sorted(build_dim_user(users, empty, sessions).collect(), key=lambda r: r["user_id"])
+    assert [tuple(r) for r in rows] == [(1, "10.0.0.1", "@a", None), (2, None, None, None)]
+    channels = spark.createDataFrame([("WEB", "Web")], "channel_code string, english_description string")
+    assert build_dim_channel(channels).columns == ["channel_code", "english_description", "french_description"]
+
+
+def test_date_columns_are_found_by_name(spark):
+    from starkit.sources.specs import SourceSpec
+    from starkit.sources.typing import type_source
+
+    raw = spark.createDataFrame([("1", "2024-03-02", "12")], "ID string, `Signup Date` string, lifetime_value string")
+    typed = type_source(raw, SourceSpec(name="t", columns=(), integers=("id",)))
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "timestamp_ntz", "timestamp_ntz"]
+    assert typed.columns == ["id", "signup_date", "lifetime_value"]
