@@ -102,6 +102,7 @@ def run_checks(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
     labels = spark.createDataFrame(
         [(i, check_text(c), detail_label(c)) for i, c in numbered],
         "ordinal int, check string, label string")
+    # One label row per declared check: bounded by the check list, not by the data.
     joined = counts.join(F.broadcast(labels), "ordinal")
     return (joined.orderBy("ordinal")
             .select("check",

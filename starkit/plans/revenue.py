@@ -182,6 +182,7 @@ def active_plans_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YE
     calendar_months = periods.sparkSession.range(1, 13).select(
         F.make_timestamp_ntz(F.lit(year), F.col("id").cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
         .alias("month_start"))
+    # counts has one row per month of the year (at most twelve), so broadcasting it is bounded.
     return (calendar_months.join(F.broadcast(counts), "month_start", "left")
             .select("month_start",
                     F.coalesce(F.col("active_periods"), F.lit(0)).cast("bigint").alias("active_periods"),

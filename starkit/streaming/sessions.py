@@ -133,6 +133,7 @@ def latest_channel_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The most recent complete snapshot of counts per channel group."""
     snapshots = spark.read.parquet(counts_path)
     last = snapshots.agg(F.max(BATCH_COLUMN).alias("__last"))
+    # last is a single-row aggregate.
     return (snapshots.join(F.broadcast(last), snapshots[BATCH_COLUMN] == last["__last"])
             .select("channel_group", "session_count"))
 
