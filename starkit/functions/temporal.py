@@ -88,11 +88,13 @@ def _fields(kind: Column, tokens: Column) -> dict[str, Column]:
 
 
 def _build(f: dict[str, Column]) -> Column:
-    micros = F.rpad(F.substring(f["f"], 1, 6), 6, "0")
-    seconds = F.concat_ws(".", f["s"].cast("string"), micros).try_cast("decimal(8,6)")
-    stamp = F.try_make_timestamp_ntz(
+    # Whole seconds build the timestamp; the fraction (truncated to microseconds)
+    # is added as an integer, which avoids reading a decimal from text.
+    micros = F.coalesce(F.rpad(F.substring(f["f"], 1, 6), 6, "0").try_cast("int"), F.lit(0))
+    whole = F.try_make_timestamp_ntz(
         f["y"], f["mo"], f["d"], F.coalesce(f["h"], F.lit(0)), F.coalesce(f["mi"], F.lit(0)),
-        F.coalesce(seconds, F.lit(0).cast("decimal(8,6)")))
+        F.coalesce(f["s"], F.lit(0)).cast("decimal(8,6)"))
+    stamp = F.timestamp_add("MICROSECOND", micros, whole)
     # make_timestamp rolls second 60 into the next minute; the extract rule rejects it.
     valid = (F.coalesce(f["s"], F.lit(0)) < 60) & f["y"].between(MIN_YEAR, MAX_YEAR)
     return F.when(valid, stamp)

@@ -32,9 +32,14 @@ def null_tokens(col: Column) -> Column:
     return F.when(~col.isin(*NA_TOKENS), col)
 
 
+# White space stripped from both ends of a value: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(col: Column) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 _SEPARATORS = re.compile(r"[/\s\-]+")
