@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from starkit.jobs import JOBS
-from starkit.operators.quality import enforce
+from starkit.operators.quality import DataQualityError, enforce
 from starkit.plans.warehouse import build_warehouse
 from starkit.sources.files import read_published, write_csv, write_parquet
 
@@ -46,7 +46,11 @@ def main(argv=None) -> int:
         result.manifest.show(truncate=False)
         print(f"gross revenue {args.year}: {result.gross_revenue:,.2f}")
         if args.gate:
-            enforce(read_published(spark, args.output, "dq_results"))
+            try:
+                enforce(read_published(spark, args.output, "dq_results"))
+            except DataQualityError as err:
+                print(err, file=sys.stderr)
+                return 1
         return 0
     df = JOBS[args.job](spark, args.source)
     (write_parquet if args.format == "parquet" else write_csv)(df, args.output)
