@@ -137,11 +137,10 @@ def with_timestamps(df: DataFrame, columns: dict[str, Column], expiry: frozenset
     tag = {n: f"__ts{i}" for i, n in enumerate(names)}
     step = df.select(*[F.col(f"`{c}`") for c in keep],
                      *[trimmed(null_tokens(columns[n])).alias(f"{tag[n]}_t") for n in names])
-    step = step.select("*", *[c for n in names for c in (
-        _kind(F.col(f"{tag[n]}_t"), n in expiry).alias(f"{tag[n]}_k"),
-        F.split(F.when(F.col(f"{tag[n]}_t").rlike(ISO_PATTERN),
-                       F.regexp_replace(F.col(f"{tag[n]}_t"), ISO_OFFSET, ""))
-                .otherwise(F.col(f"{tag[n]}_t")), FIELD_SEPARATORS).alias(f"{tag[n]}_p"))])
+    step = step.select("*", *[_kind(F.col(f"{tag[n]}_t"), n in expiry).alias(f"{tag[n]}_k") for n in names])
+    step = step.select("*", *[
+        F.split(F.when(F.col(f"{tag[n]}_k") == KIND_ISO, F.regexp_replace(F.col(f"{tag[n]}_t"), ISO_OFFSET, ""))
+                .otherwise(F.col(f"{tag[n]}_t")), FIELD_SEPARATORS).alias(f"{tag[n]}_p") for n in names])
     step = step.select("*", *[v.alias(f"{tag[n]}_{k}") for n in names
                               for k, v in _fields(F.col(f"{tag[n]}_k"), F.col(f"{tag[n]}_p")).items()])
     step = step.select("*", *[_build({k: F.col(f"{tag[n]}_{k}") for k in ("y", "mo", "d", "h", "mi", "s", "f")})
