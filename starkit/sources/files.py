@@ -70,8 +70,13 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by=None) -> str:
+    """Write Parquet, overwriting; ``partition_by`` lays out folders per value so
+    readers filtering on those columns skip whole folders."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -27,7 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def load_typed(spark: SparkSession, root: str, name: str, spread_typing: bool | None = None) -> DataFrame:
+def load_typed(spark: SparkSession, root: str, name: str, spread_typing: bool | None = None,
+               fallback: str = "value") -> DataFrame:
     """The extract ``name`` typed by its source spec.
 
     ``spread_typing=False`` suits jobs that use no date column of a large
@@ -36,7 +37,7 @@ def load_typed(spark: SparkSession, root: str, name: str, spread_typing: bool |
     spec = SOURCE_SPECS[name]
     raw = load_raw(spark, root, name)
     wanted = spec.spread_typing if spread_typing is None else spread_typing
-    return type_source(spread(raw) if wanted else raw, spec)
+    return type_source(spread(raw) if wanted else raw, spec, fallback)
 
 
 def typed_sources(spark: SparkSession, root: str, names=SOURCE_NAMES) -> dict[str, DataFrame]:

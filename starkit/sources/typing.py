@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkit.functions.numeric import parse_money, parse_whole_number
-from starkit.functions.temporal import with_timestamps
+from starkit.functions.temporal import with_column_fallback, with_timestamps
 from starkit.functions.text import null_tokens, snake_case
 from starkit.sources.specs import DATE_NAME_KEYWORDS, SourceSpec
 
@@ -84,12 +84,14 @@ def _typed_column(name: str, dtype: T.DataType, spec: SourceSpec):
     return out.alias(name)
 
 
-def type_source(df: DataFrame, spec: SourceSpec) -> DataFrame:
+def type_source(df: DataFrame, spec: SourceSpec, fallback: str = "value") -> DataFrame:
     """Normalise headers, resolve aliases, check required columns, then type every column.
 
     Date text (columns named like dates, or declared timestamps stored as text)
     is parsed by ``with_timestamps``; names containing 'expiry' use the
-    month/year expiry rule.
+    month/year expiry rule.  ``fallback="column"`` accepts ISO-8601 text in a
+    date column only when no value of the column has one of the fixed shapes
+    (see ``with_column_fallback``); the default decides per value.
     """
     df = resolve_aliases(normalize_columns(df), spec)
     check_required(df, spec)
@@ -97,5 +99,11 @@ def type_source(df: DataFrame, spec: SourceSpec) -> DataFrame:
     stamps = [f.name for f in fields if _is_timestamp_text(f.name, f.dataType, spec)]
     plain = df.select(*[F.col(f"`{f.name}`") if f.name in stamps else _typed_column(f.name, f.dataType, spec)
                         for f in fields])
+    if fallback == "column":
+        dates = [n for n in stamps if "expiry" not in n]
+        plain = with_column_fallback(plain, {n: F.col(f"`{n}`") for n in dates})
+        stamps = [n for n in stamps if n not in dates]
+    elif fallback != "value":
+        raise ValueError(f"fallback must be 'value' or 'column', not {fallback!r}")
     return with_timestamps(plain, {n: F.col(f"`{n}`") for n in stamps},
                            frozenset(n for n in stamps if "expiry" in n))

@@ -97,3 +97,25 @@ def test_date_columns_are_found_by_name(spark):
     typed = type_source(raw, SourceSpec(name="t", columns=(), integers=("id",)))
     assert [f.dataType.simpleString() for f in typed.schema.fields] == ["bigint", "timestamp_ntz", "timestamp_ntz"]
     assert typed.columns == ["id", "signup_date", "lifetime_value"]
+
+
+def test_type_source_column_fallback(spark):
+    from starkit.sources.specs import SourceSpec
+    from starkit.sources.typing import type_source
+
+    raw = spark.createDataFrame([("2024-03-02",), ("2024-03-02T00:00:00.000-06:00",)], "start_date string")
+    spec = SourceSpec(name="t", columns=("start_date",))
+    per_value = [r[0] for r in type_source(raw, spec).collect()]
+    per_column = [r[0] for r in type_source(raw, spec, fallback="column").collect()]
+    assert per_value == [dt.datetime(2024, 3, 2)] * 2
+    assert per_column == [dt.datetime(2024, 3, 2), None]
+
+
+def test_partitioned_parquet_prunes_folders(spark, tmp_path):
+    from starkit.sources.files import write_parquet
+
+    df = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "id long, month string")
+    path = write_parquet(df, str(tmp_path / "t"), partition_by=["month"])
+    back = spark.read.parquet(path).where(F.col("month") == "2024-02")
+    assert [r["id"] for r in back.collect()] == [2]
+    assert "PartitionFilters: [isnotnull(month" in back._jdf.queryExecution().executedPlan().toString()
