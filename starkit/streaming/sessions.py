@@ -178,9 +178,13 @@ def _wall_clock(instant):
 
 def stream_hourly_sessions(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
                            lateness: str = "2 hours", max_files_per_trigger: int = 1) -> None:
-    """Hourly session counts by start time; an hour is closed and written once the
-    watermark (latest start seen minus ``lateness``) passes it, and rows arriving
-    after their hour closed are dropped.  The file sink commits each batch once."""
+    """Hourly session counts by start time.
+
+    The watermark is the latest start seen minus ``lateness``.  An hour is closed
+    and written once the watermark passes its end; a row is dropped when its hour
+    had already closed under the watermark in force before its micro-batch.  The
+    file sink commits each batch once, so a restart does not write an hour twice.
+    """
     typed = typed_sessions(read_exports(spark, source_dir, max_files_per_trigger))
     events = typed.where(F.col("start_datetime").isNotNull()).select(
         _event_time(F.col("start_datetime")).alias("event_time"), SESSION_KEY)
