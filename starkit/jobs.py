@@ -47,6 +47,7 @@ JOBS = {
     "revenue_by_year": revenue.revenue_by_year,
     "active_plans_by_month": revenue.active_plans_by_month,
     "plan_churn_by_month": revenue.plan_churn_by_month,
+    "revenue_by_cohort": revenue.revenue_by_cohort,
     # Player and session activity
     "session_latest_versions": activity.session_latest_versions,
     "player_session_summary": activity.player_session_summary,

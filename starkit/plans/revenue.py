@@ -190,6 +190,28 @@ def active_plans_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YE
                     .alias("active_registrations")))
 
 
+def revenue_by_cohort(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Revenue of the year by registration cohort: the month of each registration's
+    earliest plan start.  Columns: cohort_month (NULL when no period has a start),
+    registrations, revenue.  Periods without a registration are left out.
+
+    One aggregate per registration carries both its first start and its exact
+    revenue terms, so no join is needed and a registration with a huge history
+    costs one row per partition.
+    """
+    _, _, days_in_year = year_bounds(year)
+    periods = _inputs(spark, root).where(F.col("user_registration_id").isNotNull())
+    per_registration = periods.groupBy("user_registration_id").agg(
+        F.min("start_date").alias("first_start"),
+        F.coalesce(F.sum(recurring_units(year)), F.lit(0).cast(EXACT)).alias("units"),
+        F.coalesce(F.sum(one_time_amount(year)), F.lit(0).cast(EXACT)).alias("one_time"))
+    cohorts = per_registration.groupBy(F.trunc(F.to_date("first_start"), "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("registrations"),
+        (F.sum("units").cast("double") / F.lit(float(days_in_year)) + F.sum("one_time").cast("double"))
+        .alias("revenue"))
+    return cohorts
+
+
 def plan_churn_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Registrations whose plan history ends in each month of the year, by billing type.
 
@@ -224,9 +246,9 @@ def _overlap_sql(year: int) -> tuple[str, str, str, int]:
     return lo, hi, days, _days_in_year(year)
 
 
-def _priced_sql(year: int) -> str:
+def _priced_sql(year: int, extra: str = "") -> str:
     lo, hi, days, n = _overlap_sql(year)
-    return f"""SELECT u.user_registration_id, u.plan_id, p.cost_amount, p.periods_per_year,
+    return f"""SELECT {extra}u.user_registration_id, u.plan_id, p.cost_amount, p.periods_per_year,
         coalesce(p.is_one_time, false) AS is_one_time, {days} AS overlap_days,
         CASE WHEN coalesce(p.is_one_time, false) THEN 0.0
              ELSE CAST(p.cost_amount AS DOUBLE) * {days} / {n} * coalesce(p.periods_per_year, 12.0) END
@@ -289,3 +311,11 @@ r AS (SELECT user_registration_id, count(*) FILTER (WHERE end_date IS NULL OR st
              arg_max(billing_type, (end_date, plan_id)) AS billing_type FROM p GROUP BY 1)
 SELECT CAST(date_trunc('month', last_end) AS TIMESTAMP) AS month_start, billing_type, count(*) AS registrations
 FROM r WHERE open_periods = 0 AND year(last_end) = {DEFAULT_YEAR} GROUP BY 1, 2""")
+
+REVENUE_BY_COHORT_SQL = with_typed(f"""
+WITH p AS ({_priced_sql(DEFAULT_YEAR, extra="u.start_date, ")})
+SELECT CAST(date_trunc('month', first_start) AS DATE) AS cohort_month, count(*) AS registrations,
+       sum(revenue) AS revenue
+FROM (SELECT user_registration_id, min(start_date) AS first_start, sum({_ROW}) AS revenue
+      FROM p WHERE user_registration_id IS NOT NULL GROUP BY 1)
+GROUP BY 1""")
