@@ -3,10 +3,11 @@
 A batch is reduced to its latest row per key and written to its own folder
 ``<table>/batch_id=<id>``, overwriting, so applying a batch again (a retry, a
 replayed stream batch) leaves the table unchanged.  Reading reduces all deltas
-to the latest row per key; ``compact`` writes that state as a new base so reads
-stay cheap.  Because "latest by order column" is associative and commutative,
-the state after a set of batches does not depend on the order they arrived in,
-and late rows with an older order value never overwrite newer ones.
+to the latest row per key; ``compact`` writes that state as the single base
+delta of a new table, which later batches extend and which reads cheaply.
+Because "latest by order column" is associative and commutative, the state
+after a set of batches does not depend on the order they arrived in, and late
+rows with an older order value never overwrite newer ones.
 """
 
 from __future__ import annotations
@@ -52,3 +53,14 @@ def read_current(spark: SparkSession, table_path: str, key, order_col: str) -> D
 def applied_batches(spark: SparkSession, table_path: str) -> DataFrame:
     """The batch ids that have a delta in the table."""
     return spark.read.parquet(table_path).select(F.col(BATCH_COLUMN).cast("string")).distinct()
+
+
+def compact(spark: SparkSession, table_path: str, new_table_path: str, key, order_col: str) -> str:
+    """Write the current state of a table as the base delta of ``new_table_path``.
+
+    Later batches go to the new table; the old one is left in place for its
+    owner to retire.  Returns the new path.
+    """
+    read_current(spark, table_path, key, order_col).write.mode("overwrite").parquet(
+        delta_path(new_table_path, "base"))
+    return new_table_path

@@ -119,3 +119,19 @@ def test_partitioned_parquet_prunes_folders(spark, tmp_path):
     back = spark.read.parquet(path).where(F.col("month") == "2024-02")
     assert [r["id"] for r in back.collect()] == [2]
     assert "PartitionFilters: [isnotnull(month" in back._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keyed_table_merge_is_idempotent_and_order_free(spark, tmp_path):
+    from starkit.operators.keyed_table import compact, read_current, write_delta
+
+    t = dt.datetime
+    early = spark.createDataFrame([(1, t(2024, 1, 2), "b"), (2, t(2024, 1, 1), "x")], "id long, at timestamp_ntz, v string")
+    late = spark.createDataFrame([(1, t(2024, 1, 1), "a"), (3, t(2024, 1, 5), "z")], "id long, at timestamp_ntz, v string")
+    path = str(tmp_path / "keyed")
+    write_delta(early, path, 1, "id", "at")
+    write_delta(late, path, 2, "id", "at")
+    write_delta(late, path, 2, "id", "at")
+    state = {r["id"]: r["v"] for r in read_current(spark, path, "id", "at").collect()}
+    assert state == {1: "b", 2: "x", 3: "z"}
+    base = compact(spark, path, str(tmp_path / "keyed2"), "id", "at")
+    assert {r["id"]: r["v"] for r in read_current(spark, base, "id", "at").collect()} == state
