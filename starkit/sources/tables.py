@@ -20,11 +20,10 @@ def load_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core for expensive per-row typing when the input has fewer splits
-    than the cluster has task slots (a few large files); on inputs with many
-    splits this adds nothing."""
+    """Use every task slot for expensive per-row typing when the input is a few
+    large files (fewer files than slots); an input of many files is left as it is."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(slots) if len(df.inputFiles()) < slots else df
 
 
 def load_typed(spark: SparkSession, root: str, name: str, spread_typing: bool | None = None,
