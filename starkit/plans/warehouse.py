@@ -219,19 +219,12 @@ def fact_payment_detail(spark, root, output_root=None):
 def dq_report(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """The 23 quality checks over the model built from the extracts, published as dq_results.
 
-    Four checks read the session fact; it is typed once and kept as Parquet in
-    the run folder, so the checks scan compact typed columns instead of parsing
-    the raw extract four times.
+    The model stays lazy: each check reads only the columns it tests (only the
+    date-order check parses dates), which costs less than materialising the
+    session fact for a handful of aggregates.
     """
-    folder = output_folder(spark, output_root)
-    sources = typed_sources(spark, root)
-    model = build_model(sources)
-    fact_path = table_location(folder, "staged", "fact_play_session")
-    write_parquet(model["fact_play_session"], fact_path)
-    model["fact_play_session"] = spark.read.parquet(fact_path)
-    model["dim_user"] = build_dim_user(sources["game_user"], sources["user_registration"],
-                                       model["fact_play_session"])
-    return publish_table(spark, dq_report_of(model), "dq_results", folder)
+    report = dq_report_of(build_model(typed_sources(spark, root)))
+    return publish_table(spark, report, "dq_results", output_root)
 
 
 def dq_gate(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
