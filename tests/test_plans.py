@@ -22,3 +22,15 @@ def test_code_tables_are_broadcast(spark, small_root):
 def test_only_needed_columns_are_read(spark, small_root):
     text = plan_text(insights.sessions_by_status(spark, small_root))
     assert "ReadSchema: struct<status_code:string>" in text
+
+
+def test_sessions_are_counted_before_meeting_the_channel_table(spark, small_root):
+    from starkit.plans.insights import count_sessions_by_channel
+    from starkit.sources.tables import load_typed
+
+    df = count_sessions_by_channel(load_typed(spark, small_root, "user_play_session", spread_typing=False),
+                                   load_typed(spark, small_root, "channel_code"))
+    text = plan_text(df)
+    join_at = text.index("BroadcastHashJoin")
+    # The per-code partial aggregate sits below the join, so only one row per code is joined.
+    assert "partial_count(play_session_id" in text[join_at:]

@@ -61,3 +61,21 @@ def test_warehouse_manifest_and_verification(spark, small_root):
 def test_publish_roundtrip(spark, small_root):
     rows = warehouse.publish_roundtrip(spark, small_root).collect()
     assert len(rows) == 20 and all(r["same_rows"] for r in rows)
+
+
+def test_results_do_not_depend_on_partition_count(spark, small_root):
+    from starkit.plans import revenue
+    from tests.oracle import compare_rows
+
+    jobs = (revenue.gross_revenue, revenue.revenue_by_year, activity.plan_switches, activity.session_gaps,
+            activity.player_activity_concentration, approximate.approx_players_by_channel)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([job(spark, small_root).collect() for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for a, b in zip(*results):
+        assert compare_rows(a, b) == []
