@@ -66,3 +66,15 @@ def append_inferred_members(dim: DataFrame, fact: DataFrame, key: str) -> DataFr
     """Add a row with NULL attributes for each non-NULL fact key the dimension lacks."""
     missing = missing_keys(fact, key, dim, key).select(F.col("__child_key").alias(key))
     return dim.unionByName(missing, allowMissingColumns=True)
+
+
+def orphan_row_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> int:
+    """Number of child rows whose key equals no non-NULL parent key (NULL keys count).
+
+    Rows are counted per key first, so the anti-join sees one row per key and a
+    key holding a large share of the child costs nothing extra.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    parent_keys = distinct_keys(parent, parent_key or key, "__parent_key")
+    unmatched = per_key.join(parent_keys, per_key[key] == parent_keys["__parent_key"], "left_anti")
+    return unmatched.agg(F.coalesce(F.sum("__rows"), F.lit(0))).first()[0]

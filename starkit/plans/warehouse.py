@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starkit.operators.quality import DateOrder, ForeignKey, NotNull, enforce, failing, run_checks
 from starkit.operators.fingerprint import same_rows
-from starkit.operators.relational import orphan_rows
+from starkit.operators.relational import orphan_row_count
 from starkit.plans.insights import count_plan_adoption, count_sessions_by_channel
 from starkit.plans.lookups import plan_lookup
 from starkit.plans.model import MODEL_TABLES, build_dim_user, build_model, model_table
@@ -265,9 +265,9 @@ def verify_published(spark: SparkSession, output_root: str) -> DataFrame:
     results = [
         ("dq_all_pass", failing(dq).count() if dq is not None else 1),
         ("fk_fact_play_session_user",
-         orphan_rows(sessions, users, "user_id").count() if sessions is not None and users is not None else 1),
+         orphan_row_count(sessions, users, "user_id") if sessions is not None and users is not None else 1),
         ("fk_fact_user_plan_plan",
-         orphan_rows(periods, plans, "plan_id").count() if periods is not None and plans is not None else 1),
+         orphan_row_count(periods, plans, "plan_id") if periods is not None and plans is not None else 1),
         ("sessions_by_channel_exists",
          0 if insight is not None and {"channel_group", "session_count"} <= set(insight.columns)
          and insight.limit(1).count() >= 1 else 1),

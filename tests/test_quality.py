@@ -41,3 +41,11 @@ def test_fingerprint_is_a_multiset_comparison(spark):
     assert not same_rows(a, a.distinct())
     swapped = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, None)], "k long, v string")
     assert not same_rows(a, swapped)
+
+
+def test_orphan_row_count_counts_rows_and_null_keys(spark):
+    from starkit.operators.relational import orphan_row_count
+
+    child = spark.createDataFrame([(1,), (9,), (9,), (None,), (None,)], "k long")
+    parent = spark.createDataFrame([(1,), (None,)], "k long")
+    assert orphan_row_count(child, parent, "k") == orphan_rows(child, parent, "k").count() == 4
