@@ -18,11 +18,11 @@ from starkit.operators.lookup import bounded_broadcast
 from starkit.sources.tables import load_typed
 
 # log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
+# Small cardinalities are held as an exact list of hashed coupons, so a day with
+# a handful of players is not off by one register collision.
 HLL_LG_K = 14
-# Relative standard deviation for HyperLogLog++ counts that must stay within 5%.
-DAILY_RSD = 0.01
-# Tighter bound for adoption counts that must stay within 2%.
-ADOPTION_RSD = 0.005
+# Adoption counts must stay within 2%: 2^16 buckets, about 0.4% standard error.
+ADOPTION_LG_K = 16
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
@@ -46,7 +46,7 @@ def approx_daily_active_players(spark: SparkSession, root: str) -> DataFrame:
     active = sessions.where(F.col("start_datetime").isNotNull() & F.col("user_id").isNotNull())
     return (active.groupBy(F.to_date("start_datetime").alias("session_date"))
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.approx_count_distinct("user_id", DAILY_RSD).alias("players_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("players_estimate")))
 
 
 def approx_plan_adoption(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,8 @@ def approx_plan_adoption(spark: SparkSession, root: str) -> DataFrame:
     periods = load_typed(spark, root, "user_plan")
     joined = periods.join(types, periods["plan_id"] == types["__plan"], "inner")
     return joined.groupBy("billing_type").agg(
-        F.approx_count_distinct("user_registration_id", ADOPTION_RSD).alias("unique_users_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_registration_id", ADOPTION_LG_K))
+        .alias("unique_users_estimate"))
 
 
 def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
