@@ -9,39 +9,16 @@ comes back is dealt anew to fewer partitions and packed again, until it fits one
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm.tables import table, written
-
-# The split pattern of byte-level BPE vocabularies of this family.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def load_encoding(content: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a tokenizers JSON file, for the faster of the two encoders."""
-    spec = json.loads(content)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in spec["model"]["vocab"].items()
-             if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+from starkit.llm.vocabulary import default_vocabulary, load_encoding, read_vocabulary
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
@@ -53,8 +30,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_i
     ids_crc32 is over the ids as little-endian unsigned 32-bit numbers.  The vocabulary file is
     read by Spark's driver and sent to the tasks.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        sent = docs.sparkSession.sparkContext.broadcast(file.read())
+    sent = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(sent.value)
