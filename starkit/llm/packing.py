@@ -3,8 +3,8 @@
 Documents are tokenised where they lie; only piece lengths travel.  Pieces are dealt to partitions,
 each packs its own best-fit decreasing and proves a lower bound on the sequences it needs by
 dual-feasible functions.  A partition that meets its bound is finished but for its emptiest
-sequence.  The others hand back the pieces of up to half their sequences, the emptier ones.  What
-comes back is dealt anew to fewer partitions and packed again, until it fits one partition.
+sequence.  The others hand back the pieces of the emptier half of their sequences.  What comes back
+is dealt anew to fewer partitions and packed again, until it fits one partition.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def _pack_round(pieces: DataFrame, capacity: int, parts: int, stage: int, last:
             if not last:
                 filled = np.bincount(bins, weights=lengths[own], minlength=used)
                 loose = np.zeros(used, bool)
-                loose[np.argsort(filled, kind="stable")[:min(max(64 * gap, used // 8), used // 2) if gap else 1]] = True
+                loose[np.argsort(filled, kind="stable")[:used // 2 if gap else 1]] = True
                 done = ~loose[bins]
             name = (np.int64(stage) << 56) + (np.int64(part[own[0]]) << 28) + bins
             packed = rows.take(own).drop_columns("part").append_column("sequence_id", pa.array(name)).append_column(
@@ -126,7 +126,7 @@ def _pack_round(pieces: DataFrame, capacity: int, parts: int, stage: int, last:
         pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, done boolean")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, part_rows: int = 50_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, part_rows: int = 500_000) -> DataFrame:
     """pieces plus sequence_id and offset, in as few sequences of `capacity` tokens as found.
 
     pieces has the columns of tokenized_pieces but ids.  Full pieces have a sequence to themselves.  A partition packs about part_rows others at a time.
