@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starkit.functions.text import null_tokens, trimmed
 
-# Wide enough for every 64-bit integer (19 digits) with 18 fractional digits,
-# so integrality is decided on the exact decimal value, never on a double.
-_WIDE_DECIMAL = "decimal(38,18)"
+# Sign, whole digits, fraction digits and exponent of a decimal number.
+_NUMBER = r"^([+-]?)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d{1,9}))?$"
 MONEY_TYPE = "decimal(18,4)"
 
 
@@ -21,8 +20,16 @@ def parse_whole_number(col: Column) -> Column:
     Fractional values, junk and missing-value tokens give NULL.  Non-string input
     (already numeric) is cast directly.
     """
-    value = trimmed(null_tokens(col.cast("string"))).try_cast(_WIDE_DECIMAL)
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    text = trimmed(null_tokens(col.cast("string")))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, i) for i in (1, 2, 3, 4))
+    digits = F.concat(whole, fraction)
+    # Digits behind the decimal point once the exponent is applied; they must all be zero.
+    behind = F.length(fraction) - F.coalesce(exponent.try_cast("int"), F.lit(0))
+    before = F.when(behind > 0, F.substring(digits, F.lit(1), F.greatest(F.length(digits) - behind, F.lit(0)))).otherwise(
+        F.concat(digits, F.repeat(F.lit("0"), F.least(-behind, F.lit(20)))))
+    rest = F.when(behind > 0, F.right(digits, behind)).otherwise("")
+    exact = F.when((digits != "") & rest.rlike("^0*$"), F.concat(sign, F.lit("0"), before).try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint")).otherwise(exact)
 
 
 def parse_money(col: Column) -> Column:

@@ -1,10 +1,8 @@
 """Typing of date and time text as zone-less timestamps.
 
-The extract writes dates in several shapes.  Each value is classified by one
-regular expression per shape (first match wins), split into numeric fields once,
-and rebuilt with ``try_make_timestamp_ntz``, so impossible dates become NULL
-instead of failing the job.  Everything stays a JVM expression inside
-whole-stage code generation.
+The extract writes dates in several shapes.  Most values already have a form that
+Spark's own cast reads; the others are put into that form by one replacement.
+``try_cast`` turns impossible dates into NULL instead of failing the job.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ SLASH_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{1,2})?$"
 MONTH_NAME_PATTERN = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
-FIELD_SEPARATORS = r"[-/: T.]"
 
 # English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -40,64 +37,25 @@ EXPIRY_PATTERN = r"^(\d{1,2})/(\d{2}|\d{4})$"
 TWO_DIGIT_YEAR_PIVOT = 69
 
 
-KIND_DASH, KIND_SLASH, KIND_MONTH_NAME, KIND_ISO, KIND_EXPIRY = 1, 2, 3, 4, 5
-
-
-def _kind(text: Column, expiry: bool) -> Column:
-    kind = F.when(text.rlike(EXPIRY_PATTERN), F.lit(KIND_EXPIRY)) if expiry else None
-    for pattern, code in ((DASH_PATTERN, KIND_DASH), (SLASH_PATTERN, KIND_SLASH),
-                          (MONTH_NAME_PATTERN, KIND_MONTH_NAME), (ISO_PATTERN, KIND_ISO)):
-        kind = F.when(text.rlike(pattern), F.lit(code)) if kind is None else kind.when(text.rlike(pattern), F.lit(code))
-    return kind
-
-
-def _month_number(name: Column) -> Column:
-    lowered = F.lower(name)
-    expr = None
-    for number, abbreviation in enumerate(MONTH_ABBREVIATIONS, start=1):
-        expr = (F.when(lowered == abbreviation, F.lit(number)) if expr is None
-                else expr.when(lowered == abbreviation, F.lit(number)))
-    return expr
-
-
-def _fields(kind: Column, tokens: Column) -> dict[str, Column]:
-    """Date and time fields by shape; absent time fields are NULL."""
-    def tok(i):
-        return F.get(tokens, i)
-
-    def num(i):
-        return tok(i).try_cast("int")
-
-    year_first = kind.isin(KIND_DASH, KIND_ISO)
-    short_year = num(1)
-    expiry_year = (F.when(F.length(tok(1)) == 4, short_year)
-                   .when(short_year >= TWO_DIGIT_YEAR_PIVOT, short_year + 1900)
-                   .otherwise(short_year + 2000))
-    return {
-        "y": (F.when(year_first, num(0)).when(kind.isin(KIND_SLASH, KIND_MONTH_NAME), num(2))
-              .when(kind == KIND_EXPIRY, expiry_year)),
-        "mo": (F.when(year_first, num(1)).when(kind.isin(KIND_SLASH, KIND_EXPIRY), num(0))
-               .when(kind == KIND_MONTH_NAME, _month_number(tok(1)))),
-        "d": (F.when(year_first, num(2)).when(kind == KIND_SLASH, num(1))
-              .when(kind == KIND_MONTH_NAME, num(0)).when(kind == KIND_EXPIRY, F.lit(1))),
-        "h": F.when(year_first | (kind == KIND_SLASH), num(3)),
-        "mi": F.when(year_first | (kind == KIND_SLASH), num(4)),
-        "s": F.when(year_first, num(5)),
-        "f": F.when(year_first, tok(6)),
-    }
-
-
-def _build(f: dict[str, Column]) -> Column:
-    # Whole seconds build the timestamp; the fraction (truncated to microseconds)
-    # is added as an integer, which avoids reading a decimal from text.
-    micros = F.coalesce(F.rpad(F.substring(f["f"], 1, 6), 6, "0").try_cast("int"), F.lit(0))
-    whole = F.try_make_timestamp_ntz(
-        f["y"], f["mo"], f["d"], F.coalesce(f["h"], F.lit(0)), F.coalesce(f["mi"], F.lit(0)),
-        F.coalesce(f["s"], F.lit(0)).cast("decimal(8,6)"))
-    stamp = F.timestamp_add("MICROSECOND", micros, whole)
-    # make_timestamp rolls second 60 into the next minute; the extract rule rejects it.
-    valid = (F.coalesce(f["s"], F.lit(0)) < 60) & f["y"].between(MIN_YEAR, MAX_YEAR)
-    return F.when(valid, stamp)
+def _stamp(text: Column, expiry: bool) -> Column:
+    """The timestamp of a cleaned text in the first shape that fits, whatever its year."""
+    months = F.create_map(*[F.lit(x) for i, name in enumerate(MONTH_ABBREVIATIONS, 1) for x in (name, str(i))])
+    day, month, year = (F.split_part(text, F.lit("-"), F.lit(i)) for i in (1, 2, 3))
+    shapes = [
+        (DASH_PATTERN, text),
+        (ISO_PATTERN, F.regexp_replace(text, ISO_OFFSET, "")),
+        (SLASH_PATTERN, F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")),
+        (MONTH_NAME_PATTERN, F.concat_ws("-", year, months[F.lower(month)], day)),
+    ]
+    if expiry:
+        month, year = (F.split_part(text, F.lit("/"), F.lit(i)) for i in (1, 2))
+        century = F.when(F.length(year) == 4, "").when(year >= str(TWO_DIGIT_YEAR_PIVOT), "19").otherwise("20")
+        shapes.insert(0, (EXPIRY_PATTERN, F.concat(century, year, F.lit("-"), month, F.lit("-1"))))
+    return F.coalesce(*[F.when(text.rlike(pattern), plain.try_cast("timestamp_ntz")) for pattern, plain in shapes])
+
+
+def _in_range(stamp: Column) -> Column:
+    return F.when(F.year(stamp).between(MIN_YEAR, MAX_YEAR), stamp)
 
 
 def with_column_fallback(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -124,42 +82,25 @@ def with_column_fallback(df: DataFrame, columns: dict[str, Column]) -> DataFrame
 def with_timestamps(df: DataFrame, columns: dict[str, Column], expiry: frozenset = frozenset()) -> DataFrame:
     """Add one ``timestamp_ntz`` column per entry of ``columns`` (output name -> text).
 
-    The parse runs as a few stacked projections (clean the text, classify its
-    shape and split it, pull out the fields, build the timestamp) so that each
-    regular expression and split is evaluated once per value; a single nested
-    expression would repeat them and outgrow whole-stage code generation.
-    Output names listed in ``expiry`` use the month/year expiry rule first.
+    Cleaning, reading and the check of the year are projections of their own, so
+    that each is evaluated once per value.  Output names listed in ``expiry`` use
+    the month/year expiry rule first.
     """
     if not columns:
         return df
-    keep = [c for c in df.columns if c not in columns]
-    names = list(columns)
-    tag = {n: f"__ts{i}" for i, n in enumerate(names)}
-    step = df.select(*[F.col(f"`{c}`") for c in keep],
-                     *[trimmed(null_tokens(columns[n])).alias(f"{tag[n]}_t") for n in names])
-    step = step.select("*", *[_kind(F.col(f"{tag[n]}_t"), n in expiry).alias(f"{tag[n]}_k") for n in names])
-    step = step.select("*", *[
-        F.split(F.when(F.col(f"{tag[n]}_k") == KIND_ISO, F.regexp_replace(F.col(f"{tag[n]}_t"), ISO_OFFSET, ""))
-                .otherwise(F.col(f"{tag[n]}_t")), FIELD_SEPARATORS).alias(f"{tag[n]}_p") for n in names])
-    step = step.select("*", *[v.alias(f"{tag[n]}_{k}") for n in names
-                              for k, v in _fields(F.col(f"{tag[n]}_k"), F.col(f"{tag[n]}_p")).items()])
-    step = step.select("*", *[_build({k: F.col(f"{tag[n]}_{k}") for k in ("y", "mo", "d", "h", "mi", "s", "f")})
-                              .alias(n) for n in names])
-    return step.select(*[F.col(f"`{c}`") for c in df.columns if c in keep or c in columns],
-                       *[F.col(f"`{n}`") for n in names if n not in df.columns])
+    texts = {name: f"__text_{i}" for i, name in enumerate(columns)}
+    step = df.withColumns({text: trimmed(null_tokens(columns[name])) for name, text in texts.items()})
+    step = step.withColumns({text: _stamp(F.col(text), name in expiry) for name, text in texts.items()})
+    return step.withColumns({name: _in_range(F.col(text)) for name, text in texts.items()}).drop(*texts.values())
 
 
 def parse_timestamp(col: Column) -> Column:
     """Type date/time text as ``timestamp_ntz`` (microseconds); NULL when no shape fits.
 
     A single-expression form for small inputs and tests; jobs over large tables
-    use ``with_timestamps``, which evaluates each regular expression once.
+    use ``with_timestamps``, which evaluates each text once.
     """
-    text = trimmed(null_tokens(col))
-    kind = _kind(text, expiry=False)
-    tokens = F.split(F.when(kind == KIND_ISO, F.regexp_replace(text, ISO_OFFSET, "")).otherwise(text),
-                     FIELD_SEPARATORS)
-    return _build(_fields(kind, tokens))
+    return _in_range(_stamp(trimmed(null_tokens(col)), expiry=False))
 
 
 def parse_expiry(col: Column) -> Column:
@@ -169,11 +110,7 @@ def parse_expiry(col: Column) -> Column:
     two-digit years 69-99 are 19xx and 00-68 are 20xx.  A month of 0 or above 12
     gives NULL.  Any other text follows ``parse_timestamp``.
     """
-    text = trimmed(null_tokens(col))
-    kind = _kind(text, expiry=True)
-    tokens = F.split(F.when(kind == KIND_ISO, F.regexp_replace(text, ISO_OFFSET, "")).otherwise(text),
-                     FIELD_SEPARATORS)
-    return _build(_fields(kind, tokens))
+    return _in_range(_stamp(trimmed(null_tokens(col)), expiry=True))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

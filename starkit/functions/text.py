@@ -42,14 +42,7 @@ def trimmed(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-_SEPARATORS = re.compile(r"[/\s\-]+")
-_UNDERSCORES = re.compile(r"__+")
-
-
 def snake_case(name: str) -> str:
-    """Normalise a header: trim, turn runs of '/', white space or '-' into '_',
-    collapse repeated '_', lower-case.  Camel case is not split and other
-    punctuation stays, so the rule is idempotent."""
-    out = _SEPARATORS.sub("_", name.strip())
-    out = _UNDERSCORES.sub("_", out)
-    return out.lower()
+    """A header in lower case, with one underscore for each run of '/', '-', white
+    space and underscores inside it.  Camel case and other punctuation stay."""
+    return re.sub(r"[-/_\s]+", "_", name.strip()).lower()

@@ -1,9 +1,4 @@
-"""Versioned rows: latest version per key, exact copies and differing versions.
-
-Latest-per-key uses ``max`` over a struct led by the ordering column instead of
-a window: the aggregate combines map-side, so each partition ships one row per
-key and a key with many versions cannot overload one task.
-"""
+"""Versioned rows: latest version per key, exact copies and differing versions."""
 
 from __future__ import annotations
 
@@ -15,19 +10,13 @@ def latest_versions(df: DataFrame, key, order_col: str) -> DataFrame:
     """One row per non-NULL ``key`` (a column or list of columns): the row with the
     greatest ``order_col``.
 
-    Rows equal in ``key`` and ``order_col`` must be identical for the choice to be
-    unique; remaining ties are broken by the other columns.
+    Rows equal in ``key`` and ``order_col`` must be copies of each other.  Rows are
+    shuffled once and ranked within their key, so columns that the caller does not
+    use are never read, and a key's versions must fit one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in (*keys, order_col)]
-    latest = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("__latest")
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return (df.where(present)
-            .groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in [order_col, *others]])
-            .select(*df.columns))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(order_col)))
+    return df.dropna(subset=keys).repartition(*keys).withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
 def copy_groups(df: DataFrame) -> DataFrame:

@@ -25,8 +25,6 @@ class SourceSpec:
     canonical: str | None = None
     aliases: tuple[str, ...] = ()
     required: tuple[str, ...] = field(default=())
-    # Large table with costly per-row typing: spread it over all task slots.
-    spread_typing: bool = False
 
 
 SOURCE_SPECS: dict[str, SourceSpec] = {
@@ -64,7 +62,6 @@ SOURCE_SPECS: dict[str, SourceSpec] = {
             timestamps=("extracted_at",),
             required=("play_session_id", "user_id", "start_datetime", "end_datetime",
                       "channel_code", "status_code"),
-            spread_typing=True,
         ),
         SourceSpec(
             name="plan_catalog",

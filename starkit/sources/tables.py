@@ -19,24 +19,9 @@ def load_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every task slot for expensive per-row typing when the input is a few
-    large files (fewer files than slots); an input of many files is left as it is."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if len(df.inputFiles()) < slots else df
-
-
-def load_typed(spark: SparkSession, root: str, name: str, spread_typing: bool | None = None,
-               fallback: str = "value") -> DataFrame:
-    """The extract ``name`` typed by its source spec.
-
-    ``spread_typing=False`` suits jobs that use no date column of a large
-    source: they skip the date parsing (column pruning) and need no spreading.
-    """
-    spec = SOURCE_SPECS[name]
-    raw = load_raw(spark, root, name)
-    wanted = spec.spread_typing if spread_typing is None else spread_typing
-    return type_source(spread(raw) if wanted else raw, spec, fallback)
+def load_typed(spark: SparkSession, root: str, name: str, fallback: str = "value") -> DataFrame:
+    """The extract ``name`` typed by its source spec; columns that a job does not use cost nothing."""
+    return type_source(load_raw(spark, root, name), SOURCE_SPECS[name], fallback)
 
 
 def typed_sources(spark: SparkSession, root: str, names=SOURCE_NAMES) -> dict[str, DataFrame]:

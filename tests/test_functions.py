@@ -94,3 +94,22 @@ def test_classifiers(spark):
     assert one_column(spark, [None, "x"], is_one_time) == [False, False]
     periods = ["Bi-weekly", "Semi-annual", "Per day", "Daily", "Onetime", None, "Quarterly", "Every month"]
     assert one_column(spark, periods, periods_per_year) == [52.0, 1.0, 365.0, 12.0, 0.0, None, 12.0, 12.0]
+
+
+def test_month_names_in_any_case(spark):
+    names = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    values = [f"02-{shape(name)}-2024" for name in names for shape in (str.lower, str.upper, str.title)]
+    got = one_column(spark, values, parse_timestamp)
+    assert got == [dt.datetime(2024, 1 + i // 3, 2) for i in range(36)]
+
+
+def test_whole_numbers_are_decided_on_the_text(spark):
+    values = {"1.0000000000000000001": None, "1e-19": None, "0e-19": 0, "120e-1": 12, "125e-1": None, "1.5e1": 15,
+              "-9223372036854775808": -(2**63), "9223372036854775807.000": 2**63 - 1, "9223372036854775808": None,
+              "1e18": 10**18, "1e19": None, "0e999999999": 0, ".": None, "+.0": 0, "5.": 5, "0.5e1": 5, "1e": None, "0x1": None}
+    assert one_column(spark, list(values), parse_whole_number) == list(values.values())
+
+
+def test_headers():
+    examples = {" Start Date/Time ": "start_date_time", "a - _b": "a_b", "UserID": "userid", "a__b.c": "a_b.c", "x_1": "x_1"}
+    assert {raw: snake_case(raw) for raw in examples} == examples

@@ -64,16 +64,20 @@ def test_column_fallback_nulls_iso_when_a_plain_date_exists(spark):
 
 
 def test_consecutive_pairs_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
     from starkit.operators.sequences import consecutive_pairs
 
-    # One hot key spread over many partitions plus small keys; compare with a plain window.
-    rows = [(1, i, i % 3) for i in range(400)] + [(k, i, (k + i) % 2) for k in range(2, 40) for i in range(3)]
-    df = spark.createDataFrame(rows, "k long, t long, v long")
-    got = consecutive_pairs(df, "k", ["t"], "v", partitions=7)
-    from pyspark.sql import Window
-    w = Window.partitionBy("k").orderBy("t")
-    want = (df.select("k", F.lag("v").over(w).alias("prev_v"), "v").where(F.col("prev_v").isNotNull()))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # One key with 300,000 rows, some at the same instant, beside small keys; compare with a plain window.
+    df = spark.range(300_600).selectExpr(
+        "IF(id < 300000, 1, id % 200 + 2) AS k", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id * 7 DIV 3) AS t",
+        "id", "xxhash64(id) % 5 AS v")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select("k", F.lag("v").over(w).alias("prev_v"), "v").where("prev_v IS NOT NULL")
+    counts = {tuple(r) for r in want.groupBy("k", "prev_v", "v").count().collect()}
+    for _ in range(3):
+        got = consecutive_pairs(df, "k", ["t", "id"], "v")
+        assert {tuple(r) for r in got.groupBy("k", "prev_v", "v").count().collect()} == counts
 
 
 def test_model_keeps_existing_profile_columns(spark):

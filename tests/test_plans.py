@@ -28,7 +28,7 @@ def test_sessions_are_counted_before_meeting_the_channel_table(spark, small_root
     from starkit.plans.insights import count_sessions_by_channel
     from starkit.sources.tables import load_typed
 
-    df = count_sessions_by_channel(load_typed(spark, small_root, "user_play_session", spread_typing=False),
+    df = count_sessions_by_channel(load_typed(spark, small_root, "user_play_session"),
                                    load_typed(spark, small_root, "channel_code"))
     text = plan_text(df)
     join_at = text.index("BroadcastHashJoin")
