@@ -9,6 +9,7 @@ from starkit.plans import (
     insights,
     integrity,
     parsing,
+    players,
     revenue,
     schema_report,
     warehouse,
@@ -62,6 +63,10 @@ JOBS = {
     "registrations_without_plan": activity.registrations_without_plan,
     "payment_method_mix": activity.payment_method_mix,
     "session_gaps": activity.session_gaps,
+    "session_active_plan": players.session_active_plan,
+    "linked_accounts": players.linked_accounts,
+    "peak_concurrent_sessions": players.peak_concurrent_sessions,
+    "player_return_forecast": players.player_return_forecast,
     "session_upsert_merge": incremental.session_upsert_merge,
     # Approximate answers for very large histories
     "approx_players_by_channel": approximate.approx_players_by_channel,

@@ -17,15 +17,18 @@ SEEDS = (17, 4099)
 NULL_MARK = "\u0000<null>"
 
 
-def _row_hash(df: DataFrame, seed: int) -> Column:
-    fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NULL_MARK)) for c in df.columns]
+def _row_hash(columns: list[str], seed: int) -> Column:
+    fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NULL_MARK)) for c in columns]
     return F.xxhash64(F.lit(seed), *fields).cast("decimal(38,0)")
 
 
+def row_sums(columns: list[str]) -> list[Column]:
+    """Aggregates that tell multisets of rows apart: their count and two sums of row hashes."""
+    return [F.count(F.lit(1)).alias("n"), *[F.sum(_row_hash(columns, s)).alias(f"h{s}") for s in SEEDS]]
+
+
 def fingerprint(df: DataFrame) -> tuple:
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 *[F.sum(_row_hash(df, s)).alias(f"h{s}") for s in SEEDS]).first()
-    return tuple(row)
+    return tuple(df.agg(*row_sums(df.columns)).first())
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:

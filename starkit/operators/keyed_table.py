@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkit.operators.versions import latest_versions
 
@@ -31,30 +30,12 @@ def write_delta(df: DataFrame, table_path: str, batch_id, key, order_col: str) -
     latest_versions(df, key, order_col).write.mode("overwrite").parquet(delta_path(table_path, batch_id))
 
 
-def write_deltas(df: DataFrame, table_path: str, run_id, batch_col: str, key, order_col: str) -> None:
-    """Merge many batches in one job, as one delta named ``run_id``.
-
-    Each batch is reduced to its latest row per key (the change that batch makes
-    to the table); the reduced batches of the run are stored together.  Because
-    merging keeps the latest row per key, storing a batch twice or in a later
-    run changes nothing, so the run needs one write instead of one per batch.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    reduced = latest_versions(df, [batch_col, *keys], order_col).drop(batch_col)
-    reduced.write.mode("overwrite").parquet(delta_path(table_path, run_id))
-
-
 def read_current(spark: SparkSession, table_path: str, key, order_col: str) -> DataFrame:
     """The table's current state: the latest row per key over all deltas."""
     deltas = spark.read.parquet(table_path)
     return latest_versions(deltas.drop(BATCH_COLUMN), key, order_col)
 
 
-def applied_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """The batch ids that have a delta in the table."""
-    return spark.read.parquet(table_path).select(F.col(BATCH_COLUMN).cast("string")).distinct()
-
-
 def compact(spark: SparkSession, table_path: str, new_table_path: str, key, order_col: str) -> str:
     """Write the current state of a table as the base delta of ``new_table_path``.
 

@@ -1,8 +1,8 @@
 """Data-quality checks as DataFrames of (check, status, detail).
 
 Not-null and date-order checks on one table are fused into a single aggregate
-(one pass per table, not one per check).  A foreign-key check anti-joins the
-distinct child keys with the distinct parent keys and counts the rest.  Each
+(one pass per table, not one per check).  The foreign-key checks of a table
+anti-join its distinct keys, taken in one more pass, with those of the parents.  Each
 result row carries an ordinal so the report keeps the declared order.
 """
 
@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkit.operators.relational import missing_keys
-
 
 @dataclass(frozen=True)
 class NotNull:
@@ -74,22 +72,31 @@ def _count_expr(check):
                       & (F.col(check.start) > F.col(check.end)))
 
 
+def _missing_key_counts(child: DataFrame, checks: list, tables: dict[str, DataFrame]) -> DataFrame:
+    """(ordinal, n) of distinct child keys without a parent, from one scan of the child for all its foreign keys."""
+    keys = [F.struct(F.lit(o).alias("ordinal"), F.col(c.child_column).cast("string").alias("key")) for o, c in checks]
+    seen = child.select(F.inline(F.array(*keys))).where("key IS NOT NULL").distinct()
+    parents = reduce(DataFrame.unionByName, [
+        tables[c.parent].select(F.lit(o).alias("ordinal"), F.col(c.parent_column).cast("string").alias("key"))
+        for o, c in checks]).where("key IS NOT NULL").distinct()
+    return seen.join(parents, ["ordinal", "key"], "left_anti").groupBy("ordinal").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _counts(checks: list, tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """One DataFrame of (ordinal, n) rows per table or foreign key."""
+    """(ordinal, n) rows: two scans of a table at most, one for its row checks and one for its foreign keys."""
     parts = []
-    by_table: dict[str, list] = {}
+    row_checks: dict[str, list] = {}
+    key_checks: dict[str, list] = {}
     for ordinal, check in checks:
         if isinstance(check, ForeignKey):
-            keys = missing_keys(tables[check.child], check.child_column,
-                                tables[check.parent], check.parent_column)
-            parts.append(keys.agg(F.lit(ordinal).alias("ordinal"), F.count(F.lit(1)).alias("n")))
+            key_checks.setdefault(check.child, []).append((ordinal, check))
         else:
-            by_table.setdefault(check.table, []).append((ordinal, check))
-    for table, table_checks in by_table.items():
-        wide = tables[table].agg(*[_count_expr(c).alias(f"c{o}") for o, c in table_checks])
-        stack = ", ".join(f"{o}, c{o}" for o, _ in table_checks)
-        parts.append(wide.selectExpr(f"stack({len(table_checks)}, {stack}) as (ordinal, n)"))
-    return parts
+            row_checks.setdefault(check.table, []).append((ordinal, check))
+    for table, own in row_checks.items():
+        wide = tables[table].agg(*[_count_expr(c).alias(f"c{o}") for o, c in own])
+        stack = ", ".join(f"{o}, c{o}" for o, _ in own)
+        parts.append(wide.selectExpr(f"stack({len(own)}, {stack}) as (ordinal, n)"))
+    return parts + [_missing_key_counts(tables[child], own, tables) for child, own in key_checks.items()]
 
 
 def run_checks(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
@@ -102,8 +109,8 @@ def run_checks(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
     labels = spark.createDataFrame(
         [(i, check_text(c), detail_label(c)) for i, c in numbered],
         "ordinal int, check string, label string")
-    # One label row per declared check: bounded by the check list, not by the data.
-    joined = counts.join(F.broadcast(labels), "ordinal")
+    # At most one count per declared check: bounded by the check list, not by the data.
+    joined = labels.join(F.broadcast(counts), "ordinal", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return (joined.orderBy("ordinal")
             .select("check",
                     F.when(F.col("n") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
@@ -121,7 +128,7 @@ class DataQualityError(RuntimeError):
 
 def enforce(report: DataFrame) -> None:
     """Fail when any check did not pass, listing the failing checks."""
-    bad = failing(report).limit(1000).collect()
+    bad = failing(report).collect()
     if bad:
         lines = "\n".join(f"{r['check']}: {r['status']} ({r['detail']})" for r in bad)
         raise DataQualityError(f"{len(bad)} data-quality checks did not pass:\n{lines}")

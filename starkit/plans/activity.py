@@ -1,8 +1,7 @@
 """Player and session activity over the final version of each session.
 
-The latest version of a session is picked on the raw rows (one map-side
-combinable aggregate keyed by session id) and typed afterwards, so only the
-winners pay for date and score parsing.  Per-player aggregates combine
+The latest version of a session is picked on the raw rows and typed afterwards,
+so only the winners pay for date and score parsing, and only for columns in use.  Per-player aggregates combine
 map-side too, which keeps a load-test account holding a tenth of all rows from
 overloading a single task.
 """
@@ -196,7 +195,9 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     methods = (load_typed(spark, root, "user_payment_detail").distinct()
                .where(F.col("payment_detail_id").isNotNull())
                .select(F.col("payment_detail_id").alias("__pid"), "payment_method_code"))
-    joined = periods.join(methods, periods["payment_detail_id"] == methods["__pid"], "left")
+    # Periods without a payment id match nothing; they stay out of the join, where they would meet in one task.
+    paid = periods.where("payment_detail_id IS NOT NULL").join(methods, F.col("payment_detail_id") == F.col("__pid"), "left")
+    joined = paid.unionByName(periods.where("payment_detail_id IS NULL"), allowMissingColumns=True)
     return joined.groupBy("payment_method_code").agg(
         F.count(F.lit(1)).alias("period_rows"),
         F.count_distinct("user_registration_id").alias("registrations"))

@@ -1,54 +1,72 @@
-"""Incremental maintenance of the session table from daily export batches.
-
-Exports are grouped into daily batches by the calendar date of extracted_at.
-Each batch is merged into a keyed table by play_session_id: a row is inserted
-when its key is new and replaces the stored row when its extracted_at is later
-or equal, so late rows carrying an older export never overwrite newer ones.
-The keyed table keeps one delta per batch (see ``operators.keyed_table``);
-writing a batch's delta again changes nothing.
+"""Keeping published tables current from daily session exports.
+
+Session exports are grouped into batches by the calendar date of extracted_at.
+Typed rows are kept by export day, so that a new delivery touches only the days
+whose rows it changes.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkit.operators.lookup import bounded_broadcast
-from starkit.operators.keyed_table import read_current, write_delta, write_deltas
+from starkit.operators.fingerprint import row_sums
+from starkit.operators.keyed_table import compact, read_current, write_delta
 from starkit.plans.model import session_fact_columns
+from starkit.plans.warehouse import publish_warehouse
 from starkit.session import run_folder
+from starkit.sources.files import EXPORT_DAY, write_days
 from starkit.sources.specs import SOURCE_SPECS
-from starkit.plans.warehouse import publish_warehouse
 from starkit.sources.tables import load_raw, typed_sources
 from starkit.sources.typing import type_source
 
 SESSION_KEY = "play_session_id"
 ORDER_COLUMN = "extracted_at"
-# Daily batch key, yyyyMMdd of extracted_at.
-EXPORT_DAY = "export_day"
+PARALLEL_BATCHES = 8
+COMPACT_EVERY = 180
 
 
 def typed_session_rows(raw: DataFrame) -> DataFrame:
-    """Raw session exports typed: the session fact columns plus extracted_at."""
+    """Raw session exports typed: the session fact columns plus extracted_at and the export day (yyyyMMdd)."""
     typed = type_source(raw, SOURCE_SPECS["user_play_session"])
-    return typed.select(*session_fact_columns(typed, keep_extracted_at=True))
+    return (typed.select(*session_fact_columns(typed, keep_extracted_at=True))
+            .withColumn(EXPORT_DAY, F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd")))
+
 
+def _days(rows: DataFrame) -> list[str]:
+    """The export days of rows, in order; their number is bounded by the calendar."""
+    return [r[0] for r in rows.select(EXPORT_DAY).distinct().orderBy(EXPORT_DAY).collect()]
 
-def merge_session_batch(raw_batch: DataFrame, table_path: str, batch_id) -> None:
-    """Merge one batch of raw exports into the keyed session table."""
-    write_delta(typed_session_rows(raw_batch), table_path, batch_id, SESSION_KEY, ORDER_COLUMN)
 
+# --- Keyed session table ------------------------------------------------------------
 
-def merge_daily_batches(raw: DataFrame, table_path: str, run_id: str = "initial") -> None:
-    """Merge every daily batch of ``raw`` into the keyed table in one job.
 
-    Each day's rows are reduced to their latest version per session (the change
-    that day makes) and the days are stored as one delta, which reads back as
-    the state a day-by-day application would leave.
+def merge_daily_batches(raw: DataFrame, table_path: str, compact_every: int = COMPACT_EVERY) -> str:
+    """Merge the exports in ``raw`` day by day into the keyed table; returns the table's path.
+
+    Each day becomes a delta of its own: the latest version of every session
+    exported that day.  Deltas keep the row with the greatest extracted_at when
+    read, so days may be written side by side and a day written again changes
+    nothing.  After every ``compact_every`` days the state is written as the base
+    of a new table, to which the following days go.
     """
-    rows = typed_session_rows(raw)
-    batched = rows.withColumn(EXPORT_DAY, F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd"))
-    write_deltas(batched, table_path, run_id, EXPORT_DAY, SESSION_KEY, ORDER_COLUMN)
+    spark = raw.sparkSession
+    staged = write_days(typed_session_rows(raw), run_folder(spark, "session-days"))
+    rows = spark.read.parquet(staged)
+    days = _days(rows)
+
+    def merge(day: str) -> None:
+        write_delta(rows.where(F.col(EXPORT_DAY) == day).drop(EXPORT_DAY), table_path, day, SESSION_KEY, ORDER_COLUMN)
+
+    for start in range(0, len(days), compact_every):
+        if start:
+            table_path = compact(spark, table_path, run_folder(spark, "sessions-keyed"), SESSION_KEY, ORDER_COLUMN)
+        with ThreadPoolExecutor(PARALLEL_BATCHES) as pool:
+            list(pool.map(merge, days[start:start + compact_every]))
+    return table_path
 
 
 def current_sessions(spark: SparkSession, table_path: str) -> DataFrame:
@@ -57,63 +75,52 @@ def current_sessions(spark: SparkSession, table_path: str) -> DataFrame:
 
 def session_upsert_merge(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge the session exports day by day into a keyed table and return the table."""
-    path = table_path or run_folder(spark, "sessions-keyed")
-    merge_daily_batches(load_raw(spark, root, "user_play_session"), path)
+    path = merge_daily_batches(load_raw(spark, root, "user_play_session"), table_path or run_folder(spark, "sessions-keyed"))
     return current_sessions(spark, path)
 
 
-# --- Incremental warehouse refresh -------------------------------------------------
-
-
-def _staging(state_root: str) -> str:
-    return f"{state_root}/staged_sessions"
-
+# --- Incremental warehouse refresh --------------------------------------------------
 
-def _applied_log(state_root: str) -> str:
-    return f"{state_root}/applied_days"
 
+def changed_days(delivered: DataFrame, state: str) -> DataFrame | None:
+    """The full rows of every export day that ``delivered`` changes; None if it changes none.
 
-def stage_new_session_days(spark: SparkSession, raw_sessions: DataFrame, state_root: str) -> None:
-    """Type the session exports of days not applied yet and stage them by export day.
-
-    Staging overwrites each staged day whole (dynamic partition overwrite), and a
-    day is logged as applied only after it is staged, so a rerun after a stop,
-    or of a day already applied, leaves the staged rows unchanged.
+    A delivery may repeat rows that were applied before, as a whole day or a whole
+    history does.  A row is therefore kept as often as the stored day or the
+    delivery holds it, whichever is more.
     """
-    days = raw_sessions.select(F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd").alias(EXPORT_DAY))
+    spark = delivered.sparkSession
     try:
-        applied = spark.read.parquet(_applied_log(state_root))
-        pending = days.distinct().join(applied, EXPORT_DAY, "left_anti")
-    except Exception as err:  # the first refresh has no log yet
-        if "PATH_NOT_FOUND" not in str(err):
+        stored = spark.read.schema(delivered.schema).parquet(state)
+    except AnalysisException as error:  # nothing has been applied yet
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        pending = days.distinct()
-    pending = pending.persist()
-    rows = (typed_session_rows(raw_sessions)
-            .withColumn(EXPORT_DAY, F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd")))
-    # Pending days are calendar days: a small set, broadcast behind a size check.
-    new_rows = rows.join(bounded_broadcast(pending), EXPORT_DAY, "left_semi")
-    (new_rows.hint("rebalance", EXPORT_DAY).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_DAY).parquet(_staging(state_root)))
-    pending.write.mode("append").parquet(_applied_log(state_root))
-    pending.unpersist()
-
-
-def staged_sessions(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every staged session row, typed (the export day is dropped)."""
-    return spark.read.parquet(_staging(state_root)).drop(EXPORT_DAY)
+        return delivered
+    sums = [rows.groupBy(EXPORT_DAY).agg(*row_sums(delivered.drop(EXPORT_DAY).columns)) for rows in (delivered, stored)]
+    days = [r[0] for r in sums[0].exceptAll(sums[1]).select(EXPORT_DAY).collect()]
+    if not days:
+        return None
+    columns = delivered.columns
+    counted = [rows.where(F.col(EXPORT_DAY).isin(days)).groupBy(*columns).count() for rows in (delivered, stored)]
+    most = counted[0].unionByName(counted[1]).groupBy(*columns).agg(F.max("count").cast("int").alias("__copies"))
+    return most.select(*columns, F.explode(F.sequence(F.lit(1), "__copies"))).drop("col")
 
 
 def refresh_warehouse(spark: SparkSession, root: str, raw_sessions: DataFrame, output_root: str,
                       state_root: str, year: int = 2024) -> DataFrame:
-    """Apply newly arrived session days, then republish the warehouse.
+    """Apply a delivery of session exports to the published warehouse; returns the manifest.
 
-    Session rows are typed once, when their day is staged; each refresh rebuilds
-    the published tables from the staged rows and the current small extracts,
-    so the outputs equal a full rebuild over all input.  Returns the manifest.
+    Only export days with new rows are typed anew into the state and rewritten in
+    the session fact; of the other outputs, those whose rows changed.  The state is
+    written after the outputs, so a refresh that stopped is repeated whole by the
+    next one, and a delivery applied twice changes nothing.
     """
-    stage_new_session_days(spark, raw_sessions, state_root)
+    state = f"{state_root}/sessions"
+    changed = changed_days(typed_session_rows(raw_sessions), state)
+    if changed is not None:
+        changed = spark.read.parquet(write_days(changed, run_folder(spark, "changed-days")))
     names = [n for n in SOURCE_SPECS if n != "user_play_session"]
-    sources = typed_sources(spark, root, names)
-    sources["user_play_session"] = staged_sessions(spark, state_root)
-    return publish_warehouse(spark, sources, output_root, year).manifest
+    run = publish_warehouse(spark, typed_sources(spark, root, names), output_root, year, session_days=changed)
+    if changed is not None:
+        write_days(changed, state)
+    return run.manifest

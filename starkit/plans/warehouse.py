@@ -13,12 +13,14 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starkit.operators.quality import DateOrder, ForeignKey, NotNull, enforce, failing, run_checks
+from starkit.operators.quality import DateOrder, ForeignKey, NotNull, failing, run_checks
 from starkit.operators.fingerprint import same_rows
 from starkit.operators.relational import orphan_row_count
 from starkit.plans.insights import count_plan_adoption, count_sessions_by_channel
@@ -26,7 +28,19 @@ from starkit.plans.lookups import plan_lookup
 from starkit.plans.model import MODEL_TABLES, build_dim_user, build_model, model_table
 from starkit.plans.publishing import output_folder, publish_table
 from starkit.plans.revenue import DEFAULT_YEAR, priced_periods, revenue_sum
-from starkit.sources.files import publish, read_csv, read_published, table_location, write_csv, write_parquet
+from starkit.sources.extracts import csv_sources
+from starkit.sources.files import (
+    EXPORT_DAY,
+    header_names,
+    publish,
+    read_csv,
+    read_published,
+    table_location,
+    text_schema,
+    write_csv,
+    write_days,
+    write_parquet,
+)
 from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import typed_sources
 
@@ -129,18 +143,43 @@ def build_warehouse(spark: SparkSession, root: str, output_root: str, year: int
     return publish_warehouse(spark, typed_sources(spark, root), output_root, year)
 
 
+def _publish_session_days(days: DataFrame | None, output_root: str) -> None:
+    """Rewrite the given export days of the session fact in both formats."""
+    if days is not None:
+        fact = days.drop("extracted_at")
+        for fmt in ("parquet", "csv"):
+            write_days(fact, table_location(output_root, fmt, "fact_play_session"), fmt)
+
+
+def _is_published(spark: SparkSession, output_root: str, name: str, df: DataFrame) -> bool:
+    """Whether the output exists, in both formats, with just these rows."""
+    found = [_read_by_name(spark, output_root, name, fmt) for fmt in ("parquet", "csv")]
+    return None not in found and found[0].schema == df.schema and same_rows(df, found[0])
+
+
 def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output_root: str,
-                      year: int = DEFAULT_YEAR) -> WarehouseRun:
+                      year: int = DEFAULT_YEAR, **incremental: DataFrame | None) -> WarehouseRun:
     """Publish the warehouse built from typed sources (nine model tables, dq_results,
-    two insights) and return the manifest and the year's revenue."""
+    two insights) and return the manifest and the year's revenue.
+
+    Given ``session_days``, typed session rows of some export days or None, an
+    existing warehouse is brought up to date: only these days of the session fact
+    and outputs with other rows than before are written.
+    """
+    update = "session_days" in incremental
+    if update:
+        _publish_session_days(incremental["session_days"], output_root)
+        sources = {**sources, "user_play_session": read_published(spark, output_root, "fact_play_session")}
     model = build_model(sources)
     # The session fact is by far the largest table: publish it first with every
     # task slot, then build the user dimension's session ids from its Parquet copy
     # instead of parsing the raw extract again.
-    publish(model["fact_play_session"], output_root, "fact_play_session")
+    if not update:
+        publish(model["fact_play_session"], output_root, "fact_play_session")
     fact = read_published(spark, output_root, "fact_play_session")
     model["dim_user"] = build_dim_user(sources["game_user"], sources["user_registration"], fact)
-    rest = {n: _sorted_for_publishing(n, df) for n, df in model.items() if n != "fact_play_session"}
+    rest = {n: _sorted_for_publishing(n, df) for n, df in model.items() if n != "fact_play_session"
+            and not (update and _is_published(spark, output_root, n, df))}
     publish_all(spark, rest, output_root)
     published: dict[str, DataFrame] = {name: read_published(spark, output_root, name) for name in model}
     publish(dq_report_of(published), output_root, "dq_results")
@@ -156,10 +195,8 @@ def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output
 
     counts = []
     for name in PUBLISHED_TABLES:
-        # The CSV copy is written from the Parquet copy, so both hold the same rows;
-        # the count comes from Parquet metadata instead of re-parsing the CSV text.
-        rows = published[name].count()
-        counts += [(name, "parquet", rows), (name, "csv", rows)]
+        copy = read_published(spark, output_root, name, "csv", published[name].schema)
+        counts += [(name, "parquet", published[name].count()), (name, "csv", copy.count())]
     for name in INSIGHT_TABLES:
         counts.append((name, "csv", read_csv(spark, table_location(output_root, "csv", name),
                                              INSIGHT_SCHEMAS[name]).count()))
@@ -175,6 +212,12 @@ def warehouse_build(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
     return run.manifest
 
 
+def warehouse_from_csv(spark: SparkSession, csv_root: str, year: int = DEFAULT_YEAR,
+                       output_root: str | None = None) -> DataFrame:
+    """Run the whole warehouse from extracts delivered as one folder of CSV files each; returns the manifest."""
+    return publish_warehouse(spark, csv_sources(spark, csv_root), output_folder(spark, output_root), year).manifest
+
+
 def publish_model_table(spark: SparkSession, root: str, name: str, output_root: str | None = None) -> DataFrame:
     """Build one model table, publish it as Parquet and CSV, return it read back."""
     return publish_table(spark, _sorted_for_publishing(name, model_table(spark, root, name)), name, output_root)
@@ -228,54 +271,78 @@ def dq_report(spark: SparkSession, root: str, output_root: str | None = None) ->
 
 
 def dq_gate(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """The checks that did not pass.  ``run_dq_gate`` raises on them."""
+    """The checks that did not pass; as a command, the job then ends in failure."""
     return failing(dq_report(spark, root, output_root))
 
 
-def run_dq_gate(spark: SparkSession, root: str, output_root: str | None = None) -> None:
-    """Fail when any quality check did not pass (after dq_results is published)."""
-    enforce(dq_report(spark, root, output_root))
-
-
-def _read_by_name(spark: SparkSession, output_root: str, name: str) -> DataFrame | None:
-    """A published output by name: Parquet for model tables, CSV for the insights."""
+def _read_by_name(spark: SparkSession, output_root: str, name: str, fmt: str = "csv") -> DataFrame | None:
+    """A published output by name, CSV with the column names in its header and all values
+    as text; None if it is absent or has no data files."""
+    path = table_location(output_root, fmt, name)
     try:
-        if name in INSIGHT_SCHEMAS:
-            path = table_location(output_root, "csv", name)
-            return read_csv(spark, path, INSIGHT_SCHEMAS[name])
-        return read_published(spark, output_root, name)
-    except Exception as err:  # an absent output is reported, not raised
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if fmt == "parquet":
+            return read_published(spark, output_root, name)
+        names = header_names(spark, path)
+        return read_csv(spark, path, text_schema(names)).drop(EXPORT_DAY) if names else None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-class VerificationError(RuntimeError):
-    """Raised when an acceptance test of the published warehouse fails."""
+def verify_published(spark: SparkSession, output_root: str) -> DataFrame:
+    """The four acceptance tests over the published CSV outputs: test_name, passed, failing_rows.
+
+    failing_rows is NULL when an output that the test needs is absent.  Nothing is
+    written, and nothing but the outputs is read.
+    """
+    names = ("dq_results", "fact_play_session", "dim_user", "fact_user_plan", "dim_plan", "insight_sessions_by_channel")
+    dq, sessions, users, periods, plans, insight = (_read_by_name(spark, output_root, name) for name in names)
 
+    def orphans(child: DataFrame | None, parent: DataFrame | None, key: str) -> int | None:
+        return None if child is None or parent is None else orphan_row_count(child, parent, key)
 
-def verify_published(spark: SparkSession, output_root: str) -> DataFrame:
-    """The four acceptance tests over published outputs: test_name, passed, failing_rows."""
-    dq = _read_by_name(spark, output_root, "dq_results")
-    sessions = _read_by_name(spark, output_root, "fact_play_session")
-    users = _read_by_name(spark, output_root, "dim_user")
-    periods = _read_by_name(spark, output_root, "fact_user_plan")
-    plans = _read_by_name(spark, output_root, "dim_plan")
-    insight = _read_by_name(spark, output_root, "insight_sessions_by_channel")
+    whole = insight is not None and {"channel_group", "session_count"} <= set(insight.columns) and not insight.isEmpty()
     results = [
-        ("dq_all_pass", failing(dq).count() if dq is not None else 1),
-        ("fk_fact_play_session_user",
-         orphan_row_count(sessions, users, "user_id") if sessions is not None and users is not None else 1),
-        ("fk_fact_user_plan_plan",
-         orphan_row_count(periods, plans, "plan_id") if periods is not None and plans is not None else 1),
-        ("sessions_by_channel_exists",
-         0 if insight is not None and {"channel_group", "session_count"} <= set(insight.columns)
-         and insight.limit(1).count() >= 1 else 1),
+        ("dq_all_pass", None if dq is None else failing(dq).count()),
+        ("fk_fact_play_session_user", orphans(sessions, users, "user_id")),
+        ("fk_fact_user_plan_plan", orphans(periods, plans, "plan_id")),
+        ("sessions_by_channel_exists", None if insight is None else 0 if whole else 1),
     ]
-    return spark.createDataFrame([(n, c == 0, int(c)) for n, c in results],
+    return spark.createDataFrame([(name, rows == 0, rows) for name, rows in results],
                                  "test_name string, passed boolean, failing_rows bigint")
 
 
+def audit_warehouses(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """The acceptance tests of several existing warehouses: warehouse, test_name, passed, failing_rows."""
+    reports = [verify_published(spark, root).select(F.lit(name).alias("warehouse"), "*") for name, root in roots.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def compare_releases(spark: SparkSession, before_root: str, after_root: str) -> DataFrame:
+    """Rows added to and removed from each output between two published warehouses.
+
+    Repeated rows count as often as they occur, so a changed row is one removed and
+    one added.  Columns: table_name, rows_before, rows_after, added_rows, removed_rows.
+    """
+    def total(column: str | Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    reports = []
+    for name in (*PUBLISHED_TABLES, *INSIGHT_TABLES):
+        fmt = "csv" if name in INSIGHT_SCHEMAS else "parquet"
+        before, after = (read_published(spark, root, name, fmt, INSIGHT_SCHEMAS.get(name)) for root in (before_root, after_root))
+        both = before.withColumn("__more", F.lit(-1)).unionByName(after.withColumn("__more", F.lit(1)))
+        more = F.sum("__more")
+        rows = both.groupBy(*before.columns).agg(more.alias("__more"), F.count_if(F.col("__more") < 0).alias("__before"))
+        reports.append(rows.agg(
+            F.lit(name).alias("table_name"), total("__before").alias("rows_before"),
+            total(F.col("__before") + F.col("__more")).alias("rows_after"),
+            total(F.greatest("__more", F.lit(0))).alias("added_rows"),
+            total(F.greatest(-F.col("__more"), F.lit(0))).alias("removed_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def warehouse_verification(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Build the warehouse, re-read it by table name and run the acceptance tests."""
     folder = output_folder(spark, output_root)
@@ -283,13 +350,6 @@ def warehouse_verification(spark: SparkSession, root: str, output_root: str | No
     return verify_published(spark, folder)
 
 
-def enforce_verification(report: DataFrame) -> None:
-    bad = report.where(~F.col("passed")).collect()
-    if bad:
-        raise VerificationError("failed acceptance tests: " + ", ".join(
-            f"{r['test_name']} ({r['failing_rows']} rows)" for r in bad))
-
-
 def check_table_contracts(spark: SparkSession, output_root: str) -> DataFrame:
     """Per published output: missing required columns, row count, passed."""
     rows = []
@@ -326,7 +386,7 @@ def publish_roundtrip(spark: SparkSession, root: str, output_root: str | None =
         for fmt in ("csv", "parquet"):
             path = table_location(folder, fmt, name)
             (write_csv if fmt == "csv" else write_parquet)(staged, path)
-            back = (read_csv(spark, path, staged.schema, multi_line=True) if fmt == "csv"
+            back = (read_csv(spark, path, staged.schema) if fmt == "csv"
                     else spark.read.schema(staged.schema).parquet(path))
             read = back.count()
             rows.append((name, fmt, written, read, read == written and same_rows(staged, back)))

@@ -1,20 +1,22 @@
 """Loading extracts delivered as folders of headed CSV files.
 
-Every field is read as text with a declared schema (no inference pass over the
-data), headers are normalised and aliased, and the rows are typed by the same
-source specs as the Parquet extracts.  Empty fields read as NULL, which types
-exactly as a NULL in the Parquet extract.
+Every field is read as text, put under the name that its own file's header gives
+it, and typed by the same source specs as the Parquet extracts.  Empty fields
+read as NULL, which types exactly as a NULL in the Parquet extract.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starkit.operators.fingerprint import same_rows
 from starkit.plans.model import session_fact_columns
-from starkit.sources.files import header_of, read_csv, text_schema
+from starkit.sources.files import CSV_READ_OPTIONS, header_names, text_schema
 from starkit.sources.specs import SOURCE_NAMES, SOURCE_SPECS
 from starkit.sources.tables import load_typed
 from starkit.sources.typing import SchemaError, alias_source, normalized_names, type_source
@@ -25,17 +27,47 @@ class MissingSource(FileNotFoundError):
 
 
 def read_csv_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """A CSV extract folder with every column as text, named by its header."""
-    header = header_of(spark, folder)
-    if not header:
-        raise MissingSource(f"no CSV header found in {folder}")
-    return read_csv(spark, folder, text_schema(header))
+    """A CSV extract folder with every column as text, under the names in the headers.
+
+    Files may list their columns in different order.  A file is read from start to
+    end by one task, so its first row is the header of the rows after it.  A file
+    with other columns, or a row with more or fewer fields than columns, is an error.
+    """
+    try:
+        names = header_names(spark, folder)
+    except AnalysisException as error:
+        raise MissingSource(f"no CSV files found in {folder}") from error
+
+    def under_own_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, order = None, []
+        for batch in batches:
+            files = batch.column(len(names)).to_pylist()
+            cuts = [i for i in range(len(files)) if i == 0 or files[i] != files[i - 1]]
+            for start, end in zip(cuts, [*cuts[1:], len(files)]):
+                if files[start] != path:
+                    path = files[start]
+                    header = [column[start].as_py() for column in batch.columns[:-1]]
+                    if sorted(header, key=str) != sorted(names):
+                        raise ValueError(f"{path} has the columns {header}, other files have {names}")
+                    order = [header.index(name) for name in names]
+                    start += 1
+                rows = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([rows.column(i) for i in order], names)
+
+    rows = (spark.read.schema(text_schema([f"c{i}" for i in range(len(names))])).options(**CSV_READ_OPTIONS)
+            .option("header", "false").csv(folder).select("*", "_metadata.file_path"))
+    return rows.mapInArrow(under_own_header, text_schema(names))
 
 
 def typed_csv_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return type_source(read_csv_extract(spark, folder), SOURCE_SPECS[name])
 
 
+def csv_sources(spark: SparkSession, csv_root: str) -> dict[str, DataFrame]:
+    """All nine extracts, typed, from one folder of CSV files each."""
+    return {name: typed_csv_extract(spark, os.path.join(csv_root, name), name) for name in SOURCE_NAMES}
+
+
 def session_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Session exports from CSV files, typed as the session fact plus extracted_at."""
     typed = typed_csv_extract(spark, folder, "user_play_session")

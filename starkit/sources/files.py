@@ -32,12 +32,12 @@ CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
-    "mode": "PERMISSIVE",
+    "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
 
@@ -47,22 +47,18 @@ def text_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read every CSV file of a folder with a declared schema (no inference pass).
 
-    ``multi_line`` is needed only when quoted fields hold line breaks; it stops
-    Spark from splitting files, so it is off by default.
+    Quoted fields may hold line breaks, so a file is read by one task; deliver
+    large tables as many files.  A row with too many or too few fields is an error.
     """
-    options = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower())
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line of a CSV folder (reads one line)."""
-    first = spark.read.options(**CSV_READ_OPTIONS).option("header", "false").csv(path).limit(1).collect()
-    if not first:
-        return []
-    return [v for v in first[0]]
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header of a CSV folder's first file; reads one line."""
+    return [c for c in spark.read.options(**CSV_READ_OPTIONS).csv(path).columns if c != EXPORT_DAY]
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -80,6 +76,18 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> str:
     return path
 
 
+# A table kept by day has one folder for each export day, yyyyMMdd; the day is no column of the table.
+EXPORT_DAY = "export_day"
+
+
+def write_days(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write the days that ``df`` holds, replacing those folders and leaving other days alone."""
+    options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
+    (df.hint("rebalance", EXPORT_DAY).write.format(fmt).mode("overwrite").options(**options)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_DAY).save(path))
+    return path
+
+
 def table_location(root: str, fmt: str, name: str) -> str:
     """Where a published table lives: ``<root>/<format>/<name>``."""
     return os.path.join(root, fmt, name)
@@ -107,5 +115,5 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     """Read a published table back by name; CSV needs the table's schema."""
     path = table_location(root, fmt, name)
     if fmt == "parquet":
-        return spark.read.parquet(path)
-    return read_csv(spark, path, schema)
+        return spark.read.parquet(path).drop(EXPORT_DAY)
+    return read_csv(spark, path, schema).drop(EXPORT_DAY)
