@@ -8,7 +8,6 @@ batch harmless: the end state equals that of an uninterrupted run.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,7 @@ SESSION_EXPORT_SCHEMA = T.StructType([
 
 SESSION_KEY = "play_session_id"
 ORDER_COLUMN = "extracted_at"
-EPOCH = dt.datetime(1970, 1, 1)
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def read_exports(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -169,24 +168,25 @@ def players_last_seen(spark: SparkSession, pairs_path: str) -> DataFrame:
 
 def _event_time(ntz):
     """The wall clock as an event-time instant (microseconds since the epoch, zone-free)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ntz))
 
 
 def _wall_clock(instant):
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH))
 
 
 def stream_hourly_sessions(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
                            lateness: str = "2 hours", max_files_per_trigger: int = 1) -> None:
     """Hourly session counts by start time.
 
-    The watermark is the latest start seen minus ``lateness``.  An hour is closed
+    Starts later than their own export are mistakes and left out; one of them would
+    move the watermark past all that follows.  The watermark is the latest start seen minus ``lateness``.  An hour is closed
     and written once the watermark passes its end; a row is dropped when its hour
     had already closed under the watermark in force before its micro-batch.  The
     file sink commits each batch once, so a restart does not write an hour twice.
     """
     typed = typed_sessions(read_exports(spark, source_dir, max_files_per_trigger))
-    events = typed.where(F.col("start_datetime").isNotNull()).select(
+    events = typed.where(F.col("start_datetime") <= F.col(ORDER_COLUMN)).select(
         _event_time(F.col("start_datetime")).alias("event_time"), SESSION_KEY)
     hourly = (events.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("sessions"))
