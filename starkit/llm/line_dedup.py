@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkit.llm.tables import free_name, id_order, table
+from starkit.llm.tables import free_name, id_order, table, written
 
 
 def line_key(line: str, min_chars: int) -> bytes | None:
@@ -59,8 +59,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     a null id sorts before all others.  Input columns named n_lines or n_dropped are replaced.
     """
     hashes = _line_hashes(docs, id_col, text_col, min_chars)
-    shared = (hashes.groupBy("hi", "lo").agg(F.count("*").alias("holders"), F.max("id").alias("keeper"))
-              .where(F.col("holders") >= min_docs).select("hi", "lo", "keeper"))
+    # Stored, so that the join below has a plain shuffle on each side, whose hot partitions Spark can split.
+    shared = written(hashes.groupBy("hi", "lo").agg(F.count("*").alias("holders"), F.max("id").alias("keeper"))
+                     .where(F.col("holders") >= min_docs).select("hi", "lo", "keeper"), "shared-lines")
     lost = (hashes.join(shared, ["hi", "lo"]).where("id < keeper")
             .groupBy("id").agg(F.collect_set(F.struct("hi", "lo")).alias("lost"))
             .select("id", F.col("lost.hi").alias("hi"), F.col("lost.lo").alias("lo")))
