@@ -199,7 +199,10 @@ def read_packages(spark: SparkSession, folder: str, request_bytes: int = 4 << 20
     names = ["record_id", "uri", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
     files = spark.read.format("binaryFile").load(folder).select("path")
-    return (files.mapInArrow(requests, "path string, start long, lengths array<long>").repartition("path", "start")
+    asked = files.mapInArrow(requests, "path string, start long, lengths array<long>")
+    # A request is a few bytes that stand for megabytes; Spark would gather them all in one task.
+    tasks = max(1, -(-asked.count() // 8))
+    return (asked.repartition(tasks, "path", "start")
             .mapInArrow(records, "record_id long, uri string, record_type string, refers_to long, payload_digest string, "
                                  "payload_bytes long, payload binary"))
 
