@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkit.llm.tables import free_name, table
+from starkit.llm.tables import free_name, table, written
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -242,7 +242,9 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
         rules = {wrapper: article_rule(json.loads(wrapper)) for wrapper in wrappers.unique()}
         return pd.Series([article_text(html, *rules[wrapper]) for html, wrapper in zip(pages, wrappers)], dtype=object)
 
-    joined = hosted.join(host_wrappers(hosted, host, html_col).toDF(host, rule), host)
+    # Stored, so that Spark knows its size: it is sent to all tasks if small, else joined with hot hosts split.
+    wrappers = written(host_wrappers(hosted, host, html_col), "wrappers")
+    joined = hosted.join(wrappers.toDF(host, rule), host)
     return (joined.withColumn(made, cut(html_col, rule))
             .withColumns({"text": F.col(made), "n_chars": F.length(made).cast("long")}).drop(host, rule, made))
 
