@@ -85,9 +85,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     The sample is the labels with the smallest hashes of doc_id.  Labels without quality are left
     out, a null toxic counts as 0, and labels without a document have no effect.
     """
-    chosen = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
-              .select("doc_id", "quality", F.coalesce("toxic", F.lit(0)).cast("long").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "quality", "toxic").limit(sample_rows))
+    usable = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
+              .select("doc_id", "quality", F.coalesce("toxic", F.lit(0)).cast("long").alias("toxic")))
+    # Only hashes low enough to matter take part in the final choice.
+    highest = min(1.0, 1.2 * sample_rows / max(1, usable.count())) * 2.0**64 - 2.0**63
+    chosen = (usable.where(F.xxhash64("doc_id") <= F.lit(highest)).orderBy(F.xxhash64("doc_id"), "quality", "toxic")
+              .limit(sample_rows))
     sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     flagged = _flagged_words(sample, most_flagged)
     read = F.pandas_udf(lambda texts: pd.Series([text_statistics(t, flagged)[1] for t in texts]), "array<double>")

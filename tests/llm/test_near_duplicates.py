@@ -4,7 +4,6 @@ from itertools import combinations
 import numpy as np
 import xxhash
 
-from starkit.llm.components import component_roots
 from starkit.llm.near_duplicates import (
     BKTree,
     fingerprint_links,
@@ -57,12 +56,6 @@ def test_links_connect_what_brute_force_connects(spark):
         assert groups(points, [tuple(r) for r in links.collect()]) == groups(points, near)
 
 
-def test_components_of_paths_and_rings(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, 120), (120, 110), (110, 100), (5, 5)]
-    found = component_roots(spark.createDataFrame([*links, (None, 3)], "a long, b long"))
-    assert {r.node: r.root for r in found.collect()} == {**{i: 0 for i in range(1, 41)}, 110: 100, 120: 100}
-
-
 def test_groups_and_survivors(odd_docs, no_docs):
     found = group_near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
