@@ -123,14 +123,15 @@ def _pack_round(pieces: DataFrame, capacity: int, parts: int, stage: int, last:
 
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "length", "ids_crc32", F.lit(stage)), F.lit(parts)))
     return dealt.repartition(parts, "part").mapInArrow(
-        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, done boolean")
+        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+              "sequence_id long, offset long, done boolean")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, part_rows: int = 500_000) -> DataFrame:
     """pieces plus sequence_id and offset, in as few sequences of `capacity` tokens as found.
 
-    pieces has the columns of tokenized_pieces but ids.  Full pieces have a sequence to themselves.  A partition packs about part_rows others at a time.
-    Lengths must lie between 1 and capacity.
+    pieces has the columns of tokenized_pieces but ids, with lengths from 1 to capacity.  Full
+    pieces have a sequence to themselves; a partition packs about part_rows others at a time.
     """
     pieces = written(pieces, "pieces")
     full = pieces.where(F.col("length") == capacity).select(

@@ -12,7 +12,6 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkit.llm.tables import table
 from starkit.llm.vocabulary import byte_pieces, default_vocabulary, read_vocabulary

@@ -134,7 +134,8 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
     that repeat the smallest id are all responses.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = (pages.select(F.col(id_col).cast("long").alias("id"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"))
+    rows = (pages.select(F.col(id_col).cast("long").alias("id"), F.col(uri_col).cast("string").alias("uri"),
+                         payload.alias("payload"))
             .withColumn("digest", F.sha2("payload", 256)))
     known = rows.where(F.length("payload") >= revisit_from).select("id", "digest")
     firsts = known.groupBy("digest").agg(F.min("id").alias("first"))

@@ -44,6 +44,7 @@ _HINTS = frozenset(
 _HEADER = frozenset(["header", "masthead"])
 _ARTICLE = ("article", "main")
 _HEADINGS = ("h1", "h2")
+_CONTAINERS = ("html", "body", "div", "section", "table", "tbody", "tr", "td")
 Slot = tuple[tuple[str, ...], str, int]
 
 
@@ -155,7 +156,8 @@ def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
             if tag.endswith("!") or tag.endswith("^") and not inside:
                 outside.add(prefix)
             elif tag.endswith("?"):
-                below = {name.split(" ")[0] for p in paths if p.startswith(prefix + "/") for name in p[len(prefix) + 1:].split("/")}
+                below = {name.split(" ")[0] for p in paths if p.startswith(prefix + "/")
+                         for name in p[len(prefix) + 1:].split("/")}
                 if not below & {*_ARTICLE, "h1"}:
                     outside.add(prefix)
     left = [item for item in wrapper if not _below(item[0], outside)]
@@ -172,7 +174,7 @@ def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
     region, total = "", sum(item[3] for item in variable)
     while True:
         inner = [p for p in weight if p.rpartition("/")[0] == region and weight[p] >= 0.9 * total > 0
-                 and p.rpartition("/")[2].split(" ")[0].rstrip("?") in ("html", "body", "div", "section", "table", "tbody", "tr", "td")]
+                 and _last_tag(p).rstrip("?") in _CONTAINERS]
         if not inner or any(_last_tag(item[0]) in _HEADINGS and not _below(item[0], inner) for item in left):
             return region, sorted(outside)
         region = inner[0]
