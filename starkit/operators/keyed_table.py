@@ -30,6 +30,13 @@ def write_delta(df: DataFrame, table_path: str, batch_id, key, order_col: str) -
     latest_versions(df, key, order_col).write.mode("overwrite").parquet(delta_path(table_path, batch_id))
 
 
+def write_deltas(df: DataFrame, table_path: str, key: str, order_col: str) -> None:
+    """Merge many batches in one job: df has the batch of each row in ``batch_id``, and each
+    batch becomes a delta of its own, replacing an earlier one of the same name."""
+    (latest_versions(df, [BATCH_COLUMN, key], order_col).hint("rebalance", BATCH_COLUMN).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table_path))
+
+
 def read_current(spark: SparkSession, table_path: str, key, order_col: str) -> DataFrame:
     """The table's current state: the latest row per key over all deltas."""
     deltas = spark.read.parquet(table_path)

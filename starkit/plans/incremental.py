@@ -1,72 +1,49 @@
 """Keeping published tables current from daily session exports.
 
-Session exports are grouped into batches by the calendar date of extracted_at.
-Typed rows are kept by export day, so that a new delivery touches only the days
-whose rows it changes.
+Typed session rows are kept by the month of their export, so that a new delivery
+touches only the months whose rows it changes.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators.fingerprint import row_sums
-from starkit.operators.keyed_table import compact, read_current, write_delta
+from starkit.operators.keyed_table import BATCH_COLUMN, read_current, write_deltas
 from starkit.plans.model import session_fact_columns
 from starkit.plans.warehouse import publish_warehouse
 from starkit.session import run_folder
-from starkit.sources.files import EXPORT_DAY, write_days
+from starkit.sources.files import EXPORT_MONTH, write_months
 from starkit.sources.specs import SOURCE_SPECS
 from starkit.sources.tables import load_raw, typed_sources
 from starkit.sources.typing import type_source
 
 SESSION_KEY = "play_session_id"
 ORDER_COLUMN = "extracted_at"
-PARALLEL_BATCHES = 8
-COMPACT_EVERY = 180
 
 
 def typed_session_rows(raw: DataFrame) -> DataFrame:
-    """Raw session exports typed: the session fact columns plus extracted_at and the export day (yyyyMMdd)."""
+    """Raw session exports typed: the session fact columns plus extracted_at and the export month (yyyyMM)."""
     typed = type_source(raw, SOURCE_SPECS["user_play_session"])
     return (typed.select(*session_fact_columns(typed, keep_extracted_at=True))
-            .withColumn(EXPORT_DAY, F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd")))
-
-
-def _days(rows: DataFrame) -> list[str]:
-    """The export days of rows, in order; their number is bounded by the calendar."""
-    return [r[0] for r in rows.select(EXPORT_DAY).distinct().orderBy(EXPORT_DAY).collect()]
+            .withColumn(EXPORT_MONTH, F.date_format(F.to_date(ORDER_COLUMN), "yyyyMM")))
 
 
 # --- Keyed session table ------------------------------------------------------------
 
 
-def merge_daily_batches(raw: DataFrame, table_path: str, compact_every: int = COMPACT_EVERY) -> str:
-    """Merge the exports in ``raw`` day by day into the keyed table; returns the table's path.
+def merge_daily_batches(raw: DataFrame, table_path: str) -> None:
+    """Merge the exports in ``raw`` into the keyed table, day by day of extracted_at.
 
-    Each day becomes a delta of its own: the latest version of every session
-    exported that day.  Deltas keep the row with the greatest extracted_at when
-    read, so days may be written side by side and a day written again changes
-    nothing.  After every ``compact_every`` days the state is written as the base
-    of a new table, to which the following days go.
+    Each day is a batch with a delta of its own: the latest version of every session
+    exported that day.  Reading keeps the row with the greatest extracted_at over all
+    deltas, so days may be written side by side, and a day written again replaces
+    its own delta and changes nothing.
     """
-    spark = raw.sparkSession
-    staged = write_days(typed_session_rows(raw), run_folder(spark, "session-days"))
-    rows = spark.read.parquet(staged)
-    days = _days(rows)
-
-    def merge(day: str) -> None:
-        write_delta(rows.where(F.col(EXPORT_DAY) == day).drop(EXPORT_DAY), table_path, day, SESSION_KEY, ORDER_COLUMN)
-
-    for start in range(0, len(days), compact_every):
-        if start:
-            table_path = compact(spark, table_path, run_folder(spark, "sessions-keyed"), SESSION_KEY, ORDER_COLUMN)
-        with ThreadPoolExecutor(PARALLEL_BATCHES) as pool:
-            list(pool.map(merge, days[start:start + compact_every]))
-    return table_path
+    day = F.date_format(F.to_date(ORDER_COLUMN), "yyyyMMdd")
+    write_deltas(typed_session_rows(raw).drop(EXPORT_MONTH).withColumn(BATCH_COLUMN, day), table_path, SESSION_KEY, ORDER_COLUMN)
 
 
 def current_sessions(spark: SparkSession, table_path: str) -> DataFrame:
@@ -75,18 +52,19 @@ def current_sessions(spark: SparkSession, table_path: str) -> DataFrame:
 
 def session_upsert_merge(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge the session exports day by day into a keyed table and return the table."""
-    path = merge_daily_batches(load_raw(spark, root, "user_play_session"), table_path or run_folder(spark, "sessions-keyed"))
+    path = table_path or run_folder(spark, "sessions-keyed")
+    merge_daily_batches(load_raw(spark, root, "user_play_session"), path)
     return current_sessions(spark, path)
 
 
 # --- Incremental warehouse refresh --------------------------------------------------
 
 
-def changed_days(delivered: DataFrame, state: str) -> DataFrame | None:
-    """The full rows of every export day that ``delivered`` changes; None if it changes none.
+def changed_months(delivered: DataFrame, state: str) -> DataFrame | None:
+    """The full rows of every export month that ``delivered`` changes; None if it changes none.
 
     A delivery may repeat rows that were applied before, as a whole day or a whole
-    history does.  A row is therefore kept as often as the stored day or the
+    history does.  A row is therefore kept as often as the stored month or the
     delivery holds it, whichever is more.
     """
     spark = delivered.sparkSession
@@ -96,12 +74,12 @@ def changed_days(delivered: DataFrame, state: str) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return delivered
-    sums = [rows.groupBy(EXPORT_DAY).agg(*row_sums(delivered.drop(EXPORT_DAY).columns)) for rows in (delivered, stored)]
-    days = [r[0] for r in sums[0].exceptAll(sums[1]).select(EXPORT_DAY).collect()]
-    if not days:
+    sums = [rows.groupBy(EXPORT_MONTH).agg(*row_sums(delivered.drop(EXPORT_MONTH).columns)) for rows in (delivered, stored)]
+    months = [r[0] for r in sums[0].exceptAll(sums[1]).select(EXPORT_MONTH).collect()]
+    if not months:
         return None
     columns = delivered.columns
-    counted = [rows.where(F.col(EXPORT_DAY).isin(days)).groupBy(*columns).count() for rows in (delivered, stored)]
+    counted = [rows.where(F.col(EXPORT_MONTH).isin(months)).groupBy(*columns).count() for rows in (delivered, stored)]
     most = counted[0].unionByName(counted[1]).groupBy(*columns).agg(F.max("count").cast("int").alias("__copies"))
     return most.select(*columns, F.explode(F.sequence(F.lit(1), "__copies"))).drop("col")
 
@@ -110,17 +88,17 @@ def refresh_warehouse(spark: SparkSession, root: str, raw_sessions: DataFrame, o
                       state_root: str, year: int = 2024) -> DataFrame:
     """Apply a delivery of session exports to the published warehouse; returns the manifest.
 
-    Only export days with new rows are typed anew into the state and rewritten in
+    Only export months with new rows are typed anew into the state and rewritten in
     the session fact; of the other outputs, those whose rows changed.  The state is
     written after the outputs, so a refresh that stopped is repeated whole by the
     next one, and a delivery applied twice changes nothing.
     """
     state = f"{state_root}/sessions"
-    changed = changed_days(typed_session_rows(raw_sessions), state)
+    changed = changed_months(typed_session_rows(raw_sessions), state)
     if changed is not None:
-        changed = spark.read.parquet(write_days(changed, run_folder(spark, "changed-days")))
+        changed = spark.read.parquet(write_months(changed, run_folder(spark, "changed-months")))
     names = [n for n in SOURCE_SPECS if n != "user_play_session"]
-    run = publish_warehouse(spark, typed_sources(spark, root, names), output_root, year, session_days=changed)
+    run = publish_warehouse(spark, typed_sources(spark, root, names), output_root, year, session_months=changed)
     if changed is not None:
-        write_days(changed, state)
+        write_months(changed, state)
     return run.manifest

@@ -30,7 +30,7 @@ from starkit.plans.publishing import output_folder, publish_table
 from starkit.plans.revenue import DEFAULT_YEAR, priced_periods, revenue_sum
 from starkit.sources.extracts import csv_sources
 from starkit.sources.files import (
-    EXPORT_DAY,
+    EXPORT_MONTH,
     header_names,
     publish,
     read_csv,
@@ -38,7 +38,7 @@ from starkit.sources.files import (
     table_location,
     text_schema,
     write_csv,
-    write_days,
+    write_months,
     write_parquet,
 )
 from starkit.sources.reference_sql import with_typed
@@ -143,12 +143,12 @@ def build_warehouse(spark: SparkSession, root: str, output_root: str, year: int
     return publish_warehouse(spark, typed_sources(spark, root), output_root, year)
 
 
-def _publish_session_days(days: DataFrame | None, output_root: str) -> None:
-    """Rewrite the given export days of the session fact in both formats."""
-    if days is not None:
-        fact = days.drop("extracted_at")
+def _publish_session_months(months: DataFrame | None, output_root: str) -> None:
+    """Rewrite the given export months of the session fact in both formats."""
+    if months is not None:
+        fact = months.drop("extracted_at")
         for fmt in ("parquet", "csv"):
-            write_days(fact, table_location(output_root, fmt, "fact_play_session"), fmt)
+            write_months(fact, table_location(output_root, fmt, "fact_play_session"), fmt)
 
 
 def _is_published(spark: SparkSession, output_root: str, name: str, df: DataFrame) -> bool:
@@ -162,13 +162,13 @@ def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output
     """Publish the warehouse built from typed sources (nine model tables, dq_results,
     two insights) and return the manifest and the year's revenue.
 
-    Given ``session_days``, typed session rows of some export days or None, an
-    existing warehouse is brought up to date: only these days of the session fact
+    Given ``session_months``, typed session rows of some export months or None, an
+    existing warehouse is brought up to date: only these months of the session fact
     and outputs with other rows than before are written.
     """
-    update = "session_days" in incremental
+    update = "session_months" in incremental
     if update:
-        _publish_session_days(incremental["session_days"], output_root)
+        _publish_session_months(incremental["session_months"], output_root)
         sources = {**sources, "user_play_session": read_published(spark, output_root, "fact_play_session")}
     model = build_model(sources)
     # The session fact is by far the largest table: publish it first with every
@@ -283,7 +283,7 @@ def _read_by_name(spark: SparkSession, output_root: str, name: str, fmt: str = "
         if fmt == "parquet":
             return read_published(spark, output_root, name)
         names = header_names(spark, path)
-        return read_csv(spark, path, text_schema(names)).drop(EXPORT_DAY) if names else None
+        return read_csv(spark, path, text_schema(names)).drop(EXPORT_MONTH) if names else None
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """Column names in the header of a CSV folder's first file; reads one line."""
-    return [c for c in spark.read.options(**CSV_READ_OPTIONS).csv(path).columns if c != EXPORT_DAY]
+    return [c for c in spark.read.options(**CSV_READ_OPTIONS).csv(path).columns if c != EXPORT_MONTH]
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -76,15 +76,15 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> str:
     return path
 
 
-# A table kept by day has one folder for each export day, yyyyMMdd; the day is no column of the table.
-EXPORT_DAY = "export_day"
+# A table kept by month has one folder for each export month, yyyyMM; the month is no column of the table.
+EXPORT_MONTH = "export_month"
 
 
-def write_days(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write the days that ``df`` holds, replacing those folders and leaving other days alone."""
+def write_months(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write the months that ``df`` holds, replacing those folders and leaving others alone."""
     options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
-    (df.hint("rebalance", EXPORT_DAY).write.format(fmt).mode("overwrite").options(**options)
-     .option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_DAY).save(path))
+    (df.hint("rebalance", EXPORT_MONTH).write.format(fmt).mode("overwrite").options(**options)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_MONTH).save(path))
     return path
 
 
@@ -115,5 +115,5 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     """Read a published table back by name; CSV needs the table's schema."""
     path = table_location(root, fmt, name)
     if fmt == "parquet":
-        return spark.read.parquet(path).drop(EXPORT_DAY)
-    return read_csv(spark, path, schema).drop(EXPORT_DAY)
+        return spark.read.parquet(path).drop(EXPORT_MONTH)
+    return read_csv(spark, path, schema).drop(EXPORT_MONTH)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starkit import __main__ as command
 from starkit.operators.fingerprint import same_rows
+from starkit.operators.keyed_table import compact
 from starkit.plans import incremental, warehouse
 from starkit.sources.extracts import MissingSource, read_csv_extract
 from starkit.sources.files import read_published
@@ -54,10 +55,13 @@ def test_refresh_keeps_late_rows_and_equals_a_full_build(spark, small_root, tmp_
 
 def test_daily_merges_survive_repetition_and_compaction(spark, small_root, tmp_path):
     raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-20'")
-    once = incremental.merge_daily_batches(raw, str(tmp_path / "once"))
-    twice = incremental.merge_daily_batches(raw, str(tmp_path / "twice"), compact_every=5)
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    incremental.merge_daily_batches(raw, once)
     incremental.merge_daily_batches(raw.where("extracted_at < '2024-12-24'"), twice)
-    assert same_rows(incremental.current_sessions(spark, once), incremental.current_sessions(spark, twice))
+    base = compact(spark, twice, str(tmp_path / "base"), "play_session_id", "extracted_at")
+    incremental.merge_daily_batches(raw, base)
+    incremental.merge_daily_batches(raw.where("extracted_at < '2024-12-27'"), base)
+    assert same_rows(incremental.current_sessions(spark, once), incremental.current_sessions(spark, base))
 
 
 def test_stream_stopped_between_write_and_commit(spark, small_root, tmp_path, monkeypatch):
