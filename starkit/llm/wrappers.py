@@ -36,15 +36,18 @@ _EMPTY = frozenset("area base col embed hr input link meta param source track".s
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"},
            "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # Elements, and words in class, id or role, that mark parts of a page which are not its article.
-_OUTSIDE = frozenset("nav footer aside form menu dialog button select".split())
+_OUTSIDE = frozenset("nav footer aside menu dialog button select".split())
 _HINTS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer login menu modal nav navbar navigation newsletter notice popup promo related replies respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+_REPLIES = frozenset("comment comments disqus replies respond".split())
 _HEADER = frozenset(["header", "masthead"])
+# Their own class or id names what they say, not a part of the page.
+_TEXT = frozenset("html body h1 h2 h3 h4 h5 h6 p article main".split())
 _ARTICLE = ("article", "main")
 _HEADINGS = ("h1", "h2")
-_CONTAINERS = ("html", "body", "div", "section", "table", "tbody", "tr", "td")
+_CONTAINERS = ("html", "body", "form", "div", "section", "table", "tbody", "tr", "td")
 Slot = tuple[tuple[str, ...], str, int]
 
 
@@ -53,7 +56,7 @@ def _label(tag: str, attributes: str) -> str:
     """Name of an element in paths: its tag, `!` or `?` if it is or may be boilerplate, and its class and id."""
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
     seen = {w.lower() for w in _WORD.findall(names)}
-    doubt = "!" if tag in _OUTSIDE else "?" if tag not in ("html", "body", "h1", *_ARTICLE) and seen & _HINTS else ""
+    doubt = "!" if tag in _OUTSIDE else "?" if tag == "form" or tag not in _TEXT and seen & _HINTS else ""
     if not doubt and (tag == "header" or seen & _HEADER):
         doubt = "^"
     return f"{tag}{doubt} {re.sub(r'[0-9/]+', '', names)}".rstrip()
@@ -103,6 +106,10 @@ def text_slots(html: str | None) -> list[Slot]:
     return slots
 
 
+def _sum(one: list[int], other: list[int]) -> list[int]:
+    return [one[0] + other[0], one[1] + other[1]]
+
+
 def _grouped(items: list[list]) -> list[list]:
     """Items with immediate repetitions of up to four of them folded into repeated ones."""
     for period in range(1, 5):
@@ -113,14 +120,14 @@ def _grouped(items: list[list]) -> list[list]:
             if len(before) == period and all(a[0] == b[0] for a, b in zip(before, tail)):
                 del out[-period:]
                 for a, b in zip(before, tail):
-                    a[1:] = [True, a[2] or b[2], a[3] + b[3], None if a[4] != b[4] else a[4]]
+                    a[1:] = [True, a[2] or b[2], _sum(a[3], b[3]), None if a[4] != b[4] else a[4]]
         items = out
     return items
 
 
 def page_wrapper(slots: list[Slot]) -> list[list]:
-    """A single page's wrapper: items [path, repeated, optional, characters, text or None if variable]."""
-    return _grouped([["/".join(path), False, False, plain, text[:200]] for path, text, plain in slots])
+    """A single page's wrapper: items [path, repeated, optional, [characters outside links, all], text or None if variable]."""
+    return _grouped([["/".join(path), False, False, [plain, len(text)], text[:200]] for path, text, plain in slots])
 
 
 def align(wrapper: list[list], other: list[list]) -> list[list]:
@@ -131,7 +138,7 @@ def align(wrapper: list[list], other: list[list]) -> list[list]:
     out = []
     for step, a, b, c, d in steps:
         if step == "equal":
-            out.extend([p, r or s, o or q, n + m, t if t == u else None]
+            out.extend([p, r or s, o or q, _sum(n, m), t if t == u else None]
                        for (p, r, o, n, t), (_, s, q, m, u) in zip(wrapper[a:b], other[c:d]))
         else:
             out.extend([p, r, True, n, t] for p, r, _, n, t in [*wrapper[a:b], *other[c:d]])
@@ -141,8 +148,9 @@ def align(wrapper: list[list], other: list[list]) -> list[list]:
 def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
     """(path of the element that holds the articles, paths below which text is not part of them).
 
-    Boilerplate by element name stays out.  A part that only its class or id makes suspicious is
-    kept if it holds an article or a first heading; a header is one only outside an article.  The
+    Boilerplate by element name stays out.  A form, or a part that only its class or id makes
+    suspicious, stays out if the wrapper supports it (see _is_boilerplate) and it holds no article or
+    first heading; a header is one only outside an article.  The
     article is in the article or main element with most variable text, or else in the innermost
     element that has nine tenths of it and leaves no heading outside.
     """
@@ -158,12 +166,12 @@ def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
             elif tag.endswith("?"):
                 below = {name.split(" ")[0] for p in paths if p.startswith(prefix + "/")
                          for name in p[len(prefix) + 1:].split("/")}
-                if not below & {*_ARTICLE, "h1"}:
+                if not below & {*_ARTICLE, "h1"} and _is_boilerplate(wrapper, prefix, inside):
                     outside.add(prefix)
     left = [item for item in wrapper if not _below(item[0], outside)]
     variable = [item for item in left if item[4] is None] or left
     weight: dict[str, int] = {}
-    for path, _, _, chars, _ in variable:
+    for path, _, _, (chars, _), _ in variable:
         labels = path.split("/")
         for i in range(1, len(labels) + 1):
             prefix = "/".join(labels[:i])
@@ -171,7 +179,7 @@ def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
     marked = [p for p in weight if p.rsplit("/", 1)[-1].split(" ")[0] in _ARTICLE and weight[p]]
     if marked:
         return max(marked, key=lambda p: (weight[p], -len(p), p)), sorted(outside)
-    region, total = "", sum(item[3] for item in variable)
+    region, total = "", sum(item[3][0] for item in variable)
     while True:
         inner = [p for p in weight if p.rpartition("/")[0] == region and weight[p] >= 0.9 * total > 0
                  and _last_tag(p).rstrip("?") in _CONTAINERS]
@@ -180,6 +188,19 @@ def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
         region = inner[0]
 
 
+def _is_boilerplate(wrapper: list[list], part: str, inside: bool) -> bool:
+    """Whether a suspicious part is mostly links, the same on all pages, or has less than a third of the
+    text that varies.  The last does not count inside an article, except for replies to it."""
+    varies = [item for item in wrapper if item[4] is None or item[2]] or wrapper
+    own = [item for item in wrapper if _below(item[0], [part])]
+    plain, total = sum(item[3][0] for item in own), sum(item[3][1] for item in own)
+    varying = sum(item[3][0] for item in varies if _below(item[0], [part]))
+    if 2 * plain < total or not varying:
+        return True
+    replies = {word.lower() for word in _WORD.findall(part.rpartition("/")[2])} & _REPLIES
+    return (not inside or bool(replies)) and 3 * varying < sum(item[3][0] for item in varies)
+
+
 def _last_tag(path: str) -> str:
     return path.rpartition("/")[2].split(" ")[0]
 
@@ -231,7 +252,7 @@ def host_wrappers(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
 def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """pages plus text: the article of each page, blocks joined by an empty line, and n_chars.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, comments and markup
+    Menus, headers, footers, sidebars, notices, adverts, small forms, scripts, styles, comments and markup
     are left out, references decoded, white space within a block made single spaces.  Null or empty
     html gives an empty text.  Pages without a host in their url share one wrapper.  Input columns
     named text or n_chars are replaced.

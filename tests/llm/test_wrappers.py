@@ -1,3 +1,5 @@
+from functools import reduce
+
 from starkit.llm.wrappers import align, article_rule, article_text, extract_articles, page_wrapper, text_slots
 
 # Pages made up for the tests.
@@ -13,6 +15,24 @@ def test_article_without_article_element():
     assert article_text(PLAIN, *rule) == "Title & more\n\nOne two three\n\nFoür"
 
 
+def wrapper_of(pages):
+    return reduce(align, (page_wrapper(text_slots(page)) for page in pages))
+
+
+def test_suspicious_names_alone_remove_no_article_text():
+    page = """<article><h1>T{0}</h1><p>first {0}</p><h2 id="related-work">Related {0}</h2><p id="notice-period">notice {0}</p>
+    <div class="widget">block {0}</div><div class="share"><a href=x>Share {0}</a></div><div class="newsletter">Join us</div></article>"""
+    pages = [page.format(i) for i in "abc"]
+    assert article_text(pages[0], *article_rule(wrapper_of(pages))) == "Ta\n\nfirst a\n\nRelated a\n\nnotice a\n\nblock a"
+
+
+def test_form_around_the_page():
+    page = """<body><form id=aspnetForm><div id=menu><a href=x>Home</a></div><div class=text><h2>T {0}</h2><p>long text {0}</p></div>
+    <div class=search><form><p>Find</p></form></div></form></body>"""
+    pages = [page.format(i) for i in "abc"]
+    assert article_text(pages[0], *article_rule(wrapper_of(pages))) == "T a\n\nlong text a"
+
+
 def test_alignment_folds_repeats_and_options():
     one = page_wrapper(text_slots("<div><p>a<p>b</div><h2>x</h2>"))
     two = page_wrapper(text_slots("<div><p>c</div><table><tr><td>t</table><h2>x</h2>"))
