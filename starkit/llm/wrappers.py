@@ -3,7 +3,9 @@
 A page is read as a stream of text slots, each named by the elements around it.  The streams of a
 host's pages are aligned one after another into one expression without alternatives: slots that
 follow one another again become repeated groups, slots that some pages lack become optional, and
-text that differs between pages becomes variable.  The wrapper shows which element of the host's
+text that differs between pages becomes variable.  Elements are named by their tag and only those
+class names and ids that most of the host's pages have, and text that most of them repeat is no part
+of an article.  The wrapper shows which element of the host's
 pages holds the articles and which parts that look like boilerplate really are; every page is then
 cut by the rule of its host.  Tasks align their own pages first, so a host of any size comes down to
 one small wrapper per task before anything is shuffled.
@@ -13,9 +15,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -48,21 +52,27 @@ _TEXT = frozenset("html body h1 h2 h3 h4 h5 h6 p article main".split())
 _ARTICLE = ("article", "main")
 _HEADINGS = ("h1", "h2")
 _CONTAINERS = ("html", "body", "form", "div", "section", "table", "tbody", "tr", "td")
+# Text counts as fixed if more than half of a host's pages have it, and at least so many.
+_LEAST_PAGES = 10
 Slot = tuple[tuple[str, ...], str, int]
 
 
 @lru_cache(maxsize=10_000)
-def _label(tag: str, attributes: str) -> str:
-    """Name of an element in paths: its tag, `!` or `?` if it is or may be boilerplate, and its class and id."""
+def _label(tag: str, attributes: str, shared: frozenset[str] | None) -> str:
+    """Name of an element in paths: its tag, `!` or `?` if it is or may be boilerplate, and its class and id,
+    of which only the shared names if these are given."""
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
     seen = {w.lower() for w in _WORD.findall(names)}
     doubt = "!" if tag in _OUTSIDE else "?" if tag == "form" or tag not in _TEXT and seen & _HINTS else ""
     if not doubt and (tag == "header" or seen & _HEADER):
         doubt = "^"
-    return f"{tag}{doubt} {re.sub(r'[0-9/]+', '', names)}".rstrip()
+    own = re.sub(r"[0-9/]+", "", names)
+    if shared is not None:
+        own = " ".join(name for name in own.split() if name in shared)
+    return f"{tag}{doubt} {own}".rstrip()
 
 
-def text_slots(html: str | None) -> list[Slot]:
+def text_slots(html: str | None, shared: frozenset[str] | None = None) -> list[Slot]:
     """Blocks of text in page order: (labels of the elements around it, text, characters outside links)."""
     slots: list[Slot] = []
     stack: list[tuple[str, str]] = []
@@ -99,7 +109,7 @@ def text_slots(html: str | None) -> list[Slot]:
             closes = _CLOSES.get(tag, ())
             while stack and (stack[-1][0] == "p" or stack[-1][0] in closes):
                 stack.pop()
-            stack.append((tag, _label(tag, match[4])))
+            stack.append((tag, _label(tag, match[4], shared)))
     parts.append(html[at:])
     plain += 0 if linked else len(html) - at
     flush()
@@ -209,16 +219,55 @@ def _below(path: str, tops: set[str] | list[str]) -> bool:
     return any(path == top or path.startswith(top + "/") for top in tops)
 
 
-def article_text(html: str | None, region: str | None, outside: list[str]) -> str:
-    """The page's article by its host's rule; if the page lacks the element, all that is not boilerplate."""
-    left = [(path, text) for labels, text, _ in text_slots(html)
-            if not _below(path := "/".join(labels), outside)]
-    chosen = [text for path, text in left if not region or _below(path, [region])]
-    return "\n\n".join(chosen or [text for _, text in left])
+def _digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
 
+def article_text(html: str | None, region: str | None, outside: list[str], shared: frozenset[str] | None = None,
+                 fixed: frozenset[str] = frozenset()) -> str:
+    """The page's article by its host's rule; if the page lacks the element, all that is not boilerplate.
 
-def host_wrappers(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
-    """(host, wrapper): the wrapper, as JSON, of each host's pages."""
+    Text whose digest is in fixed is left out, but not a heading of text that stays, nor all there is.
+    """
+    left = [(path, text) for labels, text, _ in text_slots(html, shared)
+            if not _below(path := "/".join(labels), outside)]
+    chosen = [slot for slot in left if not region or _below(slot[0], [region])] or left
+    kept: list[str] = []
+    follows = False
+    for path, text in reversed(chosen if fixed else ()):
+        heading = re.fullmatch(r"h[1-6]", _last_tag(path))
+        stays = _digest(text) not in fixed or bool(heading) and follows
+        if stays:
+            kept.append(text)
+        follows = stays and not heading
+    return "\n\n".join(kept[::-1] or [text for _, text in chosen])
+
+
+def host_traits(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
+    """(host, names, fixed): class names and ids that more than half of a host's pages have, and digests of fixed text."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter[tuple[str, str]] = Counter()
+            for host, html in zip(*(column.to_pylist() for column in batch.columns)):
+                slots = text_slots(html)
+                names = {f".{name}" for label in {label for path, _, _ in slots for label in path} for name in label.split()[1:]}
+                seen.update((host, trait) for trait in {"", *names, *(f"={_digest(text)}" for _, text, _ in slots)})
+            yield pa.RecordBatch.from_arrays([pa.array([host for host, _ in seen], pa.string()), pa.array(
+                [trait for _, trait in seen], pa.string()), pa.array(seen.values(), pa.int64())], ["host", "trait", "n"])
+
+    found = written(pages.select(host_col, html_col).mapInArrow(counts, "host string, trait string, n long")
+                    .groupBy("host", "trait").agg(F.sum("n").alias("n")), "traits")
+    sizes = found.where("trait = ''").select("host", F.col("n").alias("pages"))
+    name, value = F.col("trait").startswith("."), F.substring("trait", 2, 2**31 - 1)
+    common = found.join(sizes, "host").where("trait = '' OR 2 * n > pages")
+    return common.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(name, value))).alias("names"),
+        F.sort_array(F.collect_list(F.when(F.col("trait").startswith("=") & (F.col("n") >= _LEAST_PAGES), value))).alias("fixed"))
+
+
+def host_wrappers(pages: DataFrame, host_col: str, html_col: str, names_col: str) -> DataFrame:
+    """(host, wrapper): the wrapper, as JSON, of each host's pages, whose shared names are in names_col."""
 
     def fold(rows: Iterator[tuple[str, list[list]]]) -> dict[str, list[list]]:
         found: dict[str, list[list]] = {}
@@ -233,7 +282,7 @@ def host_wrappers(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(column.to_pylist() for column in batch.columns))
-            yield sent(fold((host, page_wrapper(text_slots(html))) for host, html in rows))
+            yield sent(fold((host, page_wrapper(text_slots(html, frozenset(names)))) for host, html, names in rows))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: dict[str, list[list]] = {}
@@ -245,7 +294,7 @@ def host_wrappers(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
         yield sent(last)
 
     kind = "host string, wrapper string"
-    return (pages.select(host_col, html_col).mapInArrow(own, kind).repartition("host").sortWithinPartitions("host")
+    return (pages.select(host_col, html_col, names_col).mapInArrow(own, kind).repartition("host").sortWithinPartitions("host")
             .mapInArrow(merged, kind))
 
 
@@ -257,19 +306,26 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     html gives an empty text.  Pages without a host in their url share one wrapper.  Input columns
     named text or n_chars are replaced.
     """
-    host, rule, made = (free_name(pages, name) for name in ("_host", "_wrapper", "_article"))
+    host, rule, names, fixed, made = (free_name(pages, name) for name in ("_host", "_wrapper", "_names", "_fixed", "_article"))
     hosted = pages.withColumn(host, F.coalesce(F.lower(F.regexp_extract(url_col, r"//([^/?#]+)", 1)), F.lit("")))
 
     @F.pandas_udf("string")
-    def cut(pages: pd.Series, wrappers: pd.Series) -> pd.Series:
-        rules = {wrapper: article_rule(json.loads(wrapper)) for wrapper in wrappers.unique()}
-        return pd.Series([article_text(html, *rules[wrapper]) for html, wrapper in zip(pages, wrappers)], dtype=object)
-
-    # Stored, so that Spark knows its size: it is sent to all tasks if small, else joined with hot hosts split.
-    wrappers = written(host_wrappers(hosted, host, html_col), "wrappers")
-    joined = hosted.join(wrappers.toDF(host, rule), host)
-    return (joined.withColumn(made, cut(html_col, rule))
-            .withColumns({"text": F.col(made), "n_chars": F.length(made).cast("long")}).drop(host, rule, made))
+    def cut(pages: pd.Series, hosts: pd.Series, wrappers: pd.Series, names: pd.Series, fixed: pd.Series) -> pd.Series:
+        rules: dict[str, tuple] = {}
+        texts = []
+        for html, host, wrapper, shared, same in zip(pages, hosts, wrappers, names, fixed):
+            if host not in rules:
+                rules[host] = (*article_rule(json.loads(wrapper)), frozenset(shared), frozenset(same))
+            texts.append(article_text(html, *rules[host]))
+        return pd.Series(texts, dtype=object)
+
+    # Stored, so that Spark knows their size: they are sent to all tasks if small, else joined with hot hosts split.
+    traits = written(host_traits(hosted, host, html_col), "host-traits")
+    named = hosted.join(traits.select(F.col("host").alias(host), F.col("names").alias(names)), host)
+    wrappers = written(host_wrappers(named, host, html_col, names).join(traits, "host"), "wrappers")
+    joined = hosted.join(wrappers.toDF(host, rule, names, fixed), host)
+    return (joined.withColumn(made, cut(html_col, host, rule, names, fixed))
+            .withColumns({"text": F.col(made), "n_chars": F.length(made).cast("long")}).drop(host, rule, names, fixed, made))
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

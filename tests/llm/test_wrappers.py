@@ -3,6 +3,7 @@ from functools import reduce
 from starkit.llm.wrappers import align, article_rule, article_text, extract_articles, page_wrapper, text_slots
 
 # Pages made up for the tests.
+LONG = "A long text about the page, " * 20 + "that is"
 PLAIN = """<html><head><title>t</title><style>p{}</style></head><body class="no-sidebar"><header class=top><h2>Site</h2></header>
 <div id="menu"><a href=x>Home</a></div><div class="wrap with-sidebar w-1/2"><h1>Title &amp; more</h1><div class=body><p>One
  <i>t</i>wo<br>three<p>Fo&uuml;r<!-- <p>no</p> --><form><p>Name</form></div><div class="post-comments"><p>First!</div></div>
@@ -52,3 +53,15 @@ def test_pages_are_cut_by_their_hosts_rule(spark):
     assert texts[9] == "no article <here" and texts[10] == texts[11] == ""
     assert texts[12].startswith("Title & more")
     assert extract_articles(pages.limit(0)).count() == 0
+
+
+def test_text_and_names_that_the_hosts_pages_share(spark):
+    # Made-up pages: a notice without a telling name, and class names that differ by page.
+    page = """<body><div class="box"><p>Please support us</p></div><div class="post tag-{0} category-{0}"><h1>Title {0}</h1>
+    <p>{1} {0}</p><h3>Method</h3><p>Stir {0} times</p><div class="box">All rights reserved</div></div>
+    <div class="more-{0} side"><p>Seen today: {0}</p></div></body>"""
+    letters = "abcdefghijkl"
+    pages = spark.createDataFrame([(c, f"http://a.example/{c}", page.format(c * 9, LONG)) for c in letters], "page_id string, url string, html string")
+    for r in extract_articles(pages).collect():
+        c = r.page_id * 9
+        assert r.text == f"Title {c}\n\n{LONG} {c}\n\nMethod\n\nStir {c} times"
