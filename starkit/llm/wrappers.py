@@ -136,8 +136,8 @@ def _grouped(items: list[list]) -> list[list]:
 
 
 def page_wrapper(slots: list[Slot]) -> list[list]:
-    """A single page's wrapper: items [path, repeated, optional, [characters outside links, all], text or None if variable]."""
-    return _grouped([["/".join(path), False, False, [plain, len(text)], text[:200]] for path, text, plain in slots])
+    """A single page's wrapper: items [path, repeated, optional, [characters outside links, all], text or None if variable]; long text by its digest."""
+    return _grouped([["/".join(path), False, False, [plain, len(text)], text if len(text) <= 200 else _digest(text)] for path, text, plain in slots])
 
 
 def align(wrapper: list[list], other: list[list]) -> list[list]:

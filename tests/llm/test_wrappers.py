@@ -27,6 +27,11 @@ def test_suspicious_names_alone_remove_no_article_text():
     assert article_text(pages[0], *article_rule(wrapper_of(pages))) == "Ta\n\nfirst a\n\nRelated a\n\nnotice a\n\nblock a"
 
 
+def test_long_texts_that_begin_alike_are_variable():
+    one, two = (page_wrapper(text_slots(f"<p>{LONG} {end}</p>")) for end in "ab")
+    assert align(one, two)[0][4] is None and align(one, one)[0][4] is not None
+
+
 def test_form_around_the_page():
     page = """<body><form id=aspnetForm><div id=menu><a href=x>Home</a></div><div class=text><h2>T {0}</h2><p>long text {0}</p></div>
     <div class=search><form><p>Find</p></form></div></form></body>"""
