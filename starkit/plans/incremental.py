@@ -79,7 +79,9 @@ def changed_months(delivered: DataFrame, state: str) -> DataFrame | None:
     if not months:
         return None
     columns = delivered.columns
-    counted = [rows.where(F.col(EXPORT_MONTH).isin(months)).groupBy(*columns).count() for rows in (delivered, stored)]
+    month = F.col(EXPORT_MONTH)
+    changed = month.isin([m for m in months if m is not None]) | month.isNull() & F.lit(None in months)
+    counted = [rows.where(changed).groupBy(*columns).count() for rows in (delivered, stored)]
     most = counted[0].unionByName(counted[1]).groupBy(*columns).agg(F.max("count").cast("int").alias("__copies"))
     return most.select(*columns, F.explode(F.sequence(F.lit(1), "__copies"))).drop("col")
 

@@ -53,6 +53,15 @@ def test_refresh_keeps_late_rows_and_equals_a_full_build(spark, small_root, tmp_
     assert difference.where("table_name = 'fact_play_session'").first().rows_after == raw.count()
 
 
+def test_sessions_without_export_time_join_a_later_delivery(spark, small_root, tmp_path):
+    raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-30'")
+    undated = raw.limit(3).withColumn("extracted_at", F.lit(None).cast(raw.schema["extracted_at"].dataType))
+    state = str(tmp_path / "state")
+    incremental.write_months(incremental.typed_session_rows(raw), state)
+    changed = incremental.changed_months(incremental.typed_session_rows(undated), state)
+    assert changed.count() == 3
+
+
 def test_daily_merges_survive_repetition_and_compaction(spark, small_root, tmp_path):
     raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-20'")
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
