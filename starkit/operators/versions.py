@@ -10,13 +10,13 @@ def latest_versions(df: DataFrame, key, order_col: str) -> DataFrame:
     """One row per non-NULL ``key`` (a column or list of columns): the row with the
     greatest ``order_col``.
 
-    Rows equal in ``key`` and ``order_col`` must be copies of each other.  Rows are
-    shuffled once and ranked within their key, so columns that the caller does not
-    use are never read, and a key's versions must fit one task.
+    Rows equal in ``key`` and ``order_col`` must be copies of each other.  Each
+    partition keeps only its own latest row of a key before the shuffle, and columns
+    that the caller does not use are never read.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(order_col)))
-    return df.dropna(subset=keys).repartition(*keys).withColumn("__rank", rank).where("__rank = 1").drop("__rank")
+    return df.dropna(subset=keys).withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
 def copy_groups(df: DataFrame) -> DataFrame:

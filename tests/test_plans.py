@@ -19,6 +19,11 @@ def test_code_tables_are_broadcast(spark, small_root):
     assert "BroadcastHashJoin" in plan_text(insights.sessions_by_status(spark, small_root))
 
 
+def test_old_versions_are_dropped_before_the_shuffle(spark, small_root):
+    text = plan_text(activity.session_latest_versions(spark, small_root))
+    assert "WindowGroupLimit" in text[text.index("Exchange"):]
+
+
 def test_only_needed_columns_are_read(spark, small_root):
     text = plan_text(insights.sessions_by_status(spark, small_root))
     assert "ReadSchema: struct<status_code:string>" in text
