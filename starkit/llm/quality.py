@@ -43,21 +43,24 @@ def repeated_words(numbers: np.ndarray, window: int = 3) -> int:
 
 
 def text_statistics(text: str | None, flagged: frozenset[bytes]) -> tuple[list[int], list[float]]:
-    """The counts named in COUNTS and the values that the trees read; null is an empty text."""
+    """The counts named in COUNTS and the values that the trees read; null is an empty text.
+
+    Words are compared as written, but for the flagged ones, which are in lower case.
+    """
     text = text or ""
-    tokens = words(text)
+    raw = text.encode("utf-8", "surrogatepass")
+    tokens = raw.split()
     number: dict[bytes, int] = {}
     numbers = np.array([number.setdefault(w, len(number)) for w in tokens], dtype=np.int64)
     lines = [line for line in text.split("\n") if line.strip(_WHITE)]
     counts = [len(tokens), len(text) - sum(map(text.count, _WHITE)), sum(map(text.count, SYMBOLS)),
               len(lines) - len(set(lines)), repeated_words(numbers)]
     n, chars = max(1, len(tokens)), max(1, counts[1])
-    raw = text.encode("utf-8", "surrogatepass")
     return counts, [
         np.log1p(len(tokens)), counts[1] / n, counts[2] / n, counts[3] / max(1, len(lines)), counts[4] / n,
         len(number) / n, (len(raw) - len(raw.translate(None, _CAPITALS))) / chars,
         (len(raw) - len(raw.translate(None, _MARKS))) / chars, min(200.0, n / max(1, len(lines))),
-        float(sum(map(number.__contains__, flagged)))]
+        float(len(flagged.intersection(words(text))))]
 
 
 def _flagged_words(sample: DataFrame, most: int) -> frozenset[bytes]:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 
@@ -37,6 +38,21 @@ def test_counts():
     assert counts == [5, 8, 2, 1, 0]
 
 
+def test_counts_by_brute_force():
+    # Made-up texts in which words and lines differ by case and by white space.
+    rng = random.Random(9)
+    for _ in range(400):
+        text = "".join(rng.choice(["The", "the", "cat", "#é", "|", "x"]) + rng.choice([" ", " ", "\n", "\t\n", "\u00a0", "\r "])
+                       for _ in range(rng.randrange(16)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        runs = [words[i:i + 3] for i in range(len(words) - 2)]
+        repeated = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert text_statistics(text, frozenset())[0] == [
+            len(words), len("".join(words)), sum(c in "#*$%&|<>" for c in text),
+            sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated)]
+
+
 def test_verdicts_on_held_out_texts(spark):
     # Made-up texts: plain words are good, words with marks are bad, one insult makes a text toxic.
     rng = random.Random(6)
