@@ -17,10 +17,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkit.llm.tables import id_order, table, words, written
+from starkit.llm.tables import free_name, id_order, table, words, written
 from starkit.operators.components import component_roots
 
 _CHUNK = 1 << 16
@@ -141,6 +141,18 @@ def _linked(columns: list[np.ndarray], cuts: list[int], radius: int) -> Iterator
                                          ["a", "b"])
 
 
+def _fingerprint(text_col: str, shingle: int) -> Column:
+    return F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")(text_col)
+
+
+def _rooted(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, first, root): each fingerprint in marked, the smallest id that has it, and its group."""
+    firsts = marked.groupBy("fp").agg(F.min("id").alias("first"))
+    roots = component_roots(fingerprint_links(firsts.select("fp"), max_bits))
+    return (firsts.join(roots, F.col("fp") == F.col("node"), "left")
+            .select("fp", "first", F.coalesce("root", "fp").alias("root")))
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """(id, fp, component): each row's fingerprint and the smallest id of the group it belongs to.
@@ -149,12 +161,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links connect.  Null and empty texts have fingerprint 0 and are linked like any other.  Rows
     that repeat an id give one row each; a null id counts as the smallest and is returned as null.
     """
-    fingerprint = F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")
-    marked = written(docs.select(id_order(F.col(id_col)).alias("id"), fingerprint(text_col).alias("fp")), "fingerprints")
-    firsts = marked.groupBy("fp").agg(F.min("id").alias("first"))
-    roots = component_roots(fingerprint_links(firsts.select("fp"), max_bits))
-    rooted = (firsts.join(roots, F.col("fp") == F.col("node"), "left")
-              .select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    marked = written(docs.select(id_order(F.col(id_col)).alias("id"), _fingerprint(text_col, shingle).alias("fp")), "fingerprints")
+    rooted = _rooted(marked, max_bits)
     groups = rooted.groupBy("root").agg(F.min("first").alias("component"))
     named = marked.join(rooted.join(groups, "root").select("fp", "component"), "fp")
     least = id_order(F.lit(None))
@@ -162,10 +170,16 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of docs whose doc_id is the smallest of its group of near-duplicates; null ids stay."""
-    grouped = group_near_duplicates(docs, shingle=shingle, max_bits=max_bits)
-    first = grouped.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """Exactly one row of each group of near-duplicates: one with its smallest doc_id, null being the smallest.
+
+    Rows are numbered and stored with their fingerprints, so that repeated ids tell them apart.
+    """
+    row, mark = free_name(docs, "_row"), free_name(docs, "_fp")
+    stored = written(docs.withColumns({row: F.monotonically_increasing_id(), mark: _fingerprint("text", shingle)}), "marked")
+    marked = stored.select(id_order(F.col("doc_id")).alias("id"), F.col(row).alias("row"), F.col(mark).alias("fp"))
+    kept = (marked.join(_rooted(marked, max_bits).select("fp", "root"), "fp")
+            .groupBy("root").agg(F.min(F.struct("id", "row"))["row"].alias(row)).select(row))
+    return stored.join(kept, row, "left_semi").select(docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

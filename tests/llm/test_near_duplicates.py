@@ -65,3 +65,12 @@ def test_groups_and_survivors(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {None, 4, 5, 6, 7}
     assert keep_one_of_each_group(no_docs).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up copies whose smallest id is repeated or null, and a near copy of a text under the same id.
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = [(1, text, 0), (1, text, 1), (2, text, 2), (None, "other words here", 3), (None, "other words here", 4), (9, "other words here", 5),
+            (1, "a third text", 6), (7, text + " more", 7)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, _row int").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "other words here"), (1, "a third text"), (1, text)]
