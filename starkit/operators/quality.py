@@ -99,16 +99,17 @@ def _counts(checks: list, tables: dict[str, DataFrame]) -> list[DataFrame]:
     return parts + [_missing_key_counts(tables[child], own, tables) for child, own in key_checks.items()]
 
 
-def run_checks(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run the applicable checks; returns check, status, detail in declared order."""
+def count_failures(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
+    """(ordinal, n): how much fails each applicable check, by its place in ``checks``."""
     numbered = [(i, c) for i, c in enumerate(checks) if _applicable(c, tables)]
-    counts = reduce(DataFrame.unionByName,
-                    [p.select(F.col("ordinal").cast("int"), F.col("n").cast("bigint"))
-                     for p in _counts(numbered, tables)])
-    spark = counts.sparkSession
-    labels = spark.createDataFrame(
-        [(i, check_text(c), detail_label(c)) for i, c in numbered],
-        "ordinal int, check string, label string")
+    return reduce(DataFrame.unionByName, [p.select(F.col("ordinal").cast("int"), F.col("n").cast("bigint"))
+                                          for p in _counts(numbered, tables)])
+
+
+def report_checks(checks: dict[int, object], counts: DataFrame) -> DataFrame:
+    """check, status and detail of each numbered check, in order; one without a count has no failures."""
+    labels = counts.sparkSession.createDataFrame(
+        [(i, check_text(c), detail_label(c)) for i, c in checks.items()], "ordinal int, check string, label string")
     # At most one count per declared check: bounded by the check list, not by the data.
     joined = labels.join(F.broadcast(counts), "ordinal", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return (joined.orderBy("ordinal")
@@ -117,6 +118,11 @@ def run_checks(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
                     F.concat(F.col("label"), F.lit("="), F.col("n").cast("string")).alias("detail")))
 
 
+def run_checks(checks: list, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run the applicable checks; returns check, status, detail in declared order."""
+    return report_checks({i: c for i, c in enumerate(checks) if _applicable(c, tables)}, count_failures(checks, tables))
+
+
 def failing(report: DataFrame) -> DataFrame:
     """Report rows whose status is not exactly 'PASS' (a NULL status fails too)."""
     return report.where(~F.col("status").eqNullSafe(F.lit("PASS")))

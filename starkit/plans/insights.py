@@ -29,7 +29,11 @@ def with_channel_group(df: DataFrame, channel_code: DataFrame) -> DataFrame:
 
 def count_sessions_by_channel(sessions: DataFrame, channel_code: DataFrame) -> DataFrame:
     """channel_group, session_count (non-NULL session ids), largest first."""
-    per_code = sessions.groupBy("channel_code").agg(F.count("play_session_id").alias("n"))
+    return sum_by_channel_group(sessions.groupBy("channel_code").agg(F.count("play_session_id").alias("n")), channel_code)
+
+
+def sum_by_channel_group(per_code: DataFrame, channel_code: DataFrame) -> DataFrame:
+    """channel_group, session_count from the count n of each channel code, largest first."""
     grouped = (with_channel_group(per_code, channel_code)
                .groupBy("channel_group").agg(F.sum("n").cast("bigint").alias("session_count")))
     return grouped.orderBy(F.desc("session_count"), F.asc("channel_group"))

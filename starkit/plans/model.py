@@ -103,20 +103,20 @@ def build_fact_payment_detail(user_payment_detail: DataFrame) -> DataFrame:
 
 
 def build_model(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All nine model tables from the typed sources (lazy)."""
-    dim_payment_frequency = build_dim_payment_frequency(sources["plan_payment_frequency"])
-    return {
-        "dim_user": build_dim_user(sources["game_user"], sources["user_registration"],
-                                   sources["user_play_session"]),
-        "dim_user_registration": build_dim_user_registration(sources["user_registration"]),
-        "dim_payment_frequency": dim_payment_frequency,
-        "dim_plan": build_dim_plan(sources["plan_catalog"], dim_payment_frequency),
-        "dim_channel": build_dim_channel(sources["channel_code"]),
-        "dim_status": build_dim_status(sources["status_code"]),
-        "fact_play_session": build_fact_play_session(sources["user_play_session"]),
-        "fact_user_plan": build_fact_user_plan(sources["user_plan"]),
-        "fact_payment_detail": build_fact_payment_detail(sources["user_payment_detail"]),
+    """The model tables that the given typed sources suffice for; all nine from all nine (lazy)."""
+    builders = {
+        "dim_user": build_dim_user,
+        "dim_user_registration": build_dim_user_registration,
+        "dim_payment_frequency": build_dim_payment_frequency,
+        "dim_plan": lambda plans, frequencies: build_dim_plan(plans, build_dim_payment_frequency(frequencies)),
+        "dim_channel": build_dim_channel,
+        "dim_status": build_dim_status,
+        "fact_play_session": build_fact_play_session,
+        "fact_user_plan": build_fact_user_plan,
+        "fact_payment_detail": build_fact_payment_detail,
     }
+    return {name: builders[name](*(sources[source] for source in inputs)) for name, inputs in MODEL_INPUTS.items()
+            if all(source in sources for source in inputs)}
 
 
 # Which sources each model table reads, so a single table reads only what it needs.
@@ -135,19 +135,4 @@ MODEL_INPUTS = {
 
 def model_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Build one model table from the extracts under ``root`` (lazy, no write)."""
-    s = {n: load_typed(spark, root, n) for n in MODEL_INPUTS[name]}
-    if name == "dim_user":
-        return build_dim_user(s["game_user"], s["user_registration"], s["user_play_session"])
-    if name == "dim_plan":
-        return build_dim_plan(s["plan_catalog"], build_dim_payment_frequency(s["plan_payment_frequency"]))
-    builders = {
-        "dim_user_registration": build_dim_user_registration,
-        "dim_payment_frequency": build_dim_payment_frequency,
-        "dim_channel": build_dim_channel,
-        "dim_status": build_dim_status,
-        "fact_play_session": build_fact_play_session,
-        "fact_user_plan": build_fact_user_plan,
-        "fact_payment_detail": build_fact_payment_detail,
-    }
-    (source,) = MODEL_INPUTS[name]
-    return builders[name](s[source])
+    return build_model({source: load_typed(spark, root, source) for source in MODEL_INPUTS[name]})[name]

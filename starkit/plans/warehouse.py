@@ -25,12 +25,12 @@ from starkit.operators.fingerprint import same_rows
 from starkit.operators.relational import orphan_row_count
 from starkit.plans.insights import count_plan_adoption, count_sessions_by_channel
 from starkit.plans.lookups import plan_lookup
-from starkit.plans.model import MODEL_TABLES, build_dim_user, build_model, model_table
+from starkit.plans.model import MODEL_TABLES, build_dim_user, build_fact_play_session, build_model, model_table
 from starkit.plans.publishing import output_folder, publish_table
 from starkit.plans.revenue import DEFAULT_YEAR, priced_periods, revenue_sum
 from starkit.sources.extracts import csv_sources
 from starkit.sources.files import (
-    EXPORT_MONTH,
+    BATCH_COLUMN,
     header_names,
     publish,
     read_csv,
@@ -38,11 +38,12 @@ from starkit.sources.files import (
     table_location,
     text_schema,
     write_csv,
-    write_months,
     write_parquet,
 )
 from starkit.sources.reference_sql import with_typed
-from starkit.sources.tables import typed_sources
+from starkit.sources.specs import SOURCE_SPECS
+from starkit.sources.tables import load_raw, spread, typed_sources
+from starkit.sources.typing import type_source
 
 LOG = logging.getLogger(__name__)
 
@@ -121,16 +122,17 @@ def dq_report_of(tables: dict[str, DataFrame]) -> DataFrame:
 PUBLISH_THREADS = 4
 
 
-def publish_all(spark: SparkSession, tables: dict[str, DataFrame], output_root: str,
-                formats=("parquet", "csv")) -> None:
-    """Publish independent tables as concurrent Spark jobs.
+def publish_all(tables: dict[str, DataFrame], output_root: str) -> dict[str, dict[str, int]]:
+    """Publish independent tables as concurrent Spark jobs; returns the rows written per table and format.
 
     Small dimensions need one task each; submitting them side by side keeps the
-    cluster's task slots busy instead of running them one after another.
+    cluster's task slots busy instead of running them one after another.  An
+    insight is published as CSV only.
     """
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        for future in [pool.submit(publish, df, output_root, name, formats) for name, df in tables.items()]:
-            future.result()
+        jobs = {name: pool.submit(publish, df, output_root, name, ("csv",) if name in INSIGHT_TABLES else ("parquet", "csv"))
+                for name, df in tables.items()}
+        return {name: job.result() for name, job in jobs.items()}
 
 
 def _sorted_for_publishing(name: str, df: DataFrame) -> DataFrame:
@@ -140,69 +142,47 @@ def _sorted_for_publishing(name: str, df: DataFrame) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, root: str, output_root: str, year: int = DEFAULT_YEAR) -> WarehouseRun:
     """Type the extracts under ``root`` and publish the whole warehouse under ``output_root``."""
-    return publish_warehouse(spark, typed_sources(spark, root), output_root, year)
+    sources = typed_sources(spark, root)
+    sessions = type_source(spread(load_raw(spark, root, "user_play_session")), SOURCE_SPECS["user_play_session"])
+    return publish_warehouse(spark, {**sources, "user_play_session": sessions}, output_root, year)
 
 
-def _publish_session_months(months: DataFrame | None, output_root: str) -> None:
-    """Rewrite the given export months of the session fact in both formats."""
-    if months is not None:
-        fact = months.drop("extracted_at")
-        for fmt in ("parquet", "csv"):
-            write_months(fact, table_location(output_root, fmt, "fact_play_session"), fmt)
-
-
-def _is_published(spark: SparkSession, output_root: str, name: str, df: DataFrame) -> bool:
-    """Whether the output exists, in both formats, with just these rows."""
-    found = [_read_by_name(spark, output_root, name, fmt) for fmt in ("parquet", "csv")]
-    return None not in found and found[0].schema == df.schema and same_rows(df, found[0])
+def manifest_of(spark: SparkSession, rows: dict[str, dict[str, int]]) -> DataFrame:
+    """One row per output and format, in publishing order."""
+    listed = [(name, fmt, rows[name][fmt]) for name in (*PUBLISHED_TABLES, *INSIGHT_TABLES) for fmt in rows[name]]
+    return spark.createDataFrame(listed, "table_name string, format string, row_count bigint")
 
 
 def publish_warehouse(spark: SparkSession, sources: dict[str, DataFrame], output_root: str,
-                      year: int = DEFAULT_YEAR, **incremental: DataFrame | None) -> WarehouseRun:
+                      year: int = DEFAULT_YEAR) -> WarehouseRun:
     """Publish the warehouse built from typed sources (nine model tables, dq_results,
     two insights) and return the manifest and the year's revenue.
 
-    Given ``session_months``, typed session rows of some export months or None, an
-    existing warehouse is brought up to date: only these months of the session fact
-    and outputs with other rows than before are written.
+    The session fact is by far the largest table: it is published first, the small
+    tables in the slots that it leaves, and all that follows from it reads its Parquet
+    copy.  Rows are counted while they are written.
     """
-    update = "session_months" in incremental
-    if update:
-        _publish_session_months(incremental["session_months"], output_root)
-        sources = {**sources, "user_play_session": read_published(spark, output_root, "fact_play_session")}
-    model = build_model(sources)
-    # The session fact is by far the largest table: publish it first with every
-    # task slot, then build the user dimension's session ids from its Parquet copy
-    # instead of parsing the raw extract again.
-    if not update:
-        publish(model["fact_play_session"], output_root, "fact_play_session")
-    fact = read_published(spark, output_root, "fact_play_session")
-    model["dim_user"] = build_dim_user(sources["game_user"], sources["user_registration"], fact)
-    rest = {n: _sorted_for_publishing(n, df) for n, df in model.items() if n != "fact_play_session"
-            and not (update and _is_published(spark, output_root, n, df))}
-    publish_all(spark, rest, output_root)
-    published: dict[str, DataFrame] = {name: read_published(spark, output_root, name) for name in model}
-    publish(dq_report_of(published), output_root, "dq_results")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        sessions = pool.submit(publish, build_fact_play_session(sources["user_play_session"]), output_root, "fact_play_session")
+        model = build_model({name: df for name, df in sources.items() if name != "user_play_session"})
+        rows = publish_all(model, output_root)
+        plans = plan_lookup(sources["plan_catalog"], sources["plan_payment_frequency"])
+        published = {name: read_published(spark, output_root, name) for name in model}
+        adoption = count_plan_adoption(published["fact_user_plan"], plans)
+        revenue = priced_periods(published["fact_user_plan"], plans).agg(revenue_sum(year).alias("r")).first()["r"]
+        rows["fact_play_session"] = sessions.result()
+    fact = published["fact_play_session"] = read_published(spark, output_root, "fact_play_session")
+    users = build_dim_user(sources["game_user"], sources["user_registration"], fact)
+    rows |= publish_all({
+        "dim_user": _sorted_for_publishing("dim_user", users),
+        "insight_sessions_by_channel": count_sessions_by_channel(fact, published["dim_channel"]),
+        "insight_plan_adoption": adoption,
+    }, output_root)
+    published["dim_user"] = read_published(spark, output_root, "dim_user")
+    rows |= publish_all({"dq_results": dq_report_of(published)}, output_root)
     published["dq_results"] = read_published(spark, output_root, "dq_results")
-
-    sessions = count_sessions_by_channel(published["fact_play_session"], published["dim_channel"])
-    write_csv(sessions, table_location(output_root, "csv", "insight_sessions_by_channel"))
-    plans = plan_lookup(sources["plan_catalog"], sources["plan_payment_frequency"])
-    adoption = count_plan_adoption(published["fact_user_plan"], plans)
-    write_csv(adoption, table_location(output_root, "csv", "insight_plan_adoption"))
-
-    revenue = priced_periods(published["fact_user_plan"], plans).agg(revenue_sum(year).alias("r")).first()["r"]
-
-    counts = []
-    for name in PUBLISHED_TABLES:
-        copy = read_published(spark, output_root, name, "csv", published[name].schema)
-        counts += [(name, "parquet", published[name].count()), (name, "csv", copy.count())]
-    for name in INSIGHT_TABLES:
-        counts.append((name, "csv", read_csv(spark, table_location(output_root, "csv", name),
-                                             INSIGHT_SCHEMAS[name]).count()))
-    manifest = spark.createDataFrame(counts, "table_name string, format string, row_count bigint")
     LOG.info("gross revenue for %s: %.2f", year, float(revenue))
-    return WarehouseRun(output_root, published, manifest, float(revenue), year)
+    return WarehouseRun(output_root, published, manifest_of(spark, rows), float(revenue), year)
 
 
 def warehouse_build(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
@@ -283,7 +263,7 @@ def _read_by_name(spark: SparkSession, output_root: str, name: str, fmt: str = "
         if fmt == "parquet":
             return read_published(spark, output_root, name)
         names = header_names(spark, path)
-        return read_csv(spark, path, text_schema(names)).drop(EXPORT_MONTH) if names else None
+        return read_csv(spark, path, text_schema(names)).drop(BATCH_COLUMN) if names else None
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

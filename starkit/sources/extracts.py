@@ -8,15 +8,16 @@ read as NULL, which types exactly as a NULL in the Parquet extract.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starkit.operators.fingerprint import same_rows
 from starkit.plans.model import session_fact_columns
-from starkit.sources.files import CSV_READ_OPTIONS, header_names, text_schema
+from starkit.sources.files import header_names, read_csv, text_schema
 from starkit.sources.specs import SOURCE_NAMES, SOURCE_SPECS
 from starkit.sources.tables import load_typed
 from starkit.sources.typing import SchemaError, alias_source, normalized_names, type_source
@@ -26,37 +27,37 @@ class MissingSource(FileNotFoundError):
     """A source folder is absent or holds no header."""
 
 
-def read_csv_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """A CSV extract folder with every column as text, under the names in the headers.
-
-    Files may list their columns in different order.  A file is read from start to
-    end by one task, so its first row is the header of the rows after it.  A file
-    with other columns, or a row with more or fewer fields than columns, is an error.
-    """
+def csv_headers(spark: SparkSession, folder: str, readers: int = 32) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of a folder's CSV files, each with its files.  Reads one record of each file."""
     try:
-        names = header_names(spark, folder)
+        files = [unquote(file) for file in spark.read.text(folder).inputFiles()]
     except AnalysisException as error:
         raise MissingSource(f"no CSV files found in {folder}") from error
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=readers) as pool:
+        for file, names in zip(files, pool.map(lambda file: header_names(spark, file), files)):
+            if names:  # an empty file has no header and no rows
+                found.setdefault(tuple(names), []).append(file)
+    return found
+
 
-    def under_own_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, order = None, []
-        for batch in batches:
-            files = batch.column(len(names)).to_pylist()
-            cuts = [i for i in range(len(files)) if i == 0 or files[i] != files[i - 1]]
-            for start, end in zip(cuts, [*cuts[1:], len(files)]):
-                if files[start] != path:
-                    path = files[start]
-                    header = [column[start].as_py() for column in batch.columns[:-1]]
-                    if sorted(header, key=str) != sorted(names):
-                        raise ValueError(f"{path} has the columns {header}, other files have {names}")
-                    order = [header.index(name) for name in names]
-                    start += 1
-                rows = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([rows.column(i) for i in order], names)
-
-    rows = (spark.read.schema(text_schema([f"c{i}" for i in range(len(names))])).options(**CSV_READ_OPTIONS)
-            .option("header", "false").csv(folder).select("*", "_metadata.file_path"))
-    return rows.mapInArrow(under_own_header, text_schema(names))
+def read_csv_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """A CSV extract folder with every column as text, under the names in the headers.
+
+    Files may list their columns in different order: those with the same header are read together.
+    A file with other columns, or a row with more or fewer fields than columns, is an error.
+    """
+    headers = csv_headers(spark, folder)
+    if not headers:
+        raise MissingSource(f"no CSV files found in {folder}")
+    first = next(iter(headers))
+    for names, files in headers.items():
+        if sorted(names) != sorted(first):
+            raise ValueError(f"{files[0]} has the columns {list(names)}, other files have {list(first)}")
+    # All fields are parsed whatever is selected, so that rows of another length are always found.
+    parts = [read_csv(spark, files, text_schema(names), columnPruning=False).select(*(f"`{name}`" for name in first))
+             for names, files in headers.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def typed_csv_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:

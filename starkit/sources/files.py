@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -47,18 +48,18 @@ def text_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every CSV file of a folder with a declared schema (no inference pass).
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, **options) -> DataFrame:
+    """Read a folder's CSV files, or the listed ones, with a declared schema (no inference pass).
 
     Quoted fields may hold line breaks, so a file is read by one task; deliver
     large tables as many files.  A row with too many or too few fields is an error.
     """
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, **options).csv(path)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """Column names in the header of a CSV folder's first file; reads one line."""
-    return [c for c in spark.read.options(**CSV_READ_OPTIONS).csv(path).columns if c != EXPORT_MONTH]
+    return [c for c in spark.read.options(**CSV_READ_OPTIONS).csv(path).columns if c != BATCH_COLUMN]
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -76,38 +77,43 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> str:
     return path
 
 
-# A table kept by month has one folder for each export month, yyyyMM; the month is no column of the table.
-EXPORT_MONTH = "export_month"
+# A table that grows by batches has one folder for each; the batch is no column of the table.
+BATCH_COLUMN = "batch_id"
 
 
-def write_months(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write the months that ``df`` holds, replacing those folders and leaving others alone."""
+def write_batches(df: DataFrame, path: str, fmt: str = "parquet", keep_others: bool = True) -> str:
+    """Write the batches that ``df`` holds, replacing those folders and, unless told otherwise, leaving others alone."""
     options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
-    (df.hint("rebalance", EXPORT_MONTH).write.format(fmt).mode("overwrite").options(**options)
-     .option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_MONTH).save(path))
+    (df.hint("rebalance", BATCH_COLUMN).write.format(fmt).mode("overwrite").options(**options)
+     .option("partitionOverwriteMode", "dynamic" if keep_others else "static").partitionBy(BATCH_COLUMN).save(path))
     return path
 
 
+def read_batches(spark: SparkSession, path: str, names: list[str], schema: T.StructType) -> DataFrame:
+    """The named batches of a Parquet table that grows by batches; other folders are not even listed."""
+    folders = [f"{path}/{BATCH_COLUMN}={name}" for name in names]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def table_location(root: str, fmt: str, name: str) -> str:
     """Where a published table lives: ``<root>/<format>/<name>``."""
     return os.path.join(root, fmt, name)
 
 
-def publish(df: DataFrame, root: str, name: str, formats=("parquet", "csv")) -> dict[str, str]:
-    """Write ``df`` under ``root`` in each format; returns format -> path.
+def publish(df: DataFrame, root: str, name: str, formats=("parquet", "csv")) -> dict[str, int]:
+    """Write ``df`` under ``root`` in each format; returns the rows written in each, counted as they pass.
 
     With Parquet among the formats it is written first and the other formats
     are written from it, so the plan behind ``df`` runs once.
     """
-    paths = {}
-    source = df
-    if "parquet" in formats:
-        paths["parquet"] = write_parquet(df, table_location(root, "parquet", name))
-        source = df.sparkSession.read.parquet(paths["parquet"])
-    for fmt in formats:
-        if fmt == "csv":
-            paths[fmt] = write_csv(source, table_location(root, fmt, name))
-    return paths
+    rows = {}
+    for fmt in sorted(formats, reverse=True):
+        path, seen = table_location(root, fmt, name), Observation()
+        (write_parquet if fmt == "parquet" else write_csv)(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        rows[fmt] = seen.get["rows"]
+        if fmt == "parquet":
+            df = df.sparkSession.read.schema(df.schema).parquet(path)
+    return rows
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
@@ -115,5 +121,5 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     """Read a published table back by name; CSV needs the table's schema."""
     path = table_location(root, fmt, name)
     if fmt == "parquet":
-        return spark.read.parquet(path).drop(EXPORT_MONTH)
-    return read_csv(spark, path, schema).drop(EXPORT_MONTH)
+        return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return read_csv(spark, path, schema).drop(BATCH_COLUMN)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from starkit import __main__ as command
 from starkit.operators.fingerprint import same_rows
-from starkit.operators.keyed_table import compact
-from starkit.plans import incremental, warehouse
+from starkit.operators.versions import latest_versions
+from starkit.plans import incremental, members, warehouse
 from starkit.sources.extracts import MissingSource, read_csv_extract
 from starkit.sources.files import read_published
 from starkit.sources.tables import load_raw
@@ -36,41 +36,79 @@ def test_malformed_files_are_errors(spark, tmp_path, bad):
         read_csv_extract(spark, str(tmp_path / "absent"))
 
 
-def test_refresh_keeps_late_rows_and_equals_a_full_build(spark, small_root, tmp_path):
-    raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-20'")
-    places = str(tmp_path / "out"), str(tmp_path / "state")
-    mornings = raw.where(F.hour("extracted_at") < 12)
-    for delivery in (mornings, mornings, raw):
-        incremental.refresh_warehouse(spark, small_root, delivery, *places)
-    sources = {**warehouse.typed_sources(spark, small_root), "user_play_session": incremental.typed_session_rows(raw)}
-    warehouse.publish_warehouse(spark, sources, str(tmp_path / "full"))
+def same_warehouse(spark, left, right):
     for name in warehouse.PUBLISHED_TABLES:
-        full = read_published(spark, str(tmp_path / "full"), name)
+        full = read_published(spark, right, name)
         for fmt in ("parquet", "csv"):
-            assert same_rows(full, read_published(spark, places[0], name, fmt, full.schema)), (name, fmt)
-    difference = warehouse.compare_releases(spark, places[0], str(tmp_path / "full"))
+            assert same_rows(full, read_published(spark, left, name, fmt, full.schema)), (name, fmt)
+    difference = warehouse.compare_releases(spark, left, right)
     assert difference.where("added_rows + removed_rows > 0 OR rows_before <> rows_after").isEmpty()
-    assert difference.where("table_name = 'fact_play_session'").first().rows_after == raw.count()
 
 
-def test_sessions_without_export_time_join_a_later_delivery(spark, small_root, tmp_path):
-    raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-30'")
+def test_refresh_by_batches_equals_a_full_build(spark, small_root, tmp_path, monkeypatch):
+    raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-20'")
     undated = raw.limit(3).withColumn("extracted_at", F.lit(None).cast(raw.schema["extracted_at"].dataType))
-    state = str(tmp_path / "state")
-    incremental.write_months(incremental.typed_session_rows(raw), state)
-    changed = incremental.changed_months(incremental.typed_session_rows(undated), state)
-    assert changed.count() == 3
-
-
-def test_daily_merges_survive_repetition_and_compaction(spark, small_root, tmp_path):
+    copies = raw.limit(5)  # made-up copies that come in a batch of their own
+    out, state, full = (str(tmp_path / name) for name in ("out", "state", "full"))
+    day = incremental.export_day()
+    late = F.when(F.hour("extracted_at") >= 12, F.concat(day, F.lit("-late"))).otherwise(day)
+    batches = raw.unionAll(undated).withColumn("batch_id", late).unionAll(copies.withColumn("batch_id", F.lit("copies")))
+    others = warehouse.typed_sources(spark, small_root, [n for n in warehouse.SOURCE_SPECS if n != "user_play_session"])
+    first = batches.where("batch_id < '2024-12-25'")
+    incremental.refresh_warehouse(first, out, state, others)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the log was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "summarise_batches", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh_warehouse(batches, out, state)
+    manifest = incremental.refresh_warehouse(batches, out, state).collect()
+    assert incremental.refresh_warehouse(first, out, state).collect() == manifest
+    sources = {**others, "user_play_session": incremental.typed_session_rows(raw.unionAll(undated).unionAll(copies))}
+    assert warehouse.publish_warehouse(spark, sources, full).manifest.collect() == manifest
+    same_warehouse(spark, out, full)
+    incremental.refresh_warehouse(first, out, state, others)  # the other extracts come again
+    same_warehouse(spark, out, full)
+
+
+def test_daily_merges_survive_repetition_and_read_without_a_shuffle(spark, small_root, tmp_path):
     raw = load_raw(spark, small_root, "user_play_session").where("extracted_at >= '2024-12-20'")
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
-    incremental.merge_daily_batches(raw, once)
-    incremental.merge_daily_batches(raw.where("extracted_at < '2024-12-24'"), twice)
-    base = compact(spark, twice, str(tmp_path / "base"), "play_session_id", "extracted_at")
-    incremental.merge_daily_batches(raw, base)
-    incremental.merge_daily_batches(raw.where("extracted_at < '2024-12-27'"), base)
-    assert same_rows(incremental.current_sessions(spark, once), incremental.current_sessions(spark, base))
+    merge, path = incremental.merge_daily_batches, str(tmp_path / "keyed")
+    for rows in (raw.where("extracted_at < '2024-12-24'"), raw, raw.where("extracted_at < '2024-12-27'")):
+        merge(rows, "keyed_sessions", path)
+    merged = incremental.read_bucketed(spark, "keyed_sessions", "play_session_id", "extracted_at")
+    assert same_rows(latest_versions(incremental.typed_session_rows(raw), "play_session_id", "extracted_at"), merged)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange" not in plan
+    spark.sql("DROP TABLE keyed_sessions")  # a new session finds the rows again
+    incremental.declare_bucketed(spark, "keyed_again", path, merged.withColumn("batch_id", F.lit("")).schema, "play_session_id")
+    assert same_rows(merged, incremental.read_bucketed(spark, "keyed_again", "play_session_id", "extracted_at"))
+
+
+def test_profiles_replace_placeholders_in_any_order(spark, tmp_path, monkeypatch):
+    profiles = spark.createDataFrame([(1, "a", None, None), (1, "a", None, None), (2, None, None, None), (None, "x", None, None)],
+                                     "user_id long, ip_address string, social_media_handle string, email string")
+    seen = spark.createDataFrame([(2,), (3,), (3,), (None,)], "user_id long")
+    steps = {"profiles": {"profiles": profiles}, "sessions": {"seen_in": (seen,)}}
+    for order in (["profiles", "sessions"], ["sessions", "profiles", "sessions", "profiles"]):
+        path = str(tmp_path / "-".join(order))
+        for step in order:
+            with monkeypatch.context() as patched:  # each delivery first stops halfway
+                patched.setattr(members, "write_parquet", lambda *args: 1 / 0)
+                before = sorted(map(str, members.read_members(spark, path).collect()))
+                if step in members._deliveries(spark, path):
+                    members.deliver_members(spark, path, step, **steps[step])
+                else:
+                    with pytest.raises(ZeroDivisionError):
+                        members.deliver_members(spark, path, step, **steps[step])
+                assert sorted(map(str, members.read_members(spark, path).collect())) == before
+            members.deliver_members(spark, path, step, **steps[step])
+            if step == "sessions" and len(order) == 4:
+                assert members.read_members(spark, path).where("inferred").count() in (1, 2)
+        found = sorted((r.user_id, r.ip_address, r.inferred) for r in members.read_members(spark, path).collect())
+        assert found == [(1, "a", False), (1, "a", False), (2, None, False), (3, None, True)]
 
 
 def test_stream_stopped_between_write_and_commit(spark, small_root, tmp_path, monkeypatch):
