@@ -82,7 +82,7 @@ def test_daily_merges_survive_repetition_and_read_without_a_shuffle(spark, small
     assert same_rows(latest_versions(incremental.typed_session_rows(raw), "play_session_id", "extracted_at"), merged)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "Exchange" not in plan
-    spark.sql("DROP TABLE keyed_sessions")  # a new session finds the rows again
+    # Another session finds the rows again under a name of its own.
     incremental.declare_bucketed(spark, "keyed_again", path, merged.withColumn("batch_id", F.lit("")).schema, "play_session_id")
     assert same_rows(merged, incremental.read_bucketed(spark, "keyed_again", "play_session_id", "extracted_at"))
 
