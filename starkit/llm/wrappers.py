@@ -4,10 +4,9 @@ A page is read as a stream of text slots, each named by the elements around it.
 host's pages are aligned one after another into one expression without alternatives: slots that
 follow one another again become repeated groups, slots that some pages lack become optional, and
 text that differs between pages becomes variable.  Elements are named by their tag and only those
-class names and ids that most of the host's pages have, and text that most of them repeat is no part
-of an article.  The wrapper shows which element of the host's
-pages holds the articles and which parts that look like boilerplate really are; every page is then
-cut by the rule of its host.  Tasks align their own pages first, so a host of any size comes down to
+class names and ids that most of the host's pages have.  The wrapper shows which element of the host's
+pages holds the articles, which parts that look like boilerplate really are, and which boxes never
+vary; every page is then cut by the rule of its host.  Tasks align their own pages first, so a host of any size comes down to
 one small wrapper per task before anything is shuffled.
 """
 
@@ -30,7 +29,8 @@ from pyspark.sql import functions as F
 from starkit.llm.tables import free_name, table, written
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>"
+    r"|<(script|style|template|noscript|textarea|title|svg|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|</?[a-z!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -52,8 +52,10 @@ _TEXT = frozenset("html body h1 h2 h3 h4 h5 h6 p article main".split())
 _ARTICLE = ("article", "main")
 _HEADINGS = ("h1", "h2")
 _CONTAINERS = ("html", "body", "form", "div", "section", "table", "tbody", "tr", "td")
-# Text counts as fixed if more than half of a host's pages have it, and at least so many.
-_LEAST_PAGES = 10
+# Elements that set a part of the page apart.
+_BOXES = ("div", "section", "table")
+# With fewer pages of a host, that a text never varies says nothing.
+_LEAST_PAGES = 3
 Slot = tuple[tuple[str, ...], str, int]
 
 
@@ -155,15 +157,33 @@ def align(wrapper: list[list], other: list[list]) -> list[list]:
     return out if mine == its else _grouped(out)
 
 
-def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
+def fixed_boxes(wrapper: list[list], region: str) -> set[str]:
+    """Paths of boxes inside the region whose whole text is the same on all pages, but for headings alone."""
+    varies, says = set(), set()
+    for path, _, _, _, text in wrapper:
+        labels = path.split("/")
+        above = {"/".join(labels[:i]) for i in range(1, len(labels) + 1)}
+        varies |= above if text is None else set()
+        says |= above if not re.fullmatch(r"h[1-6]", _last_tag(path)) else set()
+    return {path for path in says - varies if _last_tag(path) in _BOXES and path != region and _below(path, [region])}
+
+
+def article_rule(wrapper: list[list], pages: int = 1) -> tuple[str, list[str]]:
     """(path of the element that holds the articles, paths below which text is not part of them).
 
     Boilerplate by element name stays out.  A form, or a part that only its class or id makes
     suspicious, stays out if the wrapper supports it (see _is_boilerplate) and it holds no article or
     first heading; a header is one only outside an article.  The
     article is in the article or main element with most variable text, or else in the innermost
-    element that has nine tenths of it and leaves no heading outside.
+    element that has nine tenths of it and leaves no heading outside.  Boxes in it that never vary
+    over the host's pages stay out as well; text beside variable text stays, however often it occurs.
     """
+    region, outside = _article_region(wrapper)
+    return region, sorted(outside | (fixed_boxes(wrapper, region) if pages >= _LEAST_PAGES else set()))
+
+
+def _article_region(wrapper: list[list]) -> tuple[str, set[str]]:
+    """The element of the articles and the boilerplate, before boxes that never vary."""
     paths = {item[0] for item in wrapper}
     outside = set()
     for path in paths:
@@ -188,13 +208,13 @@ def article_rule(wrapper: list[list]) -> tuple[str, list[str]]:
             weight[prefix] = weight.get(prefix, 0) + chars
     marked = [p for p in weight if p.rsplit("/", 1)[-1].split(" ")[0] in _ARTICLE and weight[p]]
     if marked:
-        return max(marked, key=lambda p: (weight[p], -len(p), p)), sorted(outside)
+        return max(marked, key=lambda p: (weight[p], -len(p), p)), outside
     region, total = "", sum(item[3][0] for item in variable)
     while True:
         inner = [p for p in weight if p.rpartition("/")[0] == region and weight[p] >= 0.9 * total > 0
                  and _last_tag(p).rstrip("?") in _CONTAINERS]
         if not inner or any(_last_tag(item[0]) in _HEADINGS and not _below(item[0], inner) for item in left):
-            return region, sorted(outside)
+            return region, outside
         region = inner[0]
 
 
@@ -216,54 +236,37 @@ def _last_tag(path: str) -> str:
 
 
 def _below(path: str, tops: set[str] | list[str]) -> bool:
-    return any(path == top or path.startswith(top + "/") for top in tops)
+    return any(not top or path == top or path.startswith(top + "/") for top in tops)
 
 
 def _digest(text: str) -> str:
     return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
-def article_text(html: str | None, region: str | None, outside: list[str], shared: frozenset[str] | None = None,
-                 fixed: frozenset[str] = frozenset()) -> str:
-    """The page's article by its host's rule; if the page lacks the element, all that is not boilerplate.
-
-    Text whose digest is in fixed is left out, but not a heading of text that stays, nor all there is.
-    """
+def article_text(html: str | None, region: str, outside: list[str], shared: frozenset[str] | None = None) -> str:
+    """The page's article by its host's rule; if the page lacks the element, all that is not boilerplate."""
     left = [(path, text) for labels, text, _ in text_slots(html, shared)
             if not _below(path := "/".join(labels), outside)]
-    chosen = [slot for slot in left if not region or _below(slot[0], [region])] or left
-    kept: list[str] = []
-    follows = False
-    for path, text in reversed(chosen if fixed else ()):
-        heading = re.fullmatch(r"h[1-6]", _last_tag(path))
-        stays = _digest(text) not in fixed or bool(heading) and follows
-        if stays:
-            kept.append(text)
-        follows = stays and not heading
-    return "\n\n".join(kept[::-1] or [text for _, text in chosen])
+    return "\n\n".join([text for path, text in left if _below(path, [region])] or [text for _, text in left])
 
 
 def host_traits(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
-    """(host, names, fixed): class names and ids that more than half of a host's pages have, and digests of fixed text."""
+    """(host, names, pages): how many pages a host has, and the class names and ids that more than half of them have."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[tuple[str, str]] = Counter()
             for host, html in zip(*(column.to_pylist() for column in batch.columns)):
-                slots = text_slots(html)
-                names = {f".{name}" for label in {label for path, _, _ in slots for label in path} for name in label.split()[1:]}
-                seen.update((host, trait) for trait in {"", *names, *(f"={_digest(text)}" for _, text, _ in slots)})
+                labels = {label for path, _, _ in text_slots(html) for label in path}
+                seen.update((host, name) for name in {"", *(name for label in labels for name in label.split()[1:])})
             yield pa.RecordBatch.from_arrays([pa.array([host for host, _ in seen], pa.string()), pa.array(
-                [trait for _, trait in seen], pa.string()), pa.array(seen.values(), pa.int64())], ["host", "trait", "n"])
+                [name for _, name in seen], pa.string()), pa.array(seen.values(), pa.int64())], ["host", "name", "n"])
 
-    found = written(pages.select(host_col, html_col).mapInArrow(counts, "host string, trait string, n long")
-                    .groupBy("host", "trait").agg(F.sum("n").alias("n")), "traits")
-    sizes = found.where("trait = ''").select("host", F.col("n").alias("pages"))
-    name, value = F.col("trait").startswith("."), F.substring("trait", 2, 2**31 - 1)
-    common = found.join(sizes, "host").where("trait = '' OR 2 * n > pages")
-    return common.groupBy("host").agg(
-        F.sort_array(F.collect_list(F.when(name, value))).alias("names"),
-        F.sort_array(F.collect_list(F.when(F.col("trait").startswith("=") & (F.col("n") >= _LEAST_PAGES), value))).alias("fixed"))
+    found = written(pages.select(host_col, html_col).mapInArrow(counts, "host string, name string, n long")
+                    .groupBy("host", "name").agg(F.sum("n").alias("n")), "traits")
+    sizes = found.where("name = ''").select("host", F.col("n").alias("pages"))
+    return found.join(sizes, "host").where("2 * n > pages").groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(F.col("name") != "", F.col("name")))).alias("names"), F.first("pages").alias("pages"))
 
 
 def host_wrappers(pages: DataFrame, host_col: str, html_col: str, names_col: str) -> DataFrame:
@@ -302,20 +305,20 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     """pages plus text: the article of each page, blocks joined by an empty line, and n_chars.
 
     Menus, headers, footers, sidebars, notices, adverts, small forms, scripts, styles, comments and markup
-    are left out, references decoded, white space within a block made single spaces.  Null or empty
+    are left out, and so are boxes that are the same on all of a host's pages; references are decoded, white space within a block made single spaces.  Null or empty
     html gives an empty text.  Pages without a host in their url share one wrapper.  Input columns
     named text or n_chars are replaced.
     """
-    host, rule, names, fixed, made = (free_name(pages, name) for name in ("_host", "_wrapper", "_names", "_fixed", "_article"))
+    host, rule, names, number, made = (free_name(pages, name) for name in ("_host", "_wrapper", "_names", "_pages", "_article"))
     hosted = pages.withColumn(host, F.coalesce(F.lower(F.regexp_extract(url_col, r"//([^/?#]+)", 1)), F.lit("")))
 
     @F.pandas_udf("string")
-    def cut(pages: pd.Series, hosts: pd.Series, wrappers: pd.Series, names: pd.Series, fixed: pd.Series) -> pd.Series:
+    def cut(pages: pd.Series, hosts: pd.Series, wrappers: pd.Series, names: pd.Series, numbers: pd.Series) -> pd.Series:
         rules: dict[str, tuple] = {}
         texts = []
-        for html, host, wrapper, shared, same in zip(pages, hosts, wrappers, names, fixed):
+        for html, host, wrapper, shared, number in zip(pages, hosts, wrappers, names, numbers):
             if host not in rules:
-                rules[host] = (*article_rule(json.loads(wrapper)), frozenset(shared), frozenset(same))
+                rules[host] = (*article_rule(json.loads(wrapper), number), frozenset(shared))
             texts.append(article_text(html, *rules[host]))
         return pd.Series(texts, dtype=object)
 
@@ -323,9 +326,9 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     traits = written(host_traits(hosted, host, html_col), "host-traits")
     named = hosted.join(traits.select(F.col("host").alias(host), F.col("names").alias(names)), host)
     wrappers = written(host_wrappers(named, host, html_col, names).join(traits, "host"), "wrappers")
-    joined = hosted.join(wrappers.toDF(host, rule, names, fixed), host)
-    return (joined.withColumn(made, cut(html_col, host, rule, names, fixed))
-            .withColumns({"text": F.col(made), "n_chars": F.length(made).cast("long")}).drop(host, rule, names, fixed, made))
+    joined = hosted.join(wrappers.toDF(host, rule, names, number), host)
+    return (joined.withColumn(made, cut(html_col, host, rule, names, number))
+            .withColumns({"text": F.col(made), "n_chars": F.length(made).cast("long")}).drop(host, rule, names, number, made))
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

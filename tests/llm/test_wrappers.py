@@ -1,5 +1,7 @@
 from functools import reduce
 
+import pytest
+
 from starkit.llm.wrappers import align, article_rule, article_text, extract_articles, page_wrapper, text_slots
 
 # Pages made up for the tests.
@@ -70,3 +72,15 @@ def test_text_and_names_that_the_hosts_pages_share(spark):
     for r in extract_articles(pages).collect():
         c = r.page_id * 9
         assert r.text == f"Title {c}\n\n{LONG} {c}\n\nMethod\n\nStir {c} times"
+
+
+@pytest.mark.parametrize("number", [4, 9, 12])
+def test_text_that_many_articles_share_stays(spark, number):
+    # Made-up recipes: most have salt and serve four, all have the same notice in a box.
+    page = """<div class="page"><h1>Soup {0}</h1><div class="needs"><ul><li>{0} leaves</li><li>Salt</li></ul></div><p>Boil {1} {0}.</p>
+    <svg-icon name="x"></svg-icon><template-card>Card {0}</template-card><svg width="1"/><p>Serves four.</p><div class="box"><p>Join us!</p></div></div>"""
+    pages = spark.createDataFrame([(c, f"http://r.example/{c}", page.format(c * 3, LONG)) for c in "abcdefghijkl"[:number]],
+                                  "page_id string, url string, html string")
+    for r in extract_articles(pages).collect():
+        c = r.page_id * 3
+        assert r.text == f"Soup {c}\n\n{c} leaves\n\nSalt\n\nBoil {LONG} {c}.\n\nCard {c}\n\nServes four."
