@@ -16,7 +16,7 @@ from starkit.operators.versions import latest_versions
 from starkit.plans.insights import with_channel_group
 from starkit.plans.model import session_fact_columns
 from starkit.sources.specs import SOURCE_SPECS
-from starkit.sources.reference_sql import with_typed
+from starkit.sources.reference_sql import na, with_typed
 from starkit.sources.tables import load_raw, load_typed
 from starkit.sources.typing import type_source
 
@@ -189,10 +189,12 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     """Plan periods and registrations per payment method code.
 
     A period joins every distinct payment row with its id, so an id carrying two
-    differing payment rows counts its periods under both.
+    differing payment rows counts its periods under both.  Rows are compared as delivered:
+    two spellings of one expiry are different rows.
     """
     periods = load_typed(spark, root, "user_plan")
-    methods = (load_typed(spark, root, "user_payment_detail").distinct()
+    raw = load_raw(spark, root, "user_payment_detail").distinct()
+    methods = (type_source(raw, SOURCE_SPECS["user_payment_detail"])
                .where(F.col("payment_detail_id").isNotNull())
                .select(F.col("payment_detail_id").alias("__pid"), "payment_method_code"))
     # Periods without a payment id match nothing; they stay out of the join, where they would meet in one task.
@@ -308,10 +310,10 @@ WHERE user_registration_id IS NOT NULL AND user_registration_id NOT IN
       (SELECT user_registration_id FROM user_plan_t WHERE user_registration_id IS NOT NULL)
 GROUP BY user_registration_id""")
 
-PAYMENT_METHOD_MIX_SQL = with_typed("""
+PAYMENT_METHOD_MIX_SQL = with_typed(f"""
 SELECT m.payment_method_code, count(*) AS period_rows, count(DISTINCT u.user_registration_id) AS registrations
-FROM user_plan_t u LEFT JOIN (SELECT payment_detail_id, payment_method_code
-    FROM (SELECT DISTINCT * FROM user_payment_detail_t) WHERE payment_detail_id IS NOT NULL) m
+FROM user_plan_t u LEFT JOIN (SELECT payment_detail_id, {na('payment_method_code')} AS payment_method_code
+    FROM (SELECT DISTINCT * FROM user_payment_detail) WHERE payment_detail_id IS NOT NULL) m
   ON u.payment_detail_id = m.payment_detail_id
 GROUP BY 1""")
 

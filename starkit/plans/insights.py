@@ -7,13 +7,17 @@ classified channel table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators.lookup import bounded_broadcast
+from starkit.operators.relational import pick_description_column
 from starkit.plans.lookups import channel_group_lookup, frequency_lookup, plan_lookup
 from starkit.plans.model import build_dim_status
 from starkit.plans.publishing import publish_table
+from starkit.plans.revenue import DEFAULT_YEAR, priced_periods, revenue_sum
 from starkit.sources import reference_sql as sql
 from starkit.sources.reference_sql import with_typed
 from starkit.sources.tables import load_typed
@@ -51,6 +55,30 @@ def count_plan_adoption(user_plan: DataFrame, plans: DataFrame) -> DataFrame:
     return adoption.orderBy(F.desc("unique_users"), F.asc("billing_type"))
 
 
+DESCRIPTIONS = ("english_description", "french_description")
+
+
+def insights_of(sources: dict[str, DataFrame], year: int = DEFAULT_YEAR) -> DataFrame:
+    """The three insights of typed sources as rows (insight, group_name, value), whatever descriptions they carry.
+
+    Without English descriptions the French ones are read by the same rules.  Without any, sessions are
+    grouped by channel code, and plans are recurring ones of unknown type.
+    """
+    described = {name: pick_description_column(sources[name], DESCRIPTIONS, DESCRIPTIONS[0])
+                 for name in ("channel_code", "plan_payment_frequency")}
+    sessions = sources["user_play_session"]
+    if set(DESCRIPTIONS) & set(sources["channel_code"].columns):
+        by_channel = count_sessions_by_channel(sessions, described["channel_code"])
+    else:
+        by_channel = sessions.groupBy("channel_code").agg(F.count("play_session_id").alias("session_count"))
+    plans = plan_lookup(sources["plan_catalog"], described["plan_payment_frequency"])
+    revenue = priced_periods(sources["user_plan"], plans).agg(F.lit(str(year)).alias("year"), revenue_sum(year).alias("revenue"))
+    parts = {"sessions_by_channel": by_channel, "plan_adoption": count_plan_adoption(sources["user_plan"], plans), "gross_revenue": revenue}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("insight"), F.col(df.columns[0]).alias("group_name"), F.col(df.columns[1]).cast("double").alias("value"))
+        for name, df in parts.items()])
+
+
 def sessions_by_channel(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Sessions per channel group, published as the CSV insight."""
     result = count_sessions_by_channel(load_typed(spark, root, "user_play_session"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkit.functions.text import null_tokens
@@ -40,6 +40,61 @@ def session_active_plan(spark: SparkSession, root: str) -> DataFrame:
     return found.unionByName(sessions.where(~placed), allowMissingColumns=True)
 
 
+def play_around_plan_start(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2023, 2, 1),
+                           before: dt.datetime = dt.datetime(2024, 12, 1), hours: int = 720) -> DataFrame:
+    """Sessions of players in the hours before and after their first plan starts, by that plan.
+
+    The first plan is the period with the earliest start, then the smallest plan id.  Players count
+    if it starts from ``since`` up to, but not at, ``before``, with or without sessions.
+    """
+    owners = load_typed(spark, root, "user_registration").select("user_registration_id", "user_id").dropna().distinct()
+    periods = load_typed(spark, root, "user_plan").select("user_registration_id", "start_date", "plan_id").dropna()
+    first = (periods.join(owners, "user_registration_id").groupBy("user_id")
+             .agg(F.min(F.struct("start_date", "plan_id")).alias("first")).select("user_id", "first.*")
+             .where((F.col("start_date") >= F.lit(since).cast("timestamp_ntz")) & (F.col("start_date") < F.lit(before).cast("timestamp_ntz"))))
+    window = F.make_dt_interval(F.lit(0), F.lit(hours))
+    start = F.col("start_datetime")
+    sessions = session_latest_versions(spark, root).select("user_id", "start_datetime")
+    played = (sessions.join(first, "user_id").where((start >= F.col("start_date") - window) & (start < F.col("start_date") + window))
+              .groupBy("user_id").agg(F.count_if(start < F.col("start_date")).alias("earlier"),
+                                      F.count_if(start >= F.col("start_date")).alias("later")))
+    return first.join(played, "user_id", "left").groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(F.col("earlier") > 0).alias("players_before"), F.count_if(F.col("later") > 0).alias("players_after"),
+        F.coalesce(F.sum("earlier"), F.lit(0)).alias("sessions_before"), F.coalesce(F.sum("later"), F.lit(0)).alias("sessions_after"))
+
+
+def shared_account_play(spark: SparkSession, root: str) -> DataFrame:
+    """Players with sessions that run at the same time: how many of them overlap, and for how long.
+
+    A player's starts and ends are cut by calendar day, so that one with a huge history is worked on by many
+    tasks.  A table with a row for each player and day carries over how many sessions run and how long two or
+    more have run so far.  A session overlaps another if that time grows between its start and its end.
+    """
+    sessions = session_latest_versions(spark, root).where("user_id IS NOT NULL AND end_datetime > start_datetime")
+    moments = F.array(*[F.struct(F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(name)).alias("at"),
+                                 F.lit(change).alias("change")) for name, change in (("start_datetime", 1), ("end_datetime", -1))])
+    events = (sessions.select("user_id", "play_session_id", F.inline(moments))
+              .withColumn("day", F.floor(F.col("at") / 86_400_000_000)))
+    days = events.groupBy("user_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("change").alias("change"))
+    # One row per player and day, so a player's window is bounded by the calendar.
+    calendar = Window.partitionBy("user_id").orderBy("day")
+    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
+    days = (days.withColumns({"running": F.coalesce(F.sum("change").over(earlier), F.lit(0)), "before": F.lag("last").over(calendar)})
+            .select("user_id", "day", "running", F.when(F.col("running") > 1, F.col("first") - F.col("before")).otherwise(0).alias("gap")))
+    in_day = Window.partitionBy("user_id", "day").orderBy("at")
+    running = events.join(days, ["user_id", "day"]).withColumn("now", F.col("running") + F.sum("change").over(in_day))
+    grown = running.withColumn("more", F.when(F.lag("now").over(in_day) > 1, F.col("at") - F.lag("at").over(in_day)).otherwise(0))
+    shared = grown.select("user_id", "day", "play_session_id", "gap", "more", F.sum("more").over(in_day).alias("so_far"))
+    totals = (shared.groupBy("user_id", "day").agg((F.sum("more") + F.max("gap")).alias("total"))
+              .select("user_id", "day", "total", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried")))
+    spans = (shared.join(totals, ["user_id", "day"]).withColumn("shared", F.col("carried") + F.col("gap") + F.col("so_far"))
+             .groupBy("user_id", "play_session_id").agg((F.max("shared") > F.min("shared")).alias("overlaps")))
+    counts = spans.where("overlaps").groupBy("user_id").agg(F.count(F.lit(1)).alias("overlapping_sessions"))
+    seconds = totals.groupBy("user_id").agg((F.sum("total") / 1_000_000).alias("overlap_seconds"))
+    return counts.join(seconds, "user_id")
+
+
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of accounts that share e-mail addresses or payment methods, directly or through others.
 

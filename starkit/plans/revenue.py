@@ -17,6 +17,7 @@ once, so they do not depend on partitioning.
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,6 +191,26 @@ def active_plans_by_month(spark: SparkSession, root: str, year: int = DEFAULT_YE
                     .alias("active_registrations")))
 
 
+def expiring_payment_methods(spark: SparkSession, root: str, day: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Recurring plan periods running on a day that outlast their payment method, by the month in which it expires.
+
+    A method expires at its latest known date; those that expired before the day count too.  yearly_amount is
+    what the periods bring in a year.  Repeated rows count once.
+    """
+    now = F.lit(day).cast("timestamp_ntz")
+    running = ((F.col("start_date").isNull() | (F.col("start_date") <= now)) & (F.col("end_date").isNull() | (F.col("end_date") > now)))
+    expiries = (load_typed(spark, root, "user_payment_detail").where("payment_detail_id IS NOT NULL")
+                .groupBy("payment_detail_id").agg(F.max("payment_method_expiry").alias("expiry")))
+    plans = bounded_broadcast(plan_lookup(load_typed(spark, root, "plan_catalog"), load_typed(spark, root, "plan_payment_frequency"))
+                              .distinct().where("NOT is_one_time"))
+    periods = load_typed(spark, root, "user_plan").distinct().where(running).join(plans, "plan_id").join(expiries, "payment_detail_id")
+    yearly = F.coalesce("cost_amount", F.lit(0)).cast(EXACT) * _periods().cast("decimal(10,0)")
+    return (periods.where("expiry < end_date OR end_date IS NULL AND expiry IS NOT NULL")
+            .groupBy(F.to_date("expiry").alias("expiry_month"))
+            .agg(F.count(F.lit(1)).alias("plan_periods"), F.count_distinct("user_registration_id").alias("registrations"),
+                 F.sum(yearly).cast("double").alias("yearly_amount")))
+
+
 def revenue_by_cohort(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Revenue of the year by registration cohort: the month of each registration's
     earliest plan start.  Columns: cohort_month (NULL when no period has a start),
