@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import pytest
 
 from starkit.functions.text import NA_TOKENS
-from starkit.plans import players
+from starkit.plans import players, revenue
 from starkit.plans.activity import session_latest_versions
+from starkit.plans.lookups import plan_lookup
 from starkit.sources.tables import load_raw, load_typed
 from tests.conftest import data_dir
 
@@ -89,3 +91,74 @@ def test_forecast_ranks_players_and_gives_fair_chances(spark):
     assert area(lambda r: r.return_probability) >= area(lambda r: r.past_sessions) - 0.02
     share = sum(r.user_id in returned for r in found) / len(found)
     assert abs(sum(r.return_probability for r in found) / len(found) - share) < 0.1
+
+
+def write_extract(spark, root, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_sessions_at_the_same_time(spark, tmp_path):
+    # Made-up sessions, some of them longer than a day, one of them longer than a century.
+    pick, origin = random.Random(2), dt.datetime(2024, 1, 1)
+    rows, number = [], 0
+    for user in range(40):
+        for _ in range(pick.randrange(1, 9)):
+            start = origin + dt.timedelta(minutes=30 * pick.randrange(300))
+            number += 1
+            rows.append((number, user, str(start), str(start + dt.timedelta(minutes=30 * pick.choice([-1, 0, 1, 2, 90])))))
+    rows += [(9001, 50, "2024-01-01 00:00:00", "2150-01-01 00:00:00"), (9002, 50, "2149-12-31 23:00:00", "2150-06-01 00:00:00"),
+             (9003, None, "2024-01-01 00:00:00", "2024-01-02 00:00:00"), (9004, 51, "2024-01-01 00:00:00", "2024-01-02 00:00:00")]
+    whole = [(*row, "WEB", "QUIT", "1", origin) for row in rows]
+    write_extract(spark, tmp_path, "user_play_session", whole + whole[:20],
+                  "play_session_id long, user_id long, start_datetime string, end_datetime string, channel_code string, "
+                  "status_code string, total_score string, extracted_at timestamp_ntz")
+    want = {}
+    for user in {row[1] for row in rows} - {None}:
+        spans = [(dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b)) for _, u, a, b in rows if u == user and a < b]
+        overlapping = sum(any(a < d and c < b for j, (c, d) in enumerate(spans) if i != j) for i, (a, b) in enumerate(spans))
+        moments = sorted({moment for span in spans for moment in span})
+        seconds = sum((b - a).total_seconds() for a, b in zip(moments, moments[1:]) if sum(c <= a < d for c, d in spans) > 1)
+        if overlapping:
+            want[user] = (overlapping, seconds)
+    found = players.shared_account_play(spark, str(tmp_path)).collect()
+    assert {r.user_id: (r.overlapping_sessions, r.overlap_seconds) for r in found} == want
+
+
+def owned_periods(spark, root):
+    owners = {(r.user_registration_id, r.user_id) for r in load_typed(spark, root, "user_registration").collect() if r.user_id is not None}
+    return [(user, p) for p in set(load_typed(spark, root, "user_plan").collect()) for number, user in owners if number == p.user_registration_id]
+
+
+def test_play_before_and_after_the_first_plan(spark, small_root):
+    first = {}
+    for user, p in owned_periods(spark, small_root):
+        if p.start_date and p.plan_id is not None:
+            first[user] = min(first.get(user, (p.start_date, p.plan_id)), (p.start_date, p.plan_id))
+    sessions = [(r.user_id, r.start_datetime) for r in session_latest_versions(spark, small_root).collect() if r.start_datetime]
+    want = defaultdict(lambda: [0] * 5)
+    for user, (start, plan) in first.items():
+        if dt.datetime(2023, 2, 1) <= start < dt.datetime(2024, 12, 1):
+            hours = [(at - start).total_seconds() / 3600 for u, at in sessions if u == user]
+            before, after = sum(-720 <= h < 0 for h in hours), sum(0 <= h < 720 for h in hours)
+            for i, n in enumerate((1, before > 0, after > 0, before, after)):
+                want[plan][i] += n
+    found = players.play_around_plan_start(spark, small_root).collect()
+    assert {r[0]: list(r[1:]) for r in found} == dict(want)
+
+
+def test_plans_that_outlast_their_payment_method(spark, small_root):
+    day, want = dt.datetime(2025, 1, 1), defaultdict(lambda: [0, set(), 0])
+    expiries = defaultdict(list)
+    for r in load_typed(spark, small_root, "user_payment_detail").collect():
+        if r.payment_method_expiry and r.payment_detail_id is not None:
+            expiries[r.payment_detail_id].append(r.payment_method_expiry)
+    plans = {r.plan_id: r for r in plan_lookup(*(load_typed(spark, small_root, n) for n in ("plan_catalog", "plan_payment_frequency"))).collect()}
+    for p in set(load_typed(spark, small_root, "user_plan").collect()):
+        plan, known = plans.get(p.plan_id), expiries.get(p.payment_detail_id)
+        if plan and not plan.is_one_time and known and (not p.start_date or p.start_date <= day) and (not p.end_date or p.end_date > max(day, max(known))):
+            entry = want[max(known).date()]
+            entry[0] += 1
+            entry[1] |= {p.user_registration_id} - {None}
+            entry[2] += (plan.cost_amount or 0) * int(12 if plan.periods_per_year is None else plan.periods_per_year)
+    found = revenue.expiring_payment_methods(spark, small_root).collect()
+    assert {r[0]: (r[1], r[2], round(r[3], 6)) for r in found} == {m: (n, len(u), round(float(a), 6)) for m, (n, u, a) in want.items()}
