@@ -177,8 +177,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3)
     row, mark = free_name(docs, "_row"), free_name(docs, "_fp")
     stored = written(docs.withColumns({row: F.monotonically_increasing_id(), mark: _fingerprint("text", shingle)}), "marked")
     marked = stored.select(id_order(F.col("doc_id")).alias("id"), F.col(row).alias("row"), F.col(mark).alias("fp"))
-    kept = (marked.join(_rooted(marked, max_bits).select("fp", "root"), "fp")
-            .groupBy("root").agg(F.min(F.struct("id", "row"))["row"].alias(row)).select(row))
+    first = marked.groupBy("fp").agg(F.min(F.struct("id", "row")).alias("first"))  # before the join, for large groups of copies
+    kept = (first.join(_rooted(marked, max_bits).select("fp", "root"), "fp")
+            .groupBy("root").agg(F.min("first")["row"].alias(row)).select(row))
     return stored.join(kept, row, "left_semi").select(docs.columns)
 
 
