@@ -118,19 +118,22 @@ def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
 def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The most sessions running at one moment of each day on which one starts, and the first such moment.
 
-    Sessions are cut at full hours, so that each hour is counted on its own.
+    Starts and ends are counted hour by hour; a row for each hour that has any carries over how many sessions
+    run already.  A session gives two rows, however long it runs.
     """
     sessions = session_latest_versions(spark, root).where("end_datetime > start_datetime")
-    first_hour = "start_datetime - make_dt_interval(0, 0, minute(start_datetime), extract(SECOND FROM start_datetime))"
-    hours = F.expr(f"sequence({first_hour}, end_datetime - INTERVAL '0.000001' SECOND, INTERVAL '1' HOUR)")
-    cut = sessions.select("start_datetime", "end_datetime", F.explode(hours).alias("hour"))
-    begins = F.struct(F.greatest("start_datetime", "hour").alias("at"), F.lit(1).alias("change"),
-                      (F.col("start_datetime") >= F.col("hour")).cast("int").alias("starts"))
-    ends = F.struct(F.col("end_datetime").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts"))
-    moments = (cut.select("hour", F.inline(F.array(begins, ends)))
-               .where("at < hour + INTERVAL '1' HOUR").groupBy("hour", "at")
-               .agg(F.sum("change").alias("change"), F.sum("starts").alias("starts")))
-    running = moments.selectExpr("hour", "at", "starts", "sum(change) OVER (PARTITION BY hour ORDER BY at) AS running")
+    moment = "named_struct('at', {}, 'change', {}, 'starts', {})"
+    midnight = "CAST(to_date(start_datetime) AS TIMESTAMP_NTZ)"  # sessions may run on from the day before
+    events = sessions.select(F.expr(f"inline(array({moment.format('start_datetime', 1, 1)}, {moment.format('end_datetime', -1, 0)}, "
+                                    f"{moment.format(midnight, 0, 0)}))"))
+    hour = F.expr("at - make_dt_interval(0, 0, minute(at), extract(SECOND FROM at))")
+    moments = events.groupBy(hour.alias("hour"), "at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    # As many rows as hours in the calendar at most.
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy("hour").agg(F.sum("change").alias("change")).select(
+        "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    running = moments.join(hours, "hour").selectExpr(
+        "hour", "at", "starts", "carried + sum(change) OVER (PARTITION BY hour ORDER BY at) AS running")
     best = running.groupBy(F.to_date("hour").alias("session_date")).agg(
         F.min(F.struct(-F.col("running"), "at")).alias("best"), F.sum("starts").alias("starts"))
     return best.where("starts > 0").select("session_date", (-F.col("best.col1")).alias("peak_sessions"),

@@ -122,6 +122,8 @@ def test_sessions_at_the_same_time(spark, tmp_path):
             want[user] = (overlapping, seconds)
     found = players.shared_account_play(spark, str(tmp_path)).collect()
     assert {r.user_id: (r.overlapping_sessions, r.overlap_seconds) for r in found} == want
+    days = {a[:10] for _, _, a, b in rows if a < b}
+    assert players.peak_concurrent_sessions(spark, str(tmp_path)).count() == len(days)
 
 
 def owned_periods(spark, root):
