@@ -1,3 +1,5 @@
+import random
+
 from starkit.llm.preferences import format_preferences, gather_turns
 from starkit.llm.vocabulary import default_vocabulary, load_encoding, read_vocabulary
 
@@ -25,3 +27,25 @@ def test_turns_in_order_without_repeated_rows(spark):
     rows = [(1, 1, *GOOD), (1, 0, *ASK), (1, 0, *ASK), (None, 0, *ASK), (2, None, None, None)]
     turns = gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert {r.conv_id: [tuple(t) for t in r.turns] for r in turns.collect()} == {1: [ASK, GOOD], 2: [(None, None)]}
+
+
+def test_prompt_and_completions_are_the_whole_conversations(spark):
+    # Made-up conversations that share turns at the start, later on or not at all; one text is very long.
+    rng = random.Random(4)
+    turns = [ASK, GOOD, BAD, MORE, ("user", None), (None, "é 漢字"), ("assistant", "long " * 50_000)]
+    rows = [(i, *([rng.choice(turns[:2] if rng.random() < 0.7 else turns) for _ in range(rng.randrange(5))] for _ in range(2)))
+            for i in range(60)]
+    pairs = spark.createDataFrame(rows, f"id long, chosen {TURNS}, rejected {TURNS}")
+
+    def whole(conversation):
+        return "".join(f"<|{role or 'unknown'}|>\n{text or ''}<|end|>\n" for role, text in conversation)
+
+    found = {r.id: r for r in format_preferences(pairs, default_vocabulary()).collect()}
+    assert len(found) == len(rows)
+    for i, chosen, rejected in rows:
+        same = max(n for n in range(5) if chosen[:n] == rejected[:n] and n <= min(len(chosen), len(rejected)))
+        r = found[i]
+        assert (r.prompt, r.prompt + r.chosen, r.prompt + r.rejected) == (whole(chosen[:same]), whole(chosen), whole(rejected))
+        for ids, labels in ((r.chosen_ids, r.chosen_labels), (r.rejected_ids, r.rejected_labels)):
+            assert len(ids) == len(labels) and all(label in (-100, own) for own, label in zip(ids, labels))
+    assert format_preferences(pairs.limit(0), default_vocabulary()).count() == 0
