@@ -9,6 +9,8 @@ batch harmless: the end state equals that of an uninterrupted run.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ SESSION_EXPORT_SCHEMA = T.StructType([
 
 SESSION_KEY = "play_session_id"
 ORDER_COLUMN = "extracted_at"
+# Keeps the state of a stream on the executors' disks; Spark's default keeps all of it in their memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -54,6 +58,18 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk; one that resumes stays with the store it began with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, DISK_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def typed_sessions(raw: DataFrame) -> DataFrame:
     """Session export rows typed as the session fact, keeping extracted_at."""
     typed = type_source(raw, SOURCE_SPECS["user_play_session"])
@@ -142,7 +158,8 @@ def stream_player_last_seen(spark: SparkSession, source_dir: str, pairs_path: st
     """Streaming state per (player, session): latest start and latest export.
 
     State is keyed by player and session, so a player with a huge history (a
-    load-test account) spreads over many keys instead of one unbounded group.
+    load-test account) spreads over many keys instead of one unbounded group.  It
+    grows with every session ever seen and is therefore kept on disk.
     Updated keys of each batch are written as that batch's delta.
     """
     typed = typed_sessions(read_exports(spark, source_dir, max_files_per_trigger))
@@ -152,8 +169,9 @@ def stream_player_last_seen(spark: SparkSession, source_dir: str, pairs_path: st
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(delta_path(pairs_path, batch_id))
 
-    query = (pairs.writeStream.outputMode("update").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    with _state_on_disk(spark):
+        query = (pairs.writeStream.outputMode("update").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     _run(query)
 
 
