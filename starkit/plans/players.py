@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkit.functions.text import null_tokens
 from starkit.operators.components import component_roots
 from starkit.plans.activity import session_latest_versions
+from starkit.session import run_folder
+from starkit.sources.files import write_parquet
 from starkit.sources.tables import load_raw, load_typed
 
 RETURN_DAYS = 30
@@ -140,14 +141,23 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
                                            F.col("best.at").alias("peak_at"))
 
 
-def _history(sessions: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """What is known of each player at the cutoff: sessions so far and lately, and days since the last."""
-    now = F.lit(cutoff).cast("timestamp_ntz")
-    past = sessions.where((F.col("start_datetime") < now) & (F.col("extracted_at") < now))
-    days = F.datediff(now, "start_datetime")
-    recent = [F.count_distinct(F.when(days <= d, F.col("play_session_id"))).alias(f"last_{d}") for d in (RETURN_DAYS, 90)]
-    return past.groupBy("user_id").agg(F.count_distinct("play_session_id").alias("past_sessions"), *recent,
-                                       F.min(days).alias("idle_days"), F.max(days).alias("known_days"))
+def _player_histories(sessions: DataFrame, cutoffs: dict[str, dt.datetime], returned: Column) -> DataFrame:
+    """What is known of each player at each cutoff: sessions so far and lately, and days since the last.
+
+    Columns end in the name of their cutoff; known_days is null for players without a session before it.
+    Each session is reduced to one row first, so all cutoffs share one pass and one shuffle of the history.
+    """
+    start, by_session, by_player = F.col("start_datetime"), [], []
+    for name, cutoff in cutoffs.items():
+        now = F.lit(cutoff).cast("timestamp_ntz")
+        days = F.when((start < now) & (F.col("extracted_at") < now), F.datediff(now, start))
+        by_session += [F.min(days).alias(f"least_{name}"), F.max(days).alias(f"most_{name}")]
+        least = F.when(F.col("play_session_id").isNotNull(), F.col(f"least_{name}"))
+        by_player += [F.count(least).alias(f"past_sessions_{name}"),
+                      *[F.count_if(least <= d).alias(f"last_{d}_{name}") for d in (RETURN_DAYS, 90)],
+                      F.min(f"least_{name}").alias(f"idle_days_{name}"), F.max(f"most_{name}").alias(f"known_days_{name}")]
+    return (sessions.groupBy("user_id", "play_session_id").agg(*by_session, F.max(returned).alias("returned"))
+            .groupBy("user_id").agg(*by_player, F.coalesce(F.max("returned"), F.lit(False)).cast("double").alias("label")))
 
 
 def player_return_forecast(spark: SparkSession, root: str, cutoff: dt.datetime = FORECAST_CUTOFF) -> DataFrame:
@@ -155,23 +165,27 @@ def player_return_forecast(spark: SparkSession, root: str, cutoff: dt.datetime =
 
     A logistic regression learns from the state 30 days before the cutoff who came
     back by the cutoff.  Rows exported later are not used.  If all or none came back,
-    everybody gets that share.
+    everybody gets that share.  The histories are stored, a row for each player, so
+    learning and scoring do not read the sessions again.
     """
     now, before = F.lit(cutoff).cast("timestamp_ntz"), cutoff - dt.timedelta(days=RETURN_DAYS)
     sessions = load_typed(spark, root, "user_play_session").where((F.col("extracted_at") < now) & F.col("user_id").isNotNull())
-    came_back = sessions.where(F.col("start_datetime").between(F.lit(before).cast("timestamp_ntz"), now)).select(
-        "user_id", F.lit(1.0).alias("label")).distinct()
+    came_back = F.col("start_datetime").between(F.lit(before).cast("timestamp_ntz"), now)
+    stored = write_parquet(_player_histories(sessions, {"before": before, "now": cutoff}, came_back), run_folder(spark, "player-histories"))
+    histories = spark.read.parquet(stored)
     names = ["past_sessions", "last_30", "last_90", "idle_days", "known_days"]
-    features = VectorAssembler(inputCols=[f"log_{name}" for name in names], outputCol="features")
 
-    def assembled(history: DataFrame) -> DataFrame:
-        return features.transform(history.withColumns({f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in names}))
+    def known(at: str) -> DataFrame:
+        logs = [F.log1p(F.greatest(f"{name}_{at}", F.lit(0))).alias(f"log_{name}") for name in names]
+        return histories.where(F.col(f"known_days_{at}").isNotNull()).select(
+            "user_id", F.col(f"past_sessions_{at}").alias("past_sessions"), "label", *logs)
 
-    learned = assembled(_history(sessions, before)).join(came_back, "user_id", "left").fillna(0.0, ["label"])
+    learned, players = known("before"), known("now")
     share = learned.agg(F.avg("label")).first()[0]
-    players = assembled(_history(sessions, cutoff))
     if share is None or share in (0.0, 1.0):
         return players.select("user_id", "past_sessions", F.lit(0.5 if share is None else share).alias("return_probability"))
-    model = LogisticRegression(regParam=0.001).fit(learned.select("features", "label"))
-    return model.transform(players).select("user_id", "past_sessions",
-                                           vector_to_array("probability")[1].alias("return_probability"))
+    features = VectorAssembler(inputCols=[f"log_{name}" for name in names], outputCol="features")
+    model = LogisticRegression(regParam=0.001).fit(features.transform(learned).select("features", "label"))
+    # The model's formula in columns, so that the result does not carry the fitted model to the tasks.
+    margin = sum((F.col(f"log_{name}") * float(weight) for name, weight in zip(names, model.coefficients)), F.lit(float(model.intercept)))
+    return players.select("user_id", "past_sessions", (1 / (1 + F.exp(-margin))).alias("return_probability"))

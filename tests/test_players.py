@@ -93,6 +93,12 @@ def test_forecast_ranks_players_and_gives_fair_chances(spark):
     assert abs(sum(r.return_probability for r in found) / len(found) - share) < 0.1
 
 
+def test_forecast_scores_stored_histories(spark, small_root):
+    found = players.player_return_forecast(spark, small_root)
+    assert found.count() > 0
+    assert not [file for file in found.inputFiles() if "user_play_session" in file]
+
+
 def write_extract(spark, root, name, rows, schema):
     spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
 
