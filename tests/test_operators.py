@@ -14,6 +14,7 @@ from starkit.operators.relational import (
     union_keys,
 )
 from starkit.operators.versions import dedupe_by_key, latest_versions
+from starkit.sources.files import read_csv, text_schema, write_csv
 
 
 def test_select_pad_and_pick(spark):
@@ -147,3 +148,9 @@ def test_components_of_paths_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 120), (120, 110), (110, 100), (5, 5)]
     found = component_roots(spark.createDataFrame([*links, (None, 3)], "a long, b long"))
     assert {r.node: r.root for r in found.collect()} == {**{i: 0 for i in range(1, 41)}, 110: 100, 120: 100}
+
+
+def test_one_task_writes_several_csv_files(spark, tmp_path):
+    path = write_csv(spark.range(500_001).coalesce(1), str(tmp_path / "numbers"))
+    rows = read_csv(spark, path, text_schema(["id"]))
+    assert len(rows.inputFiles()) == 2 and rows.distinct().count() == 500_001
