@@ -18,7 +18,7 @@ from starkit.functions import (
     seconds_between,
     snake_case,
 )
-from starkit.functions.temporal import with_timestamps
+from starkit.functions.temporal import MONTH_NAME_PATTERN, with_timestamps
 
 
 def one_column(spark, values, fn, dtype="string"):
@@ -56,6 +56,20 @@ def test_staged_parse_matches_single_expression(spark):
     assert sorted(staged.collect(), key=str) == sorted(single.collect(), key=str)
 
 
+def test_filters_hold_the_date_rule_once_for_each_use(spark):
+    texts = spark.range(3).selectExpr("CAST(id AS STRING) AS a", "CAST(id + 1 AS STRING) AS b")
+    found = with_timestamps(texts, {"a": F.col("a"), "b": F.col("b")}).where("a < b")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Two columns, each tested for null, compared and returned.
+    assert 2 <= plan.count(MONTH_NAME_PATTERN) <= 6
+
+
+def test_years_at_the_ends_of_the_range(spark):
+    values = ["1677-12-31 23:59:59.999999", "1678-01-01", "2261-12-31 23:59:59.999999", "2262-01-01"]
+    assert one_column(spark, values, parse_timestamp) == [
+        None, dt.datetime(1678, 1, 1), dt.datetime(2261, 12, 31, 23, 59, 59, 999999), None]
+
+
 def test_expiry(spark):
     values = ["12/26", "10/98", "3/27", "00/25", "13/27", "07/2031", "N/A", "2024-03-02"]
     got = one_column(spark, values, parse_expiry)
