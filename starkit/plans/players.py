@@ -65,6 +65,15 @@ def play_around_plan_start(spark: SparkSession, root: str, since: dt.datetime =
         F.coalesce(F.sum("earlier"), F.lit(0)).alias("sessions_before"), F.coalesce(F.sum("later"), F.lit(0)).alias("sessions_after"))
 
 
+def _stored_spans(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the latest version of each session that ends after it starts, typed once and stored.
+
+    For jobs that read them several times; Spark would find and type the versions again each time.
+    """
+    spans = session_latest_versions(spark, root).where("end_datetime > start_datetime").select(*columns, "start_datetime", "end_datetime")
+    return spark.read.schema(spans.schema).parquet(write_parquet(spans, run_folder(spark, "session-spans")))
+
+
 def shared_account_play(spark: SparkSession, root: str) -> DataFrame:
     """Players with sessions that run at the same time: how many of them overlap, and for how long.
 
@@ -122,7 +131,7 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     Starts and ends are counted hour by hour; a row for each hour that has any carries over how many sessions
     run already.  A session gives two rows, however long it runs.
     """
-    sessions = session_latest_versions(spark, root).where("end_datetime > start_datetime")
+    sessions = _stored_spans(spark, root)
     moment = "named_struct('at', {}, 'change', {}, 'starts', {})"
     midnight = "CAST(to_date(start_datetime) AS TIMESTAMP_NTZ)"  # sessions may run on from the day before
     events = sessions.select(F.expr(f"inline(array({moment.format('start_datetime', 1, 1)}, {moment.format('end_datetime', -1, 0)}, "

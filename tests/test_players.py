@@ -99,6 +99,11 @@ def test_forecast_scores_stored_histories(spark, small_root):
     assert not [file for file in found.inputFiles() if "user_play_session" in file]
 
 
+def test_overlap_jobs_type_the_sessions_once(spark, small_root):
+    for job in (players.peak_concurrent_sessions,):
+        assert not [file for file in job(spark, small_root).inputFiles() if "user_play_session" in file]
+
+
 def write_extract(spark, root, name, rows, schema):
     spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
 
