@@ -81,7 +81,7 @@ def shared_account_play(spark: SparkSession, root: str) -> DataFrame:
     tasks.  A table with a row for each player and day carries over how many sessions run and how long two or
     more have run so far.  A session overlaps another if that time grows between its start and its end.
     """
-    sessions = session_latest_versions(spark, root).where("user_id IS NOT NULL AND end_datetime > start_datetime")
+    sessions = _stored_spans(spark, root, "user_id", "play_session_id").where("user_id IS NOT NULL")
     moments = F.array(*[F.struct(F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(name)).alias("at"),
                                  F.lit(change).alias("change")) for name, change in (("start_datetime", 1), ("end_datetime", -1))])
     events = (sessions.select("user_id", "play_session_id", F.inline(moments))

@@ -100,7 +100,7 @@ def test_forecast_scores_stored_histories(spark, small_root):
 
 
 def test_overlap_jobs_type_the_sessions_once(spark, small_root):
-    for job in (players.peak_concurrent_sessions,):
+    for job in (players.peak_concurrent_sessions, players.shared_account_play):
         assert not [file for file in job(spark, small_root).inputFiles() if "user_play_session" in file]
 
 
