@@ -77,15 +77,14 @@ def typed_sessions(raw: DataFrame) -> DataFrame:
 
 
 def with_rejection(raw: DataFrame) -> DataFrame:
-    """Typed rows plus the raw text and the first rejection reason (NULL when accepted)."""
+    """Rows with typed times and score, their raw text and the first rejection reason (NULL when accepted)."""
     keep = raw.select("*", F.col("start_datetime").alias("start_text"), F.col("end_datetime").alias("end_text"),
                       F.col("total_score").alias("score_text"))
     typed = with_timestamps(keep, {"start_datetime": F.col("start_datetime"),
-                                   "end_datetime": F.col("end_datetime")})
+                                   "end_datetime": F.col("end_datetime")}).withColumn("total_score", parse_whole_number(F.col("score_text")))
     reason = (F.when(F.col("start_datetime").isNull(), F.lit("bad_start"))
               .when(null_tokens(F.col("end_text")).isNotNull() & F.col("end_datetime").isNull(), F.lit("bad_end"))
-              .when(null_tokens(F.col("score_text")).isNotNull() & parse_whole_number(F.col("score_text")).isNull(),
-                    F.lit("bad_score")))
+              .when(null_tokens(F.col("score_text")).isNotNull() & F.col("total_score").isNull(), F.lit("bad_score")))
     return typed.withColumn("reason", reason)
 
 
@@ -103,7 +102,7 @@ def ingest_sessions(spark: SparkSession, source_dir: str, table_path: str, quara
             "play_session_id", "user_id", "start_datetime", "end_datetime",
             null_tokens(F.col("channel_code")).alias("channel_code"),
             null_tokens(F.col("status_code")).alias("status_code"),
-            parse_whole_number(F.col("score_text")).alias("total_score"), "extracted_at")
+            "total_score", "extracted_at")
         rows = accepted.select(*session_fact_columns(accepted, keep_extracted_at=True))
         write_delta(rows, table_path, batch_id, SESSION_KEY, ORDER_COLUMN)
         flagged.unpersist()

@@ -27,6 +27,12 @@ def test_values_stay_under_their_own_header(spark, tmp_path):
     assert rows == {("1", 'two\nlines, "quoted"'), ("2", " padded "), ("3", "last"), ("4", None)}
 
 
+def test_session_scores_are_typed_once_for_validation_and_table(spark, small_root):
+    flagged = streams.with_rejection(load_raw(spark, small_root, "user_play_session"))
+    assert dict(flagged.dtypes)["total_score"] == "bigint"
+    assert flagged.where("reason = 'bad_score' AND total_score IS NOT NULL").isEmpty()
+
+
 @pytest.mark.parametrize("bad", ["ID,Name\n1,a,b\n", "ID,Other\n1,a\n"])
 def test_malformed_files_are_errors(spark, tmp_path, bad):
     folder = csv_folder(tmp_path / "t", a="ID,Name\n1,a\n", b=bad)

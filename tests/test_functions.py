@@ -64,6 +64,14 @@ def test_filters_hold_the_date_rule_once_for_each_use(spark):
     assert 2 <= plan.count(MONTH_NAME_PATTERN) <= 6
 
 
+def test_timestamps_as_spark_writes_them_skip_the_rules(spark):
+    stamps = [dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 2, 14, 23, 11), dt.datetime(2024, 3, 2, 14, 23, 11, 120000)]
+    near = ["2024-03-02 14:23:11Z", "+2024-03-02 14:23:11", "2024-03-02 14:23:11.", "2024-03", "14:23:11", "+12024-03-02 14:23:11"]
+    assert one_column(spark, [str(s).rstrip("0") if s.microsecond else str(s) for s in stamps] + near, parse_timestamp) == stamps + [None] * len(near)
+    plan = spark.range(1).select(parse_timestamp(F.col("id").cast("string")).alias("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan.split("transform(")[0]
+
+
 def test_years_at_the_ends_of_the_range(spark):
     values = ["1677-12-31 23:59:59.999999", "1678-01-01", "2261-12-31 23:59:59.999999", "2262-01-01"]
     assert one_column(spark, values, parse_timestamp) == [
