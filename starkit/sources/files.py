@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 CSV_WRITE_OPTIONS = {
+    # Session text shrinks to about a fifth; readers know the files by their ending, .csv.gz.
+    "compression": "gzip",
     # A file is read by one task (see read_csv), so a large table needs many files.
     "maxRecordsPerFile": "500000",
     "header": "true",

@@ -154,3 +154,10 @@ def test_one_task_writes_several_csv_files(spark, tmp_path):
     path = write_csv(spark.range(500_001).coalesce(1), str(tmp_path / "numbers"))
     rows = read_csv(spark, path, text_schema(["id"]))
     assert len(rows.inputFiles()) == 2 and rows.distinct().count() == 500_001
+
+
+def test_csv_files_are_smaller_than_their_text(spark, tmp_path):
+    path = write_csv(spark.range(20_000).selectExpr("id", "'2024-03-02T14:23:11.000000' AS at").coalesce(1), str(tmp_path / "stamps"))
+    sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path).agg(F.sum("length")).first()[0]
+    assert sizes < 20_000 * len("2024-03-02T14:23:11.000000") / 3
+    assert read_csv(spark, path, text_schema(["id", "at"])).distinct().count() == 20_000
