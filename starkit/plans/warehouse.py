@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkit.operators.quality import DateOrder, ForeignKey, NotNull, failing, run_checks
-from starkit.operators.fingerprint import same_rows
+from starkit.operators.fingerprint import fingerprint
 from starkit.operators.relational import orphan_row_count
 from starkit.plans.insights import count_plan_adoption, count_sessions_by_channel
 from starkit.plans.lookups import plan_lookup
@@ -353,23 +353,28 @@ def table_contract_check(spark: SparkSession, root: str, output_root: str | None
 
 def publish_roundtrip(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Write each warehouse table as CSV and Parquet, read it back with its schema and
-    compare the rows as multisets."""
+    compare the rows as multisets.
+
+    The tables are stored first, so the extracts are typed once.  A fingerprint holds the
+    row count too, so every table is read once in each format.
+    """
     folder = output_folder(spark, output_root, "roundtrip")
-    tables = build_model(typed_sources(spark, root))
-    tables["dq_results"] = dq_report_of(tables)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_parquet(df, table_location(folder, "staged", name)))
+
+    tables = {name: stored(name, df) for name, df in build_model(typed_sources(spark, root)).items()}
+    tables["dq_results"] = stored("dq_results", dq_report_of(tables))
     rows = []
-    for name, df in tables.items():
-        staged_path = table_location(folder, "staged", name)
-        write_parquet(df, staged_path)
-        staged = spark.read.parquet(staged_path)
-        written = staged.count()
+    for name, staged in tables.items():
+        written = fingerprint(staged)
         for fmt in ("csv", "parquet"):
             path = table_location(folder, fmt, name)
             (write_csv if fmt == "csv" else write_parquet)(staged, path)
             back = (read_csv(spark, path, staged.schema) if fmt == "csv"
                     else spark.read.schema(staged.schema).parquet(path))
-            read = back.count()
-            rows.append((name, fmt, written, read, read == written and same_rows(staged, back)))
+            read = fingerprint(back)
+            rows.append((name, fmt, written[0], read[0], read == written))
     return spark.createDataFrame(
         rows, "table_name string, format string, rows_written bigint, rows_read bigint, same_rows boolean")
 

@@ -42,6 +42,19 @@ def test_malformed_files_are_errors(spark, tmp_path, bad):
         read_csv_extract(spark, str(tmp_path / "absent"))
 
 
+def test_roundtrip_checks_the_stored_tables(spark, small_root, monkeypatch):
+    report, files = warehouse.dq_report_of, []
+
+    def seen(tables):
+        files.extend(file for df in tables.values() for file in df.inputFiles())
+        return report(tables)
+
+    monkeypatch.setattr(warehouse, "dq_report_of", seen)
+    found = warehouse.publish_roundtrip(spark, small_root).collect()
+    assert len(found) == 20 and all(r.same_rows and r.rows_read == r.rows_written for r in found)
+    assert files and not [file for file in files if small_root in file]
+
+
 def same_warehouse(spark, left, right):
     for name in warehouse.PUBLISHED_TABLES:
         full = read_published(spark, right, name)
