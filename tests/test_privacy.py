@@ -23,6 +23,10 @@ def rows_of(spark, root, name):
     return Counter(map(tuple, read_published(spark, root, name).collect()))
 
 
+def all_compressed(spark, root):
+    return all(file.endswith(".csv.gz") for file in spark.read.text(f"{root}/csv/fact_play_session").inputFiles())
+
+
 def test_erasure_by_brute_force_and_after_a_stop(spark, built, monkeypatch):
     old = {name: read_published(spark, built, name).collect() for name in warehouse.MODEL_TABLES}
     gone = {r.user_id for r in old["dim_user"] if r.user_id % 7 == 0}
@@ -49,7 +53,7 @@ def test_erasure_by_brute_force_and_after_a_stop(spark, built, monkeypatch):
     for name in warehouse.MODEL_TABLES:
         assert rows_of(spark, built, name) == Counter(map(tuple, left[name]))
         assert report[name] == (len(old[name]), len(left[name]))
-    assert len(report) == 12
+    assert len(report) == 12 and all_compressed(spark, built)
     assert all(a == b for _, a, b in privacy.erase_players(spark, built, requests, "later").collect())
 
 
