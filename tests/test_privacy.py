@@ -64,7 +64,7 @@ def test_pseudonyms_are_keyed_and_hide_all_texts(spark, built, tmp_path):
     for name, (record, columns) in privacy.PERSONAL_COLUMNS.items():
         for row in read_published(spark, built, name).collect():
             want.update((name, c, row[record], hmac.new(key, row[c].encode(), hashlib.sha256).hexdigest()) for c in columns if row[c] is not None)
-    assert Counter(map(tuple, found)) == want
+    assert Counter(map(tuple, found)) == want and all_compressed(spark, copy)
     for name in warehouse.PUBLISHED_TABLES:
         hidden = privacy.PERSONAL_COLUMNS.get(name, (None, ()))[1]
         tables = [read_published(spark, root, name).drop(*hidden) for root in (built, copy)]
