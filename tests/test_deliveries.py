@@ -9,7 +9,7 @@ from starkit.operators.fingerprint import same_rows
 from starkit.operators.versions import latest_versions
 from starkit.plans import incremental, members, warehouse
 from starkit.sources.extracts import MissingSource, read_csv_extract
-from starkit.sources.files import read_published
+from starkit.sources.files import read_published, write_csv
 from starkit.sources.tables import load_raw
 from starkit.streaming import sessions as streams
 
@@ -27,6 +27,16 @@ def test_values_stay_under_their_own_header(spark, tmp_path):
     assert rows == {("1", 'two\nlines, "quoted"'), ("2", " padded "), ("3", "last"), ("4", None)}
 
 
+def test_compressed_files_are_read_beside_plain_ones(spark, tmp_path):
+    folder = csv_folder(tmp_path / "t", a="ID,Name\n1,plain\n")
+    write_csv(spark.createDataFrame([("packed", "2")], "Name string, ID string"), str(tmp_path / "packed"))
+    packed = list((tmp_path / "packed").glob("*.csv.gz"))
+    assert packed
+    for file in packed:
+        (tmp_path / "t" / file.name).write_bytes(file.read_bytes())
+    assert {tuple(r) for r in read_csv_extract(spark, folder).select("ID", "Name").collect()} == {("1", "plain"), ("2", "packed")}
+
+
 def test_session_scores_are_typed_once_for_validation_and_table(spark, small_root):
     flagged = streams.with_rejection(load_raw(spark, small_root, "user_play_session"))
     assert dict(flagged.dtypes)["total_score"] == "bigint"
